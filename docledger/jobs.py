@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docledger.operators import lookups, sales
+from docledger.operators import admission, groups, lookups, sales
+from docledger.operators import changes as ch
+from docledger.plans import changes as plans
 from docledger.plans import reports
 from docledger.sources import documents, tables
 
@@ -276,3 +278,255 @@ def yearly_brand_report_as_coded(
 def yearly_brand_report_all_types(spark: SparkSession, root: str) -> DataFrame:
     """The yearly brand report for every existing product type."""
     return reports.yearly_brand_report_all_types(_sales(spark, root), _products(spark, root))
+
+
+# ---------------------------------------------------------------- change log
+
+# Default cut-off for rebuilding the tables as of a sequence number.
+SNAPSHOT_SEQ = 450_000
+
+
+def _hierarchy(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        tables.read(spark, root, "cambios"),
+        tables.read(spark, root, "casamatriz"),
+        tables.read(spark, root, "casahija"),
+    )
+
+
+def _distinct(spark: SparkSession, root: str) -> DataFrame:
+    return ch.distinct_changes(tables.read(spark, root, "cambios"))
+
+
+def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per parent, the sum of its children's capital and their number; written."""
+    _, parents, children = _hierarchy(spark, root)
+    out = tables.output_dir(spark, "control_totals")
+    return tables.write_table(ch.control_totals(parents, children), f"{out}/control")
+
+
+def hierarchy_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Parents whose current children break the budget or the child cap."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.hierarchy_audit(parents, children)
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed inserts of a key that exists or is proposed twice."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.check_primary_key(_distinct(spark, root), parents, children)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed inserts and updates that lack a required value."""
+    return ch.not_null_failures(_distinct(spark, root))
+
+
+def check_predicate(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed capitals that are not positive."""
+    return ch.check_predicate(_distinct(spark, root))
+
+
+def check_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed keys or capitals wider than eight digits."""
+    return ch.check_bounds(_distinct(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed child inserts into parents that do not exist."""
+    _, parents, _ = _hierarchy(spark, root)
+    return ch.check_foreign_key(_distinct(spark, root), parents)
+
+
+def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed deletes of parents that still have children."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.check_delete_restrict(_distinct(spark, root), parents, children)
+
+
+def check_delete_restrict_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed deletes of any existing parent (its control row refers to it)."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.check_delete_restrict(_distinct(spark, root), parents, children, ch.AS_CODED)
+
+
+def classify_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change with its before-image and increase/decrease/move flags."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.classify_changes(_distinct(spark, root), parents, children)
+
+
+def lookup_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Each change with its parent's capital, allocated capital and child count."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.lookup_budget(_distinct(spark, root), parents, children)
+
+
+def guard_child_insert(spark: SparkSession, root: str) -> DataFrame:
+    """Child inserts judged against the parent's budget."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_child_insert(_distinct(spark, root), parents, children)
+
+
+def guard_child_insert_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Child inserts judged as coded: a first child always passes."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_child_insert(_distinct(spark, root), parents, children, ch.AS_CODED)
+
+
+def guard_parent_decrease(spark: SparkSession, root: str) -> DataFrame:
+    """Parent capital cuts judged against the children's allocated capital."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_parent_decrease(_distinct(spark, root), parents, children)
+
+
+def guard_child_increase(spark: SparkSession, root: str) -> DataFrame:
+    """Child capital raises judged against the parent's budget."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_child_increase(_distinct(spark, root), parents, children)
+
+
+def guard_child_increase_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Child capital raises judged as coded: landing on the budget is refused."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_child_increase(_distinct(spark, root), parents, children, ch.AS_CODED)
+
+
+def guard_max_children(spark: SparkSession, root: str) -> DataFrame:
+    """Child inserts judged against the five-child cap."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.guard_max_children(_distinct(spark, root), parents, children)
+
+
+def guard_parent_immutable(spark: SparkSession, root: str) -> DataFrame:
+    """Child updates that try to move the child to another parent."""
+    _, _, children = _hierarchy(spark, root)
+    return ch.guard_parent_immutable(_distinct(spark, root), children)
+
+
+def init_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot control totals plus zero rows for parents the log inserts."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.init_control_totals(_distinct(spark, root), parents, children)
+
+
+def apply_child_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The child table merged with the change feed, unchecked; written."""
+    _, _, children = _hierarchy(spark, root)
+    out = tables.output_dir(spark, "apply_child_changes")
+    merged = ch.apply_changes(children, _distinct(spark, root), "child")
+    return tables.write_table(merged, f"{out}/casahija")
+
+
+def apply_parent_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The parent table merged with the change feed, unchecked; written."""
+    _, parents, _ = _hierarchy(spark, root)
+    out = tables.output_dir(spark, "apply_parent_changes")
+    merged = ch.apply_changes(parents, _distinct(spark, root), "parent")
+    return tables.write_table(merged, f"{out}/casamatriz")
+
+
+def change_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Parents linked by a child id seen under more than one of them."""
+    cambios, _, children = _hierarchy(spark, root)
+    return groups.parent_groups(cambios, children)
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that arrived after a change with a higher sequence number."""
+    return plans.late_changes(tables.read(spark, root, "cambios"))
+
+
+def _verdicts(
+    spark: SparkSession, root: str, semantics: str = ch.SPEC, upto: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Verdicts stored under the shared folder, with the input snapshot tables."""
+    cambios, parents, children = _hierarchy(spark, root)
+    if upto is not None:
+        cambios = cambios.where(F.col("seq") <= F.lit(upto))
+    out = tables.output_dir(spark, f"verdicts_{semantics}")
+    verdicts = tables.write_table(admission.admit(cambios, parents, children, semantics), f"{out}/verdicts")
+    return verdicts, parents, children
+
+
+def admit_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the ordered change log; write new snapshots, totals and rejects."""
+    verdicts, parents, children = _verdicts(spark, root)
+    out = tables.output_dir(spark, "admit_changes")
+    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
+    tables.write_table(new_parents, f"{out}/casamatriz")
+    tables.write_table(new_children, f"{out}/casahija")
+    tables.write_table(
+        plans.update_control_totals(verdicts, parents, children), f"{out}/control_casamatriz"
+    )
+    tables.write_table(verdicts.where(~F.col("accepted")).select("seq", "reason"), f"{out}/rejected")
+    return verdicts.select("seq", "accepted", "reason")
+
+
+def admit_changes_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered change validation with the coded behaviour of the original triggers."""
+    verdicts, _, _ = _verdicts(spark, root, ch.AS_CODED)
+    return verdicts.select("seq", "accepted", "reason")
+
+
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted and rejected changes by entity, operation and reason."""
+    verdicts, _, _ = _verdicts(spark, root)
+    return plans.rejection_summary(verdicts)
+
+
+def admission_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each parent's balance after every admitted change."""
+    verdicts, _, _ = _verdicts(spark, root)
+    return plans.admission_balances(verdicts)
+
+
+def update_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Control totals maintained incrementally from the admitted changes; written."""
+    verdicts, parents, children = _verdicts(spark, root)
+    out = tables.output_dir(spark, "update_control_totals")
+    return tables.write_table(
+        plans.update_control_totals(verdicts, parents, children), f"{out}/control_casamatriz"
+    )
+
+
+def publish_changes_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Publish new snapshots with accepted changes; rejected ones go to quarantine."""
+    verdicts, parents, children = _verdicts(spark, root)
+    out = tables.output_dir(spark, "publish_changes_quarantine")
+    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
+    p = tables.write_table(new_parents, f"{out}/casamatriz")
+    c = tables.write_table(new_children, f"{out}/casahija")
+    tables.write_table(verdicts.where(~F.col("accepted")).select("seq", "reason"), f"{out}/quarantine")
+    return plans.snapshot_rows(p, c)
+
+
+class RejectedChanges(RuntimeError):
+    """Raised by the all-or-nothing publish when any change is rejected."""
+
+
+def publish_changes_fail(spark: SparkSession, root: str) -> DataFrame:
+    """All-or-nothing publish: fail and write nothing if any change is rejected.
+
+    An update or delete of a missing row (``NO_SUCH_ROW``) matches nothing and is
+    not an error. The check is an explicit action before any write.
+    """
+    verdicts, parents, children = _verdicts(spark, root)
+    bad = verdicts.where(~F.col("accepted") & (F.col("reason") != "NO_SUCH_ROW")).count()
+    if bad:
+        raise RejectedChanges(f"{bad} changes were rejected; nothing was published")
+    out = tables.output_dir(spark, "publish_changes_fail")
+    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
+    p = tables.write_table(new_parents, f"{out}/casamatriz")
+    c = tables.write_table(new_children, f"{out}/casahija")
+    return plans.snapshot_rows(p, c)
+
+
+def snapshot_as_of(spark: SparkSession, root: str, upto=SNAPSHOT_SEQ) -> DataFrame:
+    """The tables after the admitted changes up to a sequence number; written as a restart point."""
+    verdicts, parents, children = _verdicts(spark, root, upto=upto)
+    out = tables.output_dir(spark, "snapshot_as_of")
+    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
+    p = tables.write_table(new_parents, f"{out}/casamatriz")
+    c = tables.write_table(new_children, f"{out}/casahija")
+    return plans.snapshot_rows(p, c)
