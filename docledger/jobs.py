@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docledger.operators import admission, groups, lookups, sales
 from docledger.operators import changes as ch
 from docledger.plans import changes as plans
-from docledger.plans import reports
+from docledger.plans import ingest, render, reports
 from docledger.sources import documents, tables
 
 # Default report parameters: a month and a product type present in the data.
@@ -530,3 +530,79 @@ def snapshot_as_of(spark: SparkSession, root: str, upto=SNAPSHOT_SEQ) -> DataFra
     p = tables.write_table(new_parents, f"{out}/casamatriz")
     c = tables.write_table(new_children, f"{out}/casahija")
     return plans.snapshot_rows(p, c)
+
+
+# ---------------------------------------------------------------- ingest, audits, text
+
+
+def ingest_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Shred client XML into a typed table; unparseable documents to quarantine."""
+    out = tables.output_dir(spark, "ingest_clients")
+    shredded = documents.shred_clients(tables.read(spark, root, "cliente"))
+    return ingest.ingest_documents(shredded, "c", ["id", "codcliente", "estrato", "genero"], out)
+
+
+def ingest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Shred product XML into a typed table; unparseable documents to quarantine."""
+    out = tables.output_dir(spark, "ingest_products")
+    shredded = documents.shred_products(tables.read(spark, root, "producto"))
+    return ingest.ingest_documents(shredded, "p", ["id", "codproducto", "marca", "tipo"], out)
+
+
+def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Shred sale JSON into typed items partitioned by year and month."""
+    out = tables.output_dir(spark, "ingest_sales")
+    return ingest.ingest_sales(tables.read(spark, root, "venta"), out)
+
+
+def check_client_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Client documents that do not parse or break the promised shape."""
+    return ingest.check_client_documents(tables.read(spark, root, "cliente"))
+
+
+def check_product_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Product documents that do not parse, repeat a code, or lack a brand or type."""
+    return ingest.check_product_documents(tables.read(spark, root, "producto"))
+
+
+def check_sale_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Sale documents that do not parse or break the promised shape."""
+    return ingest.check_sale_documents(tables.read(spark, root, "venta"))
+
+
+def repeated_sale_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Sale codes loaded more than once: exact re-deliveries or conflicts."""
+    return ingest.repeated_sale_documents(tables.read(spark, root, "venta"))
+
+
+def monthly_segment_lines(
+    spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
+) -> DataFrame:
+    """The monthly segment report as numbered text lines, written to a text folder."""
+    report = reports.monthly_segment_report(_sales(spark, root), _client_dim(spark, root), month, year)
+    out = tables.output_dir(spark, "monthly_segment_lines")
+    lines = tables.write_table(render.monthly_segment_lines(report, month, year), f"{out}/lines")
+    render.write_lines(lines, f"{out}/text")
+    return lines
+
+
+def _brand_lines(spark: SparkSession, root: str, product_type: str, semantics: str) -> DataFrame:
+    products = _products(spark, root)
+    report = reports.yearly_brand_report(_sales(spark, root), products, product_type, semantics)
+    existing = lookups.existing_types([product_type], products)
+    out = tables.output_dir(spark, f"yearly_brand_lines_{semantics}")
+    lines = tables.write_table(
+        render.yearly_brand_lines(report, product_type, existing, products, semantics), f"{out}/lines"
+    )
+    render.write_lines(lines, f"{out}/text")
+    return lines
+
+
+def yearly_brand_lines(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
+    """The yearly brand report as numbered text lines, or the line ``No existe``."""
+    return _brand_lines(spark, root, product_type, ch.SPEC)
+
+
+def yearly_brand_lines_as_coded(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
+    """The yearly report as the original procedure prints it: per product, with status line."""
+    return _brand_lines(spark, root, product_type, ch.AS_CODED)

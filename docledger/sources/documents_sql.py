@@ -63,7 +63,8 @@ def json_integer(doc: str, path: str) -> str:
     )
 
 
-def _day_first_date(text: str) -> str:
+def day_first_date(text: str) -> str:
+    """A ``d-m-yyyy`` date (one or two digit day and month) as DATE; else NULL."""
     d = f"TRY_CAST(split_part({text}, '-', 1) AS INTEGER)"
     m = f"TRY_CAST(split_part({text}, '-', 2) AS INTEGER)"
     y = f"TRY_CAST(split_part({text}, '-', 3) AS INTEGER)"
@@ -80,7 +81,7 @@ SALE_ROWS = f"""
     {json_integer('j', '$.codventa')} AS codventa,
     {json_integer('j', '$.codcliente')} AS codcliente,
     fecha,
-    CASE WHEN fecha IS NOT NULL THEN {_day_first_date('fecha')} END AS sale_date,
+    CASE WHEN fecha IS NOT NULL THEN {day_first_date('fecha')} END AS sale_date,
     CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_array_length(j, '$.items') ELSE 0 END::INTEGER AS n_items
   FROM (
     SELECT venta_id, jventa, j, parsed,
