@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from docledger.operators import admission, groups, lookups, sales
 from docledger.operators import changes as ch
 from docledger.plans import changes as plans
-from docledger.plans import ingest, render, reports
+from docledger.plans import incremental, ingest, render, reports
 from docledger.sources import documents, tables
+from docledger.streaming import changes as stream_changes
+from docledger.streaming import sales as stream_sales
 
 # Default report parameters: a month and a product type present in the data.
 REPORT_MONTH = 11
@@ -606,3 +608,58 @@ def yearly_brand_lines(spark: SparkSession, root: str, product_type=REPORT_TYPE)
 def yearly_brand_lines_as_coded(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
     """The yearly report as the original procedure prints it: per product, with status line."""
     return _brand_lines(spark, root, product_type, ch.AS_CODED)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Shred sale documents continuously as they arrive; runs until caught up."""
+    out = tables.output_dir(spark, "stream_ingest_sales")
+    return stream_sales.stream_ingest_sales(spark, tables.table_path(root, "venta"), out)
+
+
+def stream_monthly_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running revenue by month, stratum and gender while sales arrive."""
+    out = tables.output_dir(spark, "stream_monthly_segment_revenue")
+    return stream_sales.stream_monthly_segment_revenue(
+        spark, tables.table_path(root, "venta"), _client_dim(spark, root), out
+    )
+
+
+def stream_check_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the change stream row by row; failing changes go to quarantine."""
+    out = tables.output_dir(spark, "stream_check_changes")
+    return stream_changes.stream_check_changes(spark, tables.table_path(root, "cambios"), out)
+
+
+def _admission_stream(spark: SparkSession, root: str, job: str):
+    _, parents, children = _hierarchy(spark, root)
+    out = tables.output_dir(spark, job)
+    return stream_changes.stream_admit_changes(
+        spark, tables.table_path(root, "cambios"), parents, children, out
+    )
+
+
+def stream_admit_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or reject changes as they arrive, flagging late arrivals."""
+    return _admission_stream(spark, root, "stream_admit_changes").verdicts()
+
+
+def stream_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-parent child capital and count, kept current from the admitted stream."""
+    return _admission_stream(spark, root, "stream_control_totals").control_totals()
+
+
+def incremental_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Shred only the venta rows earlier runs did not; safe to rerun after a stop."""
+    state = tables.output_dir(spark, "incremental_ingest_sales")
+    return incremental.incremental_ingest_sales(spark, tables.table_path(root, "venta"), state)
+
+
+def monthly_segment_totals_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each new batch of sales into stored monthly segment totals."""
+    state = tables.output_dir(spark, "monthly_segment_totals_incremental")
+    return incremental.monthly_segment_totals_incremental(
+        spark, tables.table_path(root, "venta"), _client_dim(spark, root), state
+    )

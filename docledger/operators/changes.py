@@ -87,6 +87,23 @@ def check_primary_key(changes: DataFrame, parents: DataFrame, children: DataFram
     )
 
 
+def row_rule_reason() -> Column:
+    """The first rule a change breaks on its own, without looking at any table.
+
+    ``NOT_NULL`` (insert or update without a capital, or child insert or update
+    without a parent), then ``OUT_OF_RANGE`` (over eight digits), then
+    ``NOT_POSITIVE``; null when the row passes.
+    """
+    writes = F.col("op").isin("insert", "update")
+    cap = F.col("new_capital")
+    missing = cap.isNull() | ((F.col("entity") == "child") & F.col("new_parent_id").isNull())
+    return (
+        F.when(writes & missing, F.lit("NOT_NULL"))
+        .when(writes & (cap > F.lit(MAX_EIGHT_DIGITS)), F.lit("OUT_OF_RANGE"))
+        .when(writes & (cap <= 0), F.lit("NOT_POSITIVE"))
+    )
+
+
 def not_null_failures(changes: DataFrame) -> DataFrame:
     """``seq, field`` for inserts and updates missing a required value."""
     writes = changes.where(F.col("op").isin("insert", "update"))

@@ -191,3 +191,16 @@ edges AS (
 ),
 reach(p, q) AS (SELECT p, q FROM edges UNION SELECT r.p, e.q FROM reach r JOIN edges e ON r.q = e.p)
 SELECT p AS parent_id, min(q) AS group_id, count(DISTINCT q)::BIGINT AS size FROM reach GROUP BY p"""
+
+STREAM_CHECK_CHANGES_SQL = (
+    _D
+    + """
+SELECT seq, reason FROM (
+  SELECT seq, CASE
+    WHEN op IN ('insert', 'update') AND (new_capital IS NULL OR (entity = 'child' AND new_parent_id IS NULL))
+      THEN 'NOT_NULL'
+    WHEN op IN ('insert', 'update') AND new_capital > 99999999 THEN 'OUT_OF_RANGE'
+    WHEN op IN ('insert', 'update') AND new_capital <= 0 THEN 'NOT_POSITIVE'
+  END AS reason FROM d
+) WHERE reason IS NOT NULL"""
+)

@@ -57,12 +57,18 @@ def snapshot_rows(parents: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
-def update_control_totals(verdicts: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
+def update_control_totals(
+    verdicts: DataFrame,
+    parents: DataFrame,
+    children: DataFrame,
+    base: DataFrame | None = None,
+) -> DataFrame:
     """Control totals kept incrementally: snapshot totals plus signed deltas.
 
     Child insert ``(+new, +1)``, delete ``(-old, -1)``, update ``(new - old, 0)``,
     summed per parent (map-side combined) and added to the snapshot totals; an
     accepted parent insert starts a ``(0, 0)`` row and a parent delete drops it.
+    ``base`` replaces the snapshot totals when they are already stored.
     """
     ok = accepted(verdicts)
     kid = ok.where(F.col("entity") == "child")
@@ -80,7 +86,8 @@ def update_control_totals(verdicts: DataFrame, parents: DataFrame, children: Dat
         .groupBy(F.col("id").alias("id_casamatriz"))
         .agg(F.max_by("op", "seq").alias("last_op"))
     )
-    base = ch.control_totals(parents, children)
+    if base is None:
+        base = ch.control_totals(parents, children)
     zero = F.lit(0).cast("bigint")
     keys = base.select("id_casamatriz").unionByName(
         last_parent.where(F.col("last_op") != "delete").select("id_casamatriz")
@@ -110,16 +117,14 @@ def admission_balances(verdicts: DataFrame) -> DataFrame:
     return accepted(verdicts).select("seq", "parent", "capitalp", "suma_capitalh", "num_hijas")
 
 
-def late_changes(cambios: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Changes that arrived after a change with a higher ``seq``.
+def overtaken_by(rows: DataFrame, bucket: str = "hour") -> DataFrame:
+    """For each ``seq, logged_at`` row, the greatest ``seq`` logged strictly earlier.
 
-    A change is late when some row with a strictly earlier ``logged_at`` has a
-    greater ``seq``; ``overtaken_by`` is the greatest such ``seq``. That is a
-    prefix maximum over arrival time, computed in two levels so no window spans
-    the whole log: within each time bucket (a window partitioned by bucket), and
-    across buckets (one row per bucket, a small table).
+    That is a prefix maximum over arrival time, computed in two levels so no
+    window spans the whole log: within each time bucket (a window partitioned by
+    bucket), and across buckets (one row per bucket: a table bounded by the time
+    span of the log, broadcast back).
     """
-    rows = cambios.select("seq", "logged_at").dropDuplicates(["seq"])
     per_time = rows.groupBy("logged_at").agg(F.max("seq").alias("m")).withColumn(
         "b", F.date_trunc(bucket, "logged_at")
     )
@@ -131,8 +136,14 @@ def late_changes(cambios: DataFrame, bucket: str = "hour") -> DataFrame:
     prefix = per_time.join(F.broadcast(buckets), "b").select(
         "logged_at", F.greatest("before_in_bucket", "before_bucket").alias("overtaken_by")
     )
+    return rows.join(prefix, "logged_at")
+
+
+def late_changes(cambios: DataFrame) -> DataFrame:
+    """Changes that arrived after a change with a higher ``seq``, and the highest such ``seq``."""
+    rows = cambios.select("seq", "logged_at").dropDuplicates(["seq"])
     return (
-        rows.join(prefix, "logged_at")
+        overtaken_by(rows)
         .where(F.col("overtaken_by") > F.col("seq"))
         .select("seq", "logged_at", "overtaken_by")
     )

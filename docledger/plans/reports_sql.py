@@ -7,7 +7,7 @@ Each constant is one query over the raw tables registered as views
 
 from __future__ import annotations
 
-from docledger.jobs import MERGE_SPLIT_ID, REPORT_MONTH, REPORT_TYPE, REPORT_YEAR, REQUESTED_TYPES, TOP_K
+from docledger.jobs import REPORT_MONTH, REPORT_TYPE, REPORT_YEAR, REQUESTED_TYPES, TOP_K
 from docledger.sources.documents_sql import with_documents
 
 
@@ -61,6 +61,13 @@ SELECT year, month, sum(totalpesos)::BIGINT AS totalpesos, estrato, genero
 FROM sale_clients WHERE sale_date IS NOT NULL GROUP BY year, month, estrato, genero"""
 )
 
+MONTHLY_SEGMENT_TOTALS_SQL = (
+    _DOCS_FOR_SEGMENTS
+    + """
+SELECT year, month, estrato, genero, sum(totalpesos)::BIGINT AS totalpesos
+FROM sale_clients WHERE sale_date IS NOT NULL GROUP BY year, month, estrato, genero"""
+)
+
 REVENUE_BY_SEGMENT_SQL = (
     _DOCS_FOR_SEGMENTS
     + """
@@ -177,7 +184,6 @@ FROM (SELECT year, codproducto, CASE WHEN registered THEN marca END AS marca,
         CASE WHEN registered THEN tipo END AS tipo, totalpesos FROM year_items)
 GROUP BY year, codproducto"""
 )
-assert MERGE_SPLIT_ID  # the merged totals do not depend on where the batch starts
 
 SALE_ITEMS_SQL = (
     with_documents("item_rows")

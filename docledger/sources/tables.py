@@ -70,3 +70,33 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """
     base = spark.conf.get("docledger.output.dir", None) or f"{shared_dir(spark)}/docledger"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    return _status(spark, path) is not None
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet table as a stream of appended files, with a declared schema.
+
+    A table stored as a folder is watched as such; a table stored as a single
+    file is watched through its folder, filtered to that file's name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    status = _status(spark, path)
+    if status is not None and status.isFile():
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
