@@ -44,10 +44,14 @@ def duck(root: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _hashable(row) -> tuple:
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
 def rows_of(df) -> Counter:
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(_hashable(r) for r in df.collect())
 
 
 def sql_rows(con, sql: str) -> tuple[list[str], Counter]:
     rel = con.execute(sql)
-    return [d[0] for d in rel.description], Counter(tuple(r) for r in rel.fetchall())
+    return [d[0] for d in rel.description], Counter(_hashable(r) for r in rel.fetchall())
