@@ -57,14 +57,18 @@ def parent_groups(changes: DataFrame, children: DataFrame) -> DataFrame:
         proposed = edges.join(child_min, "child").groupBy("parent").agg(
             F.min("label").alias("proposed")
         )
-        updated = labels.join(proposed, "parent", "left").select(
-            "parent", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "parent").where(
-            F.col("label") != F.col("_old")
+        # One job per round: the new labels, flagged where they moved, are
+        # checkpointed, and the convergence test scans that small result.
+        labels = (
+            labels.join(proposed, "parent", "left")
+            .select(
+                "parent",
+                F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                (F.coalesce("proposed", "label") < F.col("label")).alias("moved"),
+            )
+            .checkpoint()
         )
-        labels = updated
-        if changed.isEmpty():
+        if labels.where("moved").isEmpty():
             break
     else:
         raise RuntimeError(f"change groups did not settle within {MAX_ROUNDS} rounds")
