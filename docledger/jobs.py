@@ -35,6 +35,10 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return documents.parse_sales(tables.read(spark, root, "venta"))
 
 
+def _sales_in(spark: SparkSession, root: str, year: int, month: int | None = None) -> DataFrame:
+    return documents.parse_sales_dated_in(tables.read(spark, root, "venta"), year, month)
+
+
 def _clients(spark: SparkSession, root: str) -> DataFrame:
     return documents.parsed_clients(tables.read(spark, root, "cliente"))
 
@@ -126,22 +130,18 @@ def existing_types(spark: SparkSession, root: str, requested=REQUESTED_TYPES) ->
 # ---------------------------------------------------------------- filters
 
 
-def _dated_items(spark: SparkSession, root: str) -> DataFrame:
-    return documents.items_of(
-        _sales(spark, root).where(F.col("sale_date").isNotNull()), "sale_date"
-    )
-
-
 def filter_month(spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR) -> DataFrame:
     """Items of sales dated in one calendar month."""
-    return sales.filter_month(_dated_items(spark, root), month, year).select(
+    items = documents.items_of(_sales_in(spark, root, year, month), "sale_date")
+    return sales.filter_month(items, month, year).select(
         "venta_id", "pos", "codproducto", "totalpesos"
     )
 
 
 def filter_year(spark: SparkSession, root: str, year=REPORT_YEAR) -> DataFrame:
     """Items of sales dated in one year."""
-    return sales.filter_year(_dated_items(spark, root), year).select(
+    items = documents.items_of(_sales_in(spark, root, year), "sale_date")
+    return sales.filter_year(items, year).select(
         "venta_id", "pos", "codproducto", "totalpesos"
     )
 
@@ -254,7 +254,7 @@ def monthly_segment_report(
 ) -> DataFrame:
     """One month's revenue by client stratum and gender."""
     return reports.monthly_segment_report(
-        _sales(spark, root), _client_dim(spark, root), month, year
+        _sales_in(spark, root, year, month), _client_dim(spark, root), month, year
     )
 
 
@@ -581,7 +581,9 @@ def monthly_segment_lines(
     spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
 ) -> DataFrame:
     """The monthly segment report as numbered text lines, written to a text folder."""
-    report = reports.monthly_segment_report(_sales(spark, root), _client_dim(spark, root), month, year)
+    report = reports.monthly_segment_report(
+        _sales_in(spark, root, year, month), _client_dim(spark, root), month, year
+    )
     out = tables.output_dir(spark, "monthly_segment_lines")
     lines = tables.write_table(render.monthly_segment_lines(report, month, year), f"{out}/lines")
     render.write_lines(lines, f"{out}/text")

@@ -99,6 +99,14 @@ SALE_JSON_LOOSE = T.StructType(
     ]
 )
 
+# Only the date of a sale document, for narrowing documents before a full read.
+SALE_DATE_JSON = T.StructType(
+    [
+        T.StructField("fecha", T.StringType()),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
 # Typed results.
 CLIENT_ROWS = "id bigint, codcliente bigint, estrato string, genero string"
 PRODUCT_ROWS = "id bigint, codproducto bigint, marca string, tipo string"

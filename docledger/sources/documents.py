@@ -177,6 +177,22 @@ def parse_sales(venta: DataFrame) -> DataFrame:
     )
 
 
+def parse_sales_dated_in(venta: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """:func:`parse_sales` of only the documents dated in ``year`` (and ``month``).
+
+    Every document is first read for its date alone, which skips building the
+    items; only the matching documents, a small share for one month, are then
+    read in full. The rows are exactly those of ``parse_sales`` filtered by date.
+    """
+    head = F.from_json(F.col("jventa"), schemas.SALE_DATE_JSON, JSON_OPTIONS)
+    dated = venta.select("id", "jventa", F.inline(F.array(F.struct(head.alias("d")))))
+    sale_date = day_first_date(F.col("d.fecha"))
+    keep = F.col("d._corrupt_record").isNull() & (F.year(sale_date) == F.lit(year))
+    if month is not None:
+        keep = keep & (F.month(sale_date) == F.lit(month))
+    return parse_sales(dated.where(keep).select("id", "jventa"))
+
+
 def sale_headers(venta: DataFrame) -> DataFrame:
     """One row per parsing sale: ``venta_id, codventa, codcliente, fecha, sale_date, n_items``."""
     return (
