@@ -169,11 +169,34 @@ def _fold(semantics: str, max_children: int):
     return run
 
 
+# Bytes a (parent, group) row takes in a broadcast hash relation, generously.
+_GROUP_ROW_BYTES = 64
+
+
+def _sized_for_broadcast(groups: DataFrame) -> bool:
+    """Whether the materialized group table fits the session's broadcast limit.
+
+    The table holds only parents that share a child id, so it is usually small,
+    but it grows with the number of moves; it is counted, not assumed.
+    """
+    limit = groups.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    limit_bytes = int(str(limit).lower().rstrip("b") or 0)
+    if limit_bytes <= 0:
+        return False
+    return groups.count() * _GROUP_ROW_BYTES <= limit_bytes
+
+
 def route_to_groups(
     changes: DataFrame, parents: DataFrame, children: DataFrame, groups: DataFrame
 ) -> DataFrame:
-    """Seed and change rows tagged with their group, ready for the ordered fold."""
+    """Seed and change rows tagged with their group, ready for the ordered fold.
+
+    When the group table is small enough it is broadcast, so the rows are
+    shuffled once, by group; otherwise a shuffle join tags them first.
+    """
     g = groups.select(F.col("parent_id").alias("_key"), F.col("group_id"))
+    if _sized_for_broadcast(groups):
+        g = F.broadcast(g)
     grp = F.coalesce("group_id", "_key").alias("grp")
     change_rows = changes.select(
         F.when(F.col("entity") == "parent", F.col("id")).otherwise(F.col("parent_id")).alias("_key"),

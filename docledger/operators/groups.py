@@ -41,7 +41,8 @@ def child_parent_links(changes: DataFrame, children: DataFrame) -> DataFrame:
 def parent_groups(changes: DataFrame, children: DataFrame) -> DataFrame:
     """``parent_id, group_id, size`` for every parent in a group of two or more.
 
-    ``group_id`` is the smallest parent id of the group.
+    ``group_id`` is the smallest parent id of the group. The result is
+    checkpointed, so counting or joining it again costs a scan, not a rerun.
     """
     spark = changes.sparkSession
     links = child_parent_links(changes, children)
@@ -73,6 +74,8 @@ def parent_groups(changes: DataFrame, children: DataFrame) -> DataFrame:
     else:
         raise RuntimeError(f"change groups did not settle within {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("parent").alias("parent_id"), F.col("label").alias("group_id"), "size"
+    return (
+        labels.join(sizes, "label")
+        .select(F.col("parent").alias("parent_id"), F.col("label").alias("group_id"), "size")
+        .checkpoint()
     )
