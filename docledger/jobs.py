@@ -665,3 +665,18 @@ def monthly_segment_totals_incremental(spark: SparkSession, root: str) -> DataFr
     return incremental.monthly_segment_totals_incremental(
         spark, tables.table_path(root, "venta"), _client_dim(spark, root), state
     )
+
+
+def snapshot_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Stored parent and child rows that break the tables' declared constraints."""
+    _, parents, children = _hierarchy(spark, root)
+    return ch.snapshot_constraints(parents, children)
+
+
+def unchecked_merge_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Constraint violations the unvalidated last-change-wins merge would publish."""
+    cambios, parents, children = _hierarchy(spark, root)
+    changes = ch.distinct_changes(cambios)
+    return ch.snapshot_constraints(
+        ch.apply_changes(parents, changes, "parent"), ch.apply_changes(children, changes, "child")
+    )

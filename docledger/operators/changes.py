@@ -331,3 +331,50 @@ def apply_changes(table: DataFrame, changes: DataFrame, entity: str) -> DataFram
             "id", F.col("new_capital").alias("capitalh"), F.col("new_parent_id").alias("casapadre")
         )
     return kept.unionByName(written)
+
+
+def snapshot_constraints(parents: DataFrame, children: DataFrame, limit: int = MAX_EIGHT_DIGITS) -> DataFrame:
+    """Stored rows that break the tables' declared constraints.
+
+    One row per ``(entity, id, reason)``: ``DUPLICATE_KEY`` for an id held by
+    more than one row, ``NOT_NULL`` for a missing capital (or a child's missing
+    parent), ``NOT_POSITIVE``, ``OUT_OF_RANGE`` for an id or capital over eight
+    digits, and ``PARENT_NOT_FOUND`` for a child whose parent is not stored.
+    Null ids are reported under ``NOT_NULL`` with a null ``id``.
+    """
+    def rules(df: DataFrame, entity: str, capital: str) -> DataFrame:
+        cap = F.col(capital)
+        checks = [
+            ("NOT_NULL", F.col("id").isNull() | cap.isNull()),
+            ("NOT_POSITIVE", cap <= 0),
+            ("OUT_OF_RANGE", (cap > F.lit(limit)) | (F.col("id") > F.lit(limit))),
+        ]
+        if entity == "child":
+            checks[0] = ("NOT_NULL", F.col("id").isNull() | cap.isNull() | F.col("casapadre").isNull())
+        cells = df.select(
+            "id",
+            F.explode(
+                F.array(*[F.struct(F.lit(r).alias("reason"), F.coalesce(c, F.lit(False)).alias("bad")) for r, c in checks])
+            ).alias("cell"),
+        )
+        flagged = cells.where("cell.bad").select(F.lit(entity).alias("entity"), "id", F.col("cell.reason").alias("reason"))
+        repeated = (
+            df.where(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(F.lit(entity).alias("entity"), "id", F.lit("DUPLICATE_KEY").alias("reason"))
+        )
+        return flagged.unionByName(repeated)
+
+    orphans = (
+        children.where(F.col("casapadre").isNotNull())
+        .join(parents.select(F.col("id").alias("casapadre")), "casapadre", "left_anti")
+        .select(F.lit("child").alias("entity"), "id", F.lit("PARENT_NOT_FOUND").alias("reason"))
+    )
+    return (
+        rules(parents, "parent", "capitalp")
+        .unionByName(rules(children, "child", "capitalh"))
+        .unionByName(orphans)
+        .distinct()
+    )

@@ -204,3 +204,26 @@ SELECT seq, reason FROM (
   END AS reason FROM d
 ) WHERE reason IS NOT NULL"""
 )
+
+def _constraints(parents: str, children: str) -> str:
+    return f"""SELECT DISTINCT entity, id, reason FROM (
+  SELECT 'parent' AS entity, id, 'NOT_NULL' AS reason FROM {parents} WHERE id IS NULL OR capitalp IS NULL
+  UNION ALL SELECT 'parent', id, 'NOT_POSITIVE' FROM {parents} WHERE capitalp <= 0
+  UNION ALL SELECT 'parent', id, 'OUT_OF_RANGE' FROM {parents} WHERE capitalp > 99999999 OR id > 99999999
+  UNION ALL SELECT 'parent', id, 'DUPLICATE_KEY' FROM {parents} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'child', id, 'NOT_NULL' FROM {children} WHERE id IS NULL OR capitalh IS NULL OR casapadre IS NULL
+  UNION ALL SELECT 'child', id, 'NOT_POSITIVE' FROM {children} WHERE capitalh <= 0
+  UNION ALL SELECT 'child', id, 'OUT_OF_RANGE' FROM {children} WHERE capitalh > 99999999 OR id > 99999999
+  UNION ALL SELECT 'child', id, 'DUPLICATE_KEY' FROM {children} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'child', id, 'PARENT_NOT_FOUND' FROM {children}
+    WHERE casapadre IS NOT NULL AND casapadre NOT IN (SELECT id FROM {parents} WHERE id IS NOT NULL)
+)"""
+
+
+SNAPSHOT_CONSTRAINTS_SQL = _constraints("casamatriz", "casahija")
+
+UNCHECKED_MERGE_CONSTRAINTS_SQL = (
+    f"WITH merged_parents AS ({APPLY_PARENT_CHANGES_SQL}),\n"
+    f"merged_children AS (SELECT id, capitalh, casapadre FROM ({APPLY_CHILD_CHANGES_SQL}))\n"
+    + _constraints("merged_parents", "merged_children")
+)

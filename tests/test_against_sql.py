@@ -63,6 +63,8 @@ CASES = {
     "apply_parent_changes": (jobs.apply_parent_changes, csql.APPLY_PARENT_CHANGES_SQL),
     "late_changes": (jobs.late_changes, csql.LATE_CHANGES_SQL),
     "change_groups": (jobs.change_groups, csql.CHANGE_GROUPS_SQL),
+    "snapshot_constraints": (jobs.snapshot_constraints, csql.SNAPSHOT_CONSTRAINTS_SQL),
+    "unchecked_merge_constraints": (jobs.unchecked_merge_constraints, csql.UNCHECKED_MERGE_CONSTRAINTS_SQL),
     "ingest_clients": (jobs.ingest_clients, isql.INGEST_CLIENTS_SQL),
     "ingest_products": (jobs.ingest_products, isql.INGEST_PRODUCTS_SQL),
     "ingest_sales": (jobs.ingest_sales, isql.INGEST_SALES_SQL),
