@@ -680,3 +680,13 @@ def unchecked_merge_constraints(spark: SparkSession, root: str) -> DataFrame:
     return ch.snapshot_constraints(
         ch.apply_changes(parents, changes, "parent"), ch.apply_changes(children, changes, "child")
     )
+
+
+def ingested_segment_report(
+    spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
+) -> DataFrame:
+    """Ingest the sales once into the partitioned item table, then report one month from it."""
+    out = tables.output_dir(spark, "ingested_segment_report")
+    ingest.ingest_sales(tables.read(spark, root, "venta"), out)
+    items = spark.read.parquet(f"{out}/items")
+    return reports.monthly_segment_report_from_items(items, _client_dim(spark, root), month, year)

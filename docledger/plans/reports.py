@@ -201,3 +201,20 @@ def yearly_brand_report_all_types(parsed_sales: DataFrame, products: DataFrame)
     return yearly_brand_rows(items, years, existing, type_key="tipo").select(
         "tipo", "year", "marca", "codproducto", "totalpesos", "registered"
     )
+
+
+def monthly_segment_report_from_items(
+    items: DataFrame, clients_dim: DataFrame, month: int, year: int
+) -> DataFrame:
+    """The monthly report over the typed item table written by ingest.
+
+    ``items`` is partitioned by ``year`` and ``month``, so the filter prunes to
+    one folder and no document is parsed. Summing items per client equals
+    summing sale totals, except that a sale without items contributes no row.
+    """
+    month_items = items.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
+    return (
+        segment_revenue(month_items.select("codcliente", "totalpesos"), clients_dim, [])
+        .select("totalpesos", "estrato", "genero")
+        .orderBy(F.desc("totalpesos"), "estrato", "genero")
+    )

@@ -268,3 +268,16 @@ SELECT i.venta_id, i.pos, i.codproducto, d.codproducto IS NOT NULL AS registered
 FROM item_rows i LEFT JOIN product_dim d ON i.codproducto = d.codproducto
 WHERE d.codproducto IS NULL OR d.tipo = {_q(REPORT_TYPE)}"""
 )
+
+INGESTED_SEGMENT_REPORT_SQL = (
+    _DOCS_FOR_SEGMENTS
+    + f"""
+SELECT sum(totalpesos)::BIGINT AS totalpesos, estrato, genero FROM (
+  SELECT i.totalpesos,
+    CASE WHEN d.codcliente IS NOT NULL THEN d.estrato ELSE 'Ausente' END AS estrato,
+    CASE WHEN d.codcliente IS NOT NULL THEN d.genero ELSE 'Ausente' END AS genero
+  FROM item_rows i LEFT JOIN client_dim d ON i.codcliente = d.codcliente
+  WHERE month(i.sale_date) = {REPORT_MONTH} AND year(i.sale_date) = {REPORT_YEAR}
+  UNION ALL SELECT 0, 'Ausente', 'Ausente'
+) GROUP BY estrato, genero"""
+)

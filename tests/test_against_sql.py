@@ -36,6 +36,7 @@ CASES = {
     "merge_totals": (jobs.merge_totals, rsql.MERGE_TOTALS_SQL),
     "top_brands_by_year": (jobs.top_brands_by_year, rsql.TOP_BRANDS_BY_YEAR_SQL),
     "monthly_segment_report": (jobs.monthly_segment_report, rsql.MONTHLY_SEGMENT_REPORT_SQL),
+    "ingested_segment_report": (jobs.ingested_segment_report, rsql.INGESTED_SEGMENT_REPORT_SQL),
     "monthly_segment_report_all": (jobs.monthly_segment_report_all, rsql.MONTHLY_SEGMENT_REPORT_ALL_SQL),
     "yearly_brand_report": (jobs.yearly_brand_report, rsql.YEARLY_BRAND_REPORT_SQL),
     "yearly_brand_report_as_coded": (jobs.yearly_brand_report_as_coded, rsql.YEARLY_BRAND_REPORT_AS_CODED_SQL),
