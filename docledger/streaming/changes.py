@@ -121,8 +121,17 @@ class AdmissionStream:
             .select("seq")
             .join(rows.select("seq"), "seq", "left_semi")
             .distinct()
+            .withColumn("late", F.lit(True))
         )
-        fresh = rows.join(late_seqs, "seq", "left_anti")
+        # The batch's arrivals, flagged, become a table of their own: admission
+        # then reads a plain scan, and each batch's input stays on record.
+        arrived = f"{self.out}/arrivals/batch_id={batch_id}"
+        rows.join(late_seqs, "seq", "left").withColumn(
+            "late", F.coalesce("late", F.lit(False))
+        ).write.mode("overwrite").parquet(arrived)
+        arrivals_table = spark.read.parquet(arrived)
+        fresh = arrivals_table.where(~F.col("late")).drop("late")
+        late_seqs = arrivals_table.where("late").select("seq")
         verdicts = admission.admit(fresh, parents, children)
         verdicts.write.mode("overwrite").parquet(f"{self.out}/fold/batch_id={batch_id}")
         folded = spark.read.parquet(f"{self.out}/fold/batch_id={batch_id}")
