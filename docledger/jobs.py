@@ -592,11 +592,17 @@ def monthly_segment_lines(
 
 def _brand_lines(spark: SparkSession, root: str, product_type: str, semantics: str) -> DataFrame:
     products = _products(spark, root)
-    report = reports.yearly_brand_report(_sales(spark, root), products, product_type, semantics)
-    existing = lookups.existing_types([product_type], products)
     out = tables.output_dir(spark, f"yearly_brand_lines_{semantics}")
+    # The report and the two existence facts are small; storing them once lets
+    # every rendered section read them instead of re-parsing the documents.
+    report = tables.write_table(
+        reports.yearly_brand_report(_sales(spark, root), products, product_type, semantics),
+        f"{out}/report",
+    )
+    existing = tables.write_table(lookups.existing_types([product_type], products), f"{out}/existing")
+    any_product = tables.write_table(products.select("id").limit(1), f"{out}/any_product")
     lines = tables.write_table(
-        render.yearly_brand_lines(report, product_type, existing, products, semantics), f"{out}/lines"
+        render.yearly_brand_lines(report, product_type, existing, any_product, semantics), f"{out}/lines"
     )
     render.write_lines(lines, f"{out}/text")
     return lines
