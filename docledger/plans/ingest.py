@@ -8,7 +8,7 @@ list the documents that break the promised shape, one row per failing field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.sources import documents, tables
@@ -47,49 +47,52 @@ def ingest_sales(venta: DataFrame, out: str) -> DataFrame:
     )
 
 
-def _failures(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """``id, field`` for every check that fails (a null check counts as failing)."""
-    cells = rows.select(
-        "id",
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("field"), F.coalesce(ok, F.lit(False)).alias("ok")) for name, ok in checks.items()])
-        ).alias("cell"),
+def _failures(rows: DataFrame, parsed: Column, checks: dict[str, Column]) -> DataFrame:
+    """``id, field`` for every failing check; an unparseable row fails ``document`` only.
+
+    All checks are one array built per row and exploded once, so each document
+    is read a single time whatever the number of checks (a null check fails).
+    """
+    document = F.array(F.struct(F.lit("document").alias("field"), F.lit(False).alias("ok")))
+    fields = F.array(
+        *[F.struct(F.lit(name).alias("field"), F.coalesce(ok, F.lit(False)).alias("ok")) for name, ok in checks.items()]
     )
+    cells = rows.select("id", F.explode(F.when(parsed, fields).otherwise(document)).alias("cell"))
     return cells.where(~F.col("cell.ok")).select("id", F.col("cell.field").alias("field"))
 
 
-def _repeated_code(parsed: DataFrame, code: str) -> DataFrame:
-    """Parsed rows whose code already appears on a lower-id parsed row."""
-    first = parsed.groupBy(code).agg(F.min("id").alias("_first"))
-    return parsed.join(first, code).where(F.col("id") > F.col("_first")).select("id")
+def _first_of_code(code: str) -> Column:
+    """Whether no lower-id parsed row carries the same code (a window over the code)."""
+    first = F.min(F.when(F.col("parsed"), F.col("id"))).over(Window.partitionBy(code))
+    return F.col("id") <= first
 
 
 def check_client_documents(cliente: DataFrame) -> DataFrame:
     """Unparseable documents, repeated codes, non-numeric strata, genders not one a-z letter."""
-    shredded = documents.shred_clients(cliente)
-    parsed = shredded.where("parsed")
-    bad_docs = shredded.where(~F.col("parsed")).select("id", F.lit("document").alias("field"))
-    repeats = _repeated_code(parsed, "codcliente").select("id", F.lit("clNro").alias("field"))
-    shape = _failures(
-        parsed,
+    shredded = documents.shred_clients(cliente).withColumn("_first", _first_of_code("codcliente"))
+    return _failures(
+        shredded,
+        F.col("parsed"),
         {
+            "clNro": F.col("_first"),
             "Estrato": F.col("estrato").rlike(r"^0*[1-9][0-9]*$"),
             "Genero": F.col("genero").rlike(r"^[a-z]$"),
         },
     )
-    return bad_docs.unionByName(repeats).unionByName(shape)
 
 
 def check_product_documents(producto: DataFrame) -> DataFrame:
     """Unparseable documents, repeated codes, and missing or empty brand or type."""
-    shredded = documents.shred_products(producto)
-    parsed = shredded.where("parsed")
-    bad_docs = shredded.where(~F.col("parsed")).select("id", F.lit("document").alias("field"))
-    repeats = _repeated_code(parsed, "codproducto").select("id", F.lit("plNro").alias("field"))
-    shape = _failures(
-        parsed, {"Marca": F.col("marca").isNotNull(), "Tipoprod": F.col("tipo").isNotNull()}
+    shredded = documents.shred_products(producto).withColumn("_first", _first_of_code("codproducto"))
+    return _failures(
+        shredded,
+        F.col("parsed"),
+        {
+            "plNro": F.col("_first"),
+            "Marca": F.col("marca").isNotNull(),
+            "Tipoprod": F.col("tipo").isNotNull(),
+        },
     )
-    return bad_docs.unionByName(repeats).unionByName(shape)
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -108,31 +111,31 @@ def check_sale_documents(venta: DataFrame) -> DataFrame:
     number is a string and fails. Dates must be ``dd-mm-yyyy`` naming a real day.
     """
     v = F.col("v")
-    docs = venta.select("id", F.try_parse_json("jventa").alias("v"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    docs = docs.withColumn("is_object", is_object)
-    bad_docs = docs.where(~F.col("is_object")).select("id", F.lit("document").alias("field"))
+    docs = venta.select("id", "jventa", F.try_parse_json("jventa").alias("v"))
+    # Valid JSON whose first non-blank character opens a brace is an object.
+    is_object = v.isNotNull() & F.col("jventa").rlike(r"^[ \t\n\r]*\{")
     fecha = F.try_variant_get(v, "$.fecha", "string")
     items = F.try_variant_get(v, "$.items", "array<variant>")
+    has_items = F.coalesce(F.size(items) > 0, F.lit(False))
 
     def every_item(field: str) -> Column:
-        return F.forall(items, lambda it: F.coalesce(_positive_integer(it, f"$.{field}"), F.lit(False)))
+        each = F.forall(items, lambda it: F.coalesce(_positive_integer(it, f"$.{field}"), F.lit(False)))
+        return F.when(has_items, each).otherwise(True)
 
-    good = docs.where("is_object")
-    shape = _failures(
-        good,
+    return _failures(
+        docs,
+        is_object,
         {
             "fecha": (_json_type(v, "$.fecha") == "STRING")
             & fecha.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
             & F.try_to_date(fecha, "dd-MM-yyyy").isNotNull(),
             "codcliente": _positive_integer(v, "$.codcliente"),
-            "items": F.size(items) > 0,
-            "codproducto": F.when(F.size(items) > 0, every_item("codproducto")).otherwise(True),
-            "nrounidades": F.when(F.size(items) > 0, every_item("nrounidades")).otherwise(True),
-            "totalpesos": F.when(F.size(items) > 0, every_item("totalpesos")).otherwise(True),
+            "items": has_items,
+            "codproducto": every_item("codproducto"),
+            "nrounidades": every_item("nrounidades"),
+            "totalpesos": every_item("totalpesos"),
         },
     )
-    return bad_docs.unionByName(shape)
 
 
 def repeated_sale_documents(venta: DataFrame) -> DataFrame:
