@@ -694,5 +694,5 @@ def ingested_segment_report(
     """Ingest the sales once into the partitioned item table, then report one month from it."""
     out = tables.output_dir(spark, "ingested_segment_report")
     ingest.ingest_sales(tables.read(spark, root, "venta"), out)
-    items = spark.read.parquet(f"{out}/items")
+    items = ingest.ingested_items(spark, out)
     return reports.monthly_segment_report_from_items(items, _client_dim(spark, root), month, year)

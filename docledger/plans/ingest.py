@@ -11,40 +11,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docledger import schemas
+from docledger.functions.columns import as_long
 from docledger.sources import documents, tables
 
 
+TYPED, QUARANTINE = "typed", "quarantine"
+
+
+def _status(parsed: Column) -> Column:
+    return F.when(parsed, F.lit(TYPED)).otherwise(F.lit(QUARANTINE))
+
+
 def ingest_documents(shredded: DataFrame, text_col: str, typed_cols: list[str], out: str) -> DataFrame:
-    """Write parsed rows to ``out/typed`` and the rest to ``out/quarantine``; return the typed table."""
-    tables.write_table(
-        shredded.where(~F.col("parsed")).select("id", text_col), f"{out}/quarantine"
+    """Write typed rows and unparseable rows in one pass; return the typed table.
+
+    Both land in ``out/documents``, partitioned by ``status``: ``status=typed``
+    holds the typed columns, ``status=quarantine`` the row id and its raw text.
+    Each document is parsed once, and either folder reads as a table by itself.
+    """
+    rows = shredded.select(
+        *typed_cols,
+        F.when(~F.col("parsed"), F.col(text_col)).alias(text_col),
+        _status(F.col("parsed")).alias("status"),
     )
-    return tables.write_table(shredded.where("parsed").select(*typed_cols), f"{out}/typed")
+    tables.write_table(rows, f"{out}/documents", partition_by=["status"])
+    typed = rows.select(*typed_cols).schema
+    return tables.read_parquet(rows.sparkSession, f"{out}/documents/status={TYPED}", typed).select(*typed_cols)
+
+
+ITEM_COLUMNS = [
+    "venta_id", "codventa", "codcliente", "sale_date", "pos", "codproducto", "nrounidades", "totalpesos",
+]
 
 
 def ingest_sales(venta: DataFrame, out: str) -> DataFrame:
-    """Typed items partitioned by ``year, month`` of the sale date; bad documents quarantined.
+    """Typed items partitioned by year and month of the sale date, in one pass.
 
-    Undated items land in the null partition (``__HIVE_DEFAULT_PARTITION__``).
+    ``out/sales/status=typed/year=Y/month=M`` holds the items (undated items in
+    the null partition); ``out/sales/status=quarantine`` holds unparseable rows
+    with their text. The rebalance hint lets adaptive execution split a busy
+    month over several tasks and merge quiet ones before the write, so files
+    come out large without a sampling pass over the documents.
     """
     parsed = documents.parse_sales(venta)
-    tables.write_table(
-        parsed.where(~F.col("parsed")).select(F.col("venta_id").alias("id"), "jventa"),
-        f"{out}/quarantine",
-    )
-    items = documents.items_of(parsed, "codventa", "codcliente", "sale_date").select(
-        "venta_id", "codventa", "codcliente", "sale_date", "pos", "codproducto", "nrounidades",
-        "totalpesos", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-    )
-    # Range-partitioning by date gives each task a contiguous stretch of months,
-    # so it writes a few large files per month folder instead of one small file
-    # in every folder; the sampled ranges also keep a busy month from landing on
-    # a single task.
-    by_date = items.repartitionByRange("sale_date", "venta_id", "pos")
-    written = tables.write_table(by_date, f"{out}/items", partition_by=["year", "month"])
-    return written.select(
-        "venta_id", "codventa", "codcliente", "sale_date", "pos", "codproducto", "nrounidades", "totalpesos"
-    )
+    exploded = parsed.select(
+        "venta_id", "jventa", "parsed", "codventa", "codcliente", "sale_date",
+        F.posexplode_outer(F.when(F.col("parsed"), F.col("items"))).alias("pos", "item"),
+    ).where(~F.col("parsed") | F.col("pos").isNotNull())
+    ok = F.col("parsed")
+    rows = exploded.select(
+        "venta_id",
+        "codventa",
+        "codcliente",
+        "sale_date",
+        F.col("pos").cast("int").alias("pos"),
+        as_long(F.col("item.codproducto")).alias("codproducto"),
+        as_long(F.col("item.nrounidades")).alias("nrounidades"),
+        as_long(F.col("item.totalpesos")).alias("totalpesos"),
+        F.when(~ok, F.col("jventa")).alias("jventa"),
+        _status(ok).alias("status"),
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+    ).hint("rebalance", "status", "year", "month")
+    tables.write_table(rows, f"{out}/sales", partition_by=["status", "year", "month"])
+    return ingested_items(venta.sparkSession, out).select(*ITEM_COLUMNS)
+
+
+def ingested_items(spark, out: str) -> DataFrame:
+    """The typed item table an ingest run wrote, with its ``year, month`` partitions."""
+    return tables.read_parquet(spark, f"{out}/sales/status={TYPED}", schemas.INGESTED_ITEMS)
 
 
 def _failures(rows: DataFrame, parsed: Column, checks: dict[str, Column]) -> DataFrame:

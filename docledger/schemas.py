@@ -114,3 +114,21 @@ SALE_ITEM_ROWS = (
     "venta_id bigint, codventa bigint, codcliente bigint, sale_date date, pos int, "
     "codproducto bigint, nrounidades bigint, totalpesos bigint"
 )
+
+# The ingested item table: typed items, the raw text of quarantined rows, and
+# the year/month partition columns.
+INGESTED_ITEMS = T.StructType(
+    [
+        T.StructField("venta_id", T.LongType()),
+        T.StructField("codventa", T.LongType()),
+        T.StructField("codcliente", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("codproducto", T.LongType()),
+        T.StructField("nrounidades", T.LongType()),
+        T.StructField("totalpesos", T.LongType()),
+        T.StructField("jventa", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)

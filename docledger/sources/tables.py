@@ -43,6 +43,17 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A written table, or an empty one with ``schema`` when a run wrote no file there.
+
+    A partition folder exists only when some row landed in it, so an ingest run
+    without a single bad document has no quarantine folder.
+    """
+    if exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts, from ``spark.checkpoint.dir``.
 
