@@ -466,7 +466,7 @@ def admit_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_changes_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered change validation with the coded behaviour of the original triggers."""
+    """Ordered change validation under the compatibility rules (see ``semantics``)."""
     verdicts, _, _ = _verdicts(spark, root, ch.AS_CODED)
     return verdicts.select("seq", "accepted", "reason")
 
@@ -614,7 +614,7 @@ def yearly_brand_lines(spark: SparkSession, root: str, product_type=REPORT_TYPE)
 
 
 def yearly_brand_lines_as_coded(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
-    """The yearly report as the original procedure prints it: per product, with status line."""
+    """The yearly report as text under the compatibility rules: per product, with status line."""
     return _brand_lines(spark, root, product_type, ch.AS_CODED)
 
 

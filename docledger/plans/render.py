@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.columns import padded, plain_text
 
-# Fixed texts of the printed reports, as the original procedures print them.
+# Fixed texts of the printed reports: titles, headers, footers and status lines.
 MONTHLY_TITLE = "Informe para {month}-{year}:"
 MONTHLY_HEADER = ("Totalpesos", 12, "Estrato", 10, "Genero")
 YEARLY_TITLE = "Informe para {type} por año y marca:"

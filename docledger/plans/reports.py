@@ -176,7 +176,7 @@ def yearly_brand_report(
     ``spec`` gives one total per brand; ``as_coded`` one per product. Every year
     with a dated sale gets an unregistered row (0 if none). A type that no parsed
     product has gives no rows at all: the whole output is gated by a semi join on
-    the existing types, never by a driver-side check.
+    the existing types, never by a check that collects rows.
     """
     dim = lookups.product_dimension(products)
     items = sales.filter_type_or_unregistered(looked_up_items(parsed_sales, dim), product_type)

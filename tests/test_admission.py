@@ -119,3 +119,21 @@ def test_matches_sequential_reference(spark, data_dir, folder, semantics):
         assert sorted(totals.collect()) == sorted(recomputed.collect())
         balances = plans.admission_balances(verdicts).where(F.col("capitalp").isNotNull())
         assert balances.where(F.col("suma_capitalh") < 0).isEmpty()
+
+
+@pytest.mark.parametrize("semantics", ["spec", "as_coded"])
+def test_group_state_survives_arrow_batch_boundaries(spark, data_dir, semantics):
+    """Tiny Arrow batches split every group across batches; verdicts must not change."""
+    root = str(data_dir / "odd")
+    cambios = tables.read(spark, root, "cambios")
+    parents = tables.read(spark, root, "casamatriz")
+    children = tables.read(spark, root, "casahija")
+    want = {r.seq: r.reason for r in admission.admit(cambios, parents, children, semantics).collect()}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.seq: r.reason for r in admission.admit(cambios, parents, children, semantics).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == want
