@@ -193,18 +193,14 @@ def revenue_by_year_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def unregistered_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue of items whose product is unregistered, 0 where none."""
-    parsed = _sales(spark, root)
-    years = sales.sales_years(sales.dated(parsed))
-    items = reports.looked_up_items(parsed, _product_dim(spark, root))
-    return sales.unregistered_revenue_by_year(items, years)
+    rows = reports.year_rows(_sales(spark, root), _product_dim(spark, root))
+    return sales.yearly_sums(rows, ~F.col("registered"))
 
 
 def fill_years(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
     """Yearly revenue of one type, every sales year present."""
-    parsed = _sales(spark, root)
-    years = sales.sales_years(sales.dated(parsed))
-    items = reports.looked_up_items(parsed, _product_dim(spark, root))
-    return sales.type_revenue_by_year(items, years, product_type)
+    rows = reports.year_rows(_sales(spark, root), _product_dim(spark, root))
+    return sales.yearly_sums(rows, F.col("registered") & (F.col("tipo") == F.lit(product_type)))
 
 
 def merge_totals(spark: SparkSession, root: str, split_id=MERGE_SPLIT_ID) -> DataFrame:

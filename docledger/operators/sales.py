@@ -125,6 +125,18 @@ def type_revenue_by_year(items: DataFrame, years: DataFrame, product_type: str)
     return fill_years(years, sums)
 
 
+def yearly_sums(year_rows: DataFrame, include: Column) -> DataFrame:
+    """``year, totalpesos`` summing the item amounts ``include`` selects, 0 if none.
+
+    ``year_rows`` carries every dated sale (item-less ones with a null ``pos``),
+    so every sales year appears, from a single pass over the sales.
+    """
+    amount = F.when(F.coalesce(include, F.lit(False)) & F.col("pos").isNotNull(), signed_amount(F.col("totalpesos")))
+    return year_rows.groupBy("year").agg(
+        F.coalesce(F.sum(amount), F.lit(0).cast("bigint")).alias("totalpesos")
+    )
+
+
 def merge_totals(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Additive upsert: a matching key adds its total, a new key is inserted.
 

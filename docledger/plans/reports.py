@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docledger.operators import lookups, sales
 from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
+from docledger.functions.columns import as_long
 from docledger.sources.documents import items_of
 
 
@@ -112,6 +113,27 @@ def looked_up_items(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFra
     return lookups.lookup_products(items, products_dim)
 
 
+def year_rows(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Every item of a dated sale, and one item-less row per dated sale without items.
+
+    ``venta_id, year, pos, codproducto, totalpesos`` looked up against the
+    products (``registered, marca, tipo``); ``pos`` is null on the item-less
+    rows. One scan carries both the items and the set of sales years, so yearly
+    reports need no second pass over the documents to list the years.
+    """
+    exploded = sales.dated(parsed_sales).select(
+        "venta_id", "year", F.posexplode_outer("items").alias("pos", "item")
+    )
+    rows = exploded.select(
+        "venta_id",
+        "year",
+        F.col("pos").cast("int").alias("pos"),
+        as_long(F.col("item.codproducto")).alias("codproducto"),
+        as_long(F.col("item.totalpesos")).alias("totalpesos"),
+    )
+    return lookups.lookup_products(rows, products_dim)
+
+
 def yearly_brand_rows(
     items: DataFrame,
     years: DataFrame,
@@ -178,16 +200,34 @@ def yearly_brand_report(
     product has gives no rows at all: the whole output is gated by a semi join on
     the existing types, never by a check that collects rows.
     """
-    dim = lookups.product_dimension(products)
-    items = sales.filter_type_or_unregistered(looked_up_items(parsed_sales, dim), product_type)
-    years = sales.sales_years(sales.dated(parsed_sales)).select("year")
+    per_product = semantics == "as_coded"
+    rows = year_rows(parsed_sales, lookups.product_dimension(products))
+    # One aggregation gives both kinds of row: items of the type group by brand
+    # (or product); everything else of the year lands in the unregistered row,
+    # adding its amount when it is an unregistered item and 0 otherwise, so
+    # every sales year has that row even when nothing was unregistered.
+    wanted = F.coalesce(F.col("registered") & (F.col("tipo") == F.lit(product_type)), F.lit(False))
+    unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    keyed = rows.select(
+        "year",
+        wanted.alias("registered"),
+        F.when(wanted, F.col("marca")).otherwise(F.lit(UNREGISTERED_BRAND)).alias("marca"),
+        (F.when(wanted, F.col("codproducto")) if per_product else F.lit(None).cast("bigint")).alias("codproducto"),
+        F.when(wanted, F.col("totalpesos"))
+        .when(unregistered_item, F.coalesce(F.col("totalpesos"), zero))
+        .otherwise(zero)
+        .alias("amount"),
+    )
+    report = keyed.groupBy("year", "registered", "marca", "codproducto").agg(
+        F.sum("amount").alias("totalpesos")
+    )
     existing = lookups.existing_types([product_type], products)
-    rows = yearly_brand_rows(items, years, existing, per_product=(semantics == "as_coded"))
     gate = existing.select(F.lit(product_type).alias("_t")).distinct()
     return (
-        rows.withColumn("_t", F.lit(product_type))
+        report.withColumn("_t", F.lit(product_type))
         .join(gate, "_t", "left_semi")
-        .drop("_t")
+        .select("year", "marca", "codproducto", "totalpesos", "registered")
         .orderBy("year", F.desc("registered"), "marca", "codproducto")
     )
 
