@@ -46,7 +46,9 @@ def segment_revenue(
     )
     spark = sales_with_totals.sparkSession
     if keys:
-        seeds = _absent_zero(spark, sales_with_totals.select(*keys).distinct())
+        # Seeds come from the per-client sums, which every sale reaches, so the
+        # two branches share one shuffle and the sales are read once.
+        seeds = _absent_zero(spark, per_client.select(*keys).distinct())
     else:
         seeds = _absent_zero(spark)
     return (
@@ -233,28 +235,43 @@ def yearly_brand_report(
 
 
 def yearly_brand_report_all_types(parsed_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The brand report for every non-null type of the parsed products, tagged ``tipo``."""
-    dim = lookups.product_dimension(products)
-    items = looked_up_items(parsed_sales, dim)
-    years = sales.sales_years(sales.dated(parsed_sales)).select("year")
-    existing = products.where(F.col("tipo").isNotNull()).select("tipo").distinct()
-    return yearly_brand_rows(items, years, existing, type_key="tipo").select(
-        "tipo", "year", "marca", "codproducto", "totalpesos", "registered"
-    )
-
-
-def monthly_segment_report_from_items(
-    items: DataFrame, clients_dim: DataFrame, month: int, year: int
-) -> DataFrame:
-    """The monthly report over the typed item table written by ingest.
+    """The brand report for every non-null type of the parsed products, tagged ``tipo``.
 
-    ``items`` is partitioned by ``year`` and ``month``, so the filter prunes to
-    one folder and no document is parsed. Summing items per client equals
-    summing sale totals, except that a sale without items contributes no row.
+    One aggregation over the sales yields the brand rows of every type and, in
+    its ``(year, null, null)`` groups, each year's unregistered total; both
+    branches derive from that aggregation.
     """
-    month_items = items.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
-    return (
-        segment_revenue(month_items.select("codcliente", "totalpesos"), clients_dim, [])
-        .select("totalpesos", "estrato", "genero")
-        .orderBy(F.desc("totalpesos"), "estrato", "genero")
+    rows = year_rows(parsed_sales, lookups.product_dimension(products))
+    brand = F.coalesce(F.col("registered") & F.col("tipo").isNotNull(), F.lit(False))
+    unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    totals = rows.select(
+        "year",
+        F.when(brand, F.col("tipo")).alias("tipo"),
+        F.when(brand, F.col("marca")).alias("marca"),
+        brand.alias("registered"),
+        F.when(brand, F.col("totalpesos"))
+        .when(unregistered_item, F.coalesce(F.col("totalpesos"), zero))
+        .otherwise(zero)
+        .alias("amount"),
+    ).groupBy("year", "registered", "tipo", "marca").agg(F.sum("amount").alias("totalpesos"))
+    brand_rows = totals.where("registered").select(
+        "tipo", "year", "marca", F.lit(None).cast("bigint").alias("codproducto"), "totalpesos", "registered"
+    )
+    types = products.where(F.col("tipo").isNotNull()).select("tipo").distinct()
+    # Every existing type reports every sales year. The year side is bounded by
+    # the calendar span of the data (tens of rows) and is broadcast.
+    per_year = totals.where(~F.col("registered")).select("year", "totalpesos").withColumn("_k", F.lit(1))
+    unreg_rows = (
+        types.withColumn("_k", F.lit(1))
+        .join(F.broadcast(per_year), "_k")
+        .select(
+            "tipo",
+            "year",
+            F.lit(UNREGISTERED_BRAND).alias("marca"),
+            F.lit(None).cast("bigint").alias("codproducto"),
+            "totalpesos",
+            F.lit(False).alias("registered"),
+        )
     )
+    return brand_rows.unionByName(unreg_rows)
