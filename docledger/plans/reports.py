@@ -211,16 +211,26 @@ def yearly_brand_report(
     wanted = F.coalesce(F.col("registered") & (F.col("tipo") == F.lit(product_type)), F.lit(False))
     unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
     zero = F.lit(0).cast("bigint")
+    brand_part = F.struct(
+        F.lit(True).alias("registered"),
+        F.col("marca").alias("marca"),
+        (F.col("codproducto") if per_product else F.lit(None).cast("bigint")).alias("codproducto"),
+        F.col("totalpesos").alias("amount"),
+    )
+    # Every row also reaches its year's unregistered group (with 0 unless it is
+    # an unregistered item), so that row exists even when the type sold alone.
+    unregistered_part = F.struct(
+        F.lit(False).alias("registered"),
+        F.lit(UNREGISTERED_BRAND).alias("marca"),
+        F.lit(None).cast("bigint").alias("codproducto"),
+        F.when(unregistered_item, F.coalesce(F.col("totalpesos"), zero)).otherwise(zero).alias("amount"),
+    )
     keyed = rows.select(
         "year",
-        wanted.alias("registered"),
-        F.when(wanted, F.col("marca")).otherwise(F.lit(UNREGISTERED_BRAND)).alias("marca"),
-        (F.when(wanted, F.col("codproducto")) if per_product else F.lit(None).cast("bigint")).alias("codproducto"),
-        F.when(wanted, F.col("totalpesos"))
-        .when(unregistered_item, F.coalesce(F.col("totalpesos"), zero))
-        .otherwise(zero)
-        .alias("amount"),
-    )
+        F.explode(
+            F.when(wanted, F.array(brand_part, unregistered_part)).otherwise(F.array(unregistered_part))
+        ).alias("part"),
+    ).select("year", "part.*")
     report = keyed.groupBy("year", "registered", "marca", "codproducto").agg(
         F.sum("amount").alias("totalpesos")
     )
@@ -245,16 +255,31 @@ def yearly_brand_report_all_types(parsed_sales: DataFrame, products: DataFrame)
     brand = F.coalesce(F.col("registered") & F.col("tipo").isNotNull(), F.lit(False))
     unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
     zero = F.lit(0).cast("bigint")
-    totals = rows.select(
-        "year",
-        F.when(brand, F.col("tipo")).alias("tipo"),
-        F.when(brand, F.col("marca")).alias("marca"),
-        brand.alias("registered"),
-        F.when(brand, F.col("totalpesos"))
-        .when(unregistered_item, F.coalesce(F.col("totalpesos"), zero))
-        .otherwise(zero)
-        .alias("amount"),
-    ).groupBy("year", "registered", "tipo", "marca").agg(F.sum("amount").alias("totalpesos"))
+    brand_part = F.struct(
+        F.lit(True).alias("registered"),
+        F.col("tipo").alias("tipo"),
+        F.col("marca").alias("marca"),
+        F.col("totalpesos").alias("amount"),
+    )
+    # Every row also reaches its year's unregistered group, so each sales year
+    # has that group even when every item of the year is registered.
+    unregistered_part = F.struct(
+        F.lit(False).alias("registered"),
+        F.lit(None).cast("string").alias("tipo"),
+        F.lit(None).cast("string").alias("marca"),
+        F.when(unregistered_item, F.coalesce(F.col("totalpesos"), zero)).otherwise(zero).alias("amount"),
+    )
+    totals = (
+        rows.select(
+            "year",
+            F.explode(
+                F.when(brand, F.array(brand_part, unregistered_part)).otherwise(F.array(unregistered_part))
+            ).alias("part"),
+        )
+        .select("year", "part.*")
+        .groupBy("year", "registered", "tipo", "marca")
+        .agg(F.sum("amount").alias("totalpesos"))
+    )
     brand_rows = totals.where("registered").select(
         "tipo", "year", "marca", F.lit(None).cast("bigint").alias("codproducto"), "totalpesos", "registered"
     )

@@ -164,3 +164,16 @@ def test_odd_documents_are_read_exactly(spark):
     assert not sales[4].parsed and not sales[5].parsed
     items = documents.sale_items(venta).collect()
     assert [(r.venta_id, r.pos, r.codproducto, r.totalpesos) for r in items] == [(1, 0, 100, -3)]
+
+
+def test_all_types_report_keeps_every_year(spark):
+    _, producto, venta = _docs(spark, False)
+    got = reports.yearly_brand_report_all_types(documents.parse_sales(venta), documents.parsed_products(producto))
+    rows = {(r.tipo, r.year, r.marca, r.totalpesos) for r in got.collect()}
+    for ptype, brands in (
+        ("Juguete", set()),
+        ("Carnico", {(2022, "Micerdito Azul", 50), (2023, "Micerdito Azul", 131)}),
+        ("Mueble de Oficina", {(2023, "Acme", 1500)}),
+    ):
+        want = {(ptype, y, U, t) for y, t in ((2021, 7), (2022, 0), (2023, 45))} | {(ptype, *b) for b in brands}
+        assert {r for r in rows if r[0] == ptype} == want
