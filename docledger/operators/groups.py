@@ -8,7 +8,8 @@ changes) belongs to one group: a connected component of the parents linked by
 shared child ids.
 
 Components are found by min-label propagation over the bipartite child/parent
-graph. Only child ids seen under two or more parents form edges, which is a
+graph; after a few plain rounds, pointer jumping takes over, so a long chain
+of moves costs rounds in the logarithm of its length. Only child ids seen under two or more parents form edges, which is a
 small fraction of the log; each round is two equi-join aggregations, and the
 labels are checkpointed each round so the lineage stays short.
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from docledger.sources.tables import shared_dir
 
-MAX_ROUNDS = 64
+# Rounds of plain propagation before pointer jumping starts: most groups are a
+# few parents wide and settle in that many rounds without the extra join.
+PLAIN_ROUNDS = 6
 
 
 def child_parent_links(changes: DataFrame, children: DataFrame) -> DataFrame:
@@ -51,28 +54,40 @@ def parent_groups(changes: DataFrame, children: DataFrame) -> DataFrame:
     shared_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("parent").distinct().select("parent", F.col("parent").alias("label"))
-    for _ in range(MAX_ROUNDS):
+    rounds = 0
+    while True:
+        rounds += 1
         child_min = (
             edges.join(labels, "parent").groupBy("child").agg(F.min("label").alias("label"))
         )
         proposed = edges.join(child_min, "child").groupBy("parent").agg(
             F.min("label").alias("proposed")
         )
+        stepped = labels.join(proposed, "parent", "left").select(
+            "parent",
+            F.col("label").alias("before"),
+            F.least("label", F.coalesce("proposed", "label")).alias("label"),
+        )
+        if rounds > PLAIN_ROUNDS:
+            # Pointer jumping: a label is itself a parent of the same group, so
+            # taking that parent's label halves the distance left on long chains.
+            jumped = stepped.alias("s").join(
+                stepped.select(F.col("parent").alias("_via"), F.col("label").alias("_far")),
+                F.col("s.label") == F.col("_via"),
+                "left",
+            )
+        else:
+            jumped = stepped.withColumn("_far", F.col("label"))
         # One job per round: the new labels, flagged where they moved, are
         # checkpointed, and the convergence test scans that small result.
-        labels = (
-            labels.join(proposed, "parent", "left")
-            .select(
-                "parent",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("moved"),
-            )
-            .checkpoint()
-        )
+        labels = jumped.select(
+            "parent",
+            F.least("label", F.coalesce("_far", "label")).alias("label"),
+            (F.least("label", F.coalesce("_far", "label")) < F.col("before")).alias("moved"),
+        ).checkpoint()
+        # Labels only ever decrease and are parent ids, so this ends.
         if labels.where("moved").isEmpty():
             break
-    else:
-        raise RuntimeError(f"change groups did not settle within {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes, "label")

@@ -32,3 +32,18 @@ def test_snapshot_constraints_clean(spark):
     parents = spark.createDataFrame([(1, 1000), (2, 2000)], CASAMATRIZ)
     children = spark.createDataFrame([(1, 300, 1), (2, 300, 2)], CASAHIJA)
     assert ch.snapshot_constraints(parents, children).isEmpty()
+
+
+def test_change_groups_follow_a_long_chain_of_moves(spark):
+    from docledger.operators import groups
+    from docledger.schemas import CAMBIOS
+
+    # A made-up log: child k moves from parent k to parent k + 1, chaining 300 parents.
+    n = 300
+    children = spark.createDataFrame([(k, 10, k) for k in range(1, n)], CASAHIJA)
+    log = spark.createDataFrame(
+        [(k, "child", "update", k, k, 10, k + 1, None) for k in range(1, n)], CAMBIOS
+    )
+    got = groups.parent_groups(log, children).collect()
+    assert len(got) == n
+    assert {(r.group_id, r.size) for r in got} == {(1, n)}
