@@ -133,11 +133,13 @@ class AdmissionStream:
         fresh = arrivals_table.where(~F.col("late")).drop("late")
         late_seqs = arrivals_table.where("late").select("seq")
         verdicts = admission.admit(fresh, parents, children)
-        verdicts.write.mode("overwrite").parquet(f"{self.out}/fold/batch_id={batch_id}")
-        folded = spark.read.parquet(f"{self.out}/fold/batch_id={batch_id}")
+        # One table per batch holds the fold's rows and the late ones; the
+        # snapshot and totals below read the fold's rows back from it.
         late_rows = late_seqs.select("seq", F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))
-        folded.select("seq", "accepted", "reason").unionByName(late_rows).write.mode("overwrite").parquet(
-            f"{self.out}/verdicts/batch_id={batch_id}"
+        batch_verdicts = f"{self.out}/verdicts/batch_id={batch_id}"
+        verdicts.unionByName(late_rows, allowMissingColumns=True).write.mode("overwrite").parquet(batch_verdicts)
+        folded = spark.read.parquet(batch_verdicts).where(
+            F.col("reason").isNull() | (F.col("reason") != F.lit(LATE))
         )
         new_parents, new_children = plans.new_snapshot(folded, parents, children)
         new_parents.write.mode("overwrite").parquet(self._state(batch_id, "casamatriz"))
