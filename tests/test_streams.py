@@ -108,3 +108,18 @@ def test_screening_stream_counts_repeats_once(spark, data_dir):
     got = stream_changes.stream_check_changes(spark, f"{staging}/source", f"{staging}/out", 1)
     want = ch.distinct_changes(cambios).select("seq", ch.row_rule_reason().alias("reason")).where("reason is not null")
     assert _counter(got) == _counter(want)
+
+
+def test_incremental_ingest_takes_each_row_once(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    venta = tables.read(spark, root, "venta")
+    staging = tempfile.mkdtemp(prefix="run-")
+    _split(venta, "id", 3, f"{staging}/all")
+    source, state = f"{staging}/source", f"{staging}/state"
+    _deliver(f"{staging}/all", (1,), source)
+    first = incremental.incremental_ingest_sales(spark, source, state).count()
+    again = incremental.incremental_ingest_sales(spark, source, state).count()  # nothing new
+    assert first == again > 0
+    _deliver(f"{staging}/all", (2, 3), source)
+    items = incremental.incremental_ingest_sales(spark, source, state)
+    assert _counter(items) == _counter(documents.sale_items(venta))
