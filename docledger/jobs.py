@@ -367,7 +367,7 @@ def guard_child_insert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guard_child_insert_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    """Child inserts judged as coded: a first child always passes."""
+    """Child inserts under the compatibility rules: a first child always passes."""
     _, parents, children = _hierarchy(spark, root)
     return ch.guard_child_insert(_distinct(spark, root), parents, children, ch.AS_CODED)
 
@@ -385,7 +385,7 @@ def guard_child_increase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guard_child_increase_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    """Child capital raises judged as coded: landing on the budget is refused."""
+    """Child capital raises under the compatibility rules: landing on the budget is refused."""
     _, parents, children = _hierarchy(spark, root)
     return ch.guard_child_increase(_distinct(spark, root), parents, children, ch.AS_CODED)
 
