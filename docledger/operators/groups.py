@@ -27,7 +27,7 @@ PLAIN_ROUNDS = 6
 
 
 def child_parent_links(changes: DataFrame, children: DataFrame) -> DataFrame:
-    """Distinct ``(child, parent)`` pairs from the snapshot and the child changes."""
+    """``(child, parent)`` pairs from the snapshot and the child changes, each once."""
     child_rows = changes.where(F.col("entity") == "child")
     links = (
         children.select(F.col("id").alias("child"), F.col("casapadre").alias("parent"))
@@ -49,11 +49,14 @@ def parent_groups(changes: DataFrame, children: DataFrame) -> DataFrame:
     """
     spark = changes.sparkSession
     links = child_parent_links(changes, children)
-    shared = links.groupBy("child").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    edges = links.join(shared.select("child"), "child", "left_semi")
+    # A child id is shared when its smallest and largest parent differ; its
+    # smallest parent is also every one of its parents' first label.
+    spans = links.groupBy("child").agg(F.min("parent").alias("hub"), F.max("parent").alias("_top"))
+    shared = spans.where(F.col("hub") < F.col("_top")).select("child", "hub")
     shared_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("parent").distinct().select("parent", F.col("parent").alias("label"))
+    edges = links.join(shared, "child").checkpoint()
+    labels = edges.groupBy("parent").agg(F.min("hub").alias("label"))
+    edges = edges.select("child", "parent")
     rounds = 0
     while True:
         rounds += 1
