@@ -507,9 +507,12 @@ def publish_changes_fail(spark: SparkSession, root: str) -> DataFrame:
     """All-or-nothing publish: fail and write nothing if any change is rejected.
 
     An update or delete of a missing row (``NO_SUCH_ROW``) matches nothing and is
-    not an error. The check is an explicit action before any write.
+    not an error. The verdicts are held as a lineage checkpoint, not written to
+    the output, and the rejects are counted before any output folder exists.
     """
-    verdicts, parents, children = _verdicts(spark, root)
+    cambios, parents, children = _hierarchy(spark, root)
+    tables.shared_dir(spark)
+    verdicts = admission.admit(cambios, parents, children).checkpoint()
     bad = verdicts.where(~F.col("accepted") & (F.col("reason") != "NO_SUCH_ROW")).count()
     if bad:
         raise RejectedChanges(f"{bad} changes were rejected; nothing was published")
