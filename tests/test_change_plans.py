@@ -19,9 +19,15 @@ def _tables(spark, root):
     return (tables.read(spark, root, n) for n in ("cambios", "casamatriz", "casahija"))
 
 
-def test_publish_fail_refuses_and_writes_nothing(spark, data_dir):
-    with pytest.raises(jobs.RejectedChanges, match="rejected"):
-        jobs.publish_changes_fail(spark, str(data_dir / "sf0.001"))
+def test_publish_fail_refuses_and_writes_nothing(spark, data_dir, tmp_path):
+    before = spark.conf.get("docledger.output.dir")
+    spark.conf.set("docledger.output.dir", str(tmp_path))
+    try:
+        with pytest.raises(jobs.RejectedChanges, match="rejected"):
+            jobs.publish_changes_fail(spark, str(data_dir / "sf0.001"))
+    finally:
+        spark.conf.set("docledger.output.dir", before)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_publish_fail_publishes_a_clean_log(spark, data_dir, tmp_path):
