@@ -125,8 +125,11 @@ def _fold(semantics: str, max_children: int):
                             reason = "TOO_MANY_CHILDREN"
                     elif is_child and op == "update":
                         after = sums.get(affected, 0) - old + cap
-                        limit = parents[affected]
-                        if cap > old and (after >= limit if coded else after > limit):
+                        limit = parents.get(affected)
+                        if limit is None:
+                            # A stored child whose parent is not stored.
+                            reason = "PARENT_NOT_FOUND"
+                        elif cap > old and (after >= limit if coded else after > limit):
                             reason = "UPDATE_OVER_BUDGET"
                     elif op == "update":
                         n, s = counts.get(rid, 0), sums.get(rid, 0)

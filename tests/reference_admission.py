@@ -49,7 +49,9 @@ def admit_sequentially(changes, parents, children, semantics="spec", max_childre
         elif child and op == "update":
             old, par = kids[rid]
             after = sum(k[0] for k in live(par)) - old + new
-            if new > old and (after >= cap_of[par] if coded else after > cap_of[par]):
+            if par not in cap_of:
+                reason = "PARENT_NOT_FOUND"
+            elif new > old and (after >= cap_of[par] if coded else after > cap_of[par]):
                 reason = "UPDATE_OVER_BUDGET"
         elif ent == "parent" and op == "update":
             sib = live(rid)
