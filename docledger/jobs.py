@@ -629,9 +629,10 @@ def stream_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue by month, stratum and gender while sales arrive."""
     out = tables.output_dir(spark, "stream_monthly_segment_revenue")
-    return stream_sales.stream_monthly_segment_revenue(
-        spark, tables.table_path(root, "venta"), _client_dim(spark, root), out
-    )
+    # The dimension is stored once, so micro-batches read it instead of
+    # re-parsing the client documents each time.
+    dim = tables.write_table(_client_dim(spark, root), f"{out}/client_dimension")
+    return stream_sales.stream_monthly_segment_revenue(spark, tables.table_path(root, "venta"), dim, out)
 
 
 def stream_check_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -667,8 +668,9 @@ def incremental_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
 def monthly_segment_totals_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Merge each new batch of sales into stored monthly segment totals."""
     state = tables.output_dir(spark, "monthly_segment_totals_incremental")
+    dim = tables.write_table(_client_dim(spark, root), f"{state}/client_dimension")
     return incremental.monthly_segment_totals_incremental(
-        spark, tables.table_path(root, "venta"), _client_dim(spark, root), state
+        spark, tables.table_path(root, "venta"), dim, state
     )
 
 
