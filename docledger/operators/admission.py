@@ -235,6 +235,16 @@ def route_to_groups(
     return rows.join(g, "_key", "left").select(grp, *_IN_COLS[1:])
 
 
+def _seed_touched_groups(rows: DataFrame) -> DataFrame:
+    """Keep the change rows and only the seed rows of groups that some change touches."""
+    changes = rows.where(F.col("phase") == CHANGE)
+    touched = changes.select("grp").distinct()
+    if _sized_for_broadcast(touched.withColumnRenamed("grp", "parent_id")):
+        touched = F.broadcast(touched)
+    seeds = rows.where(F.col("phase") < CHANGE).join(touched, "grp", "left_semi")
+    return changes.unionByName(seeds)
+
+
 def admit(
     changes: DataFrame,
     parents: DataFrame,
@@ -242,9 +252,14 @@ def admit(
     semantics: str = SPEC,
     max_children: int = MAX_CHILDREN,
     groups: DataFrame | None = None,
+    only_touched: bool = False,
 ) -> DataFrame:
     """Verdicts for every distinct change, in ``seq`` order within each group.
 
+    With ``only_touched`` the snapshot rows of groups the changes never touch
+    are left out before the shuffle, which makes a small batch against a large
+    snapshot cost in proportion to the batch.
+
     Returns ``seq, entity, op, id, new_capital, accepted, reason, parent,
     capitalp, suma_capitalh, num_hijas, old_capital``: the reason is the first rule broken (null when accepted);
     ``parent`` is the parent the change affects and the last three columns are
@@ -256,5 +271,7 @@ def admit(
     if groups is None:
         groups = parent_groups(changes, children)
     rows = route_to_groups(changes, parents, children, groups)
+    if only_touched:
+        rows = _seed_touched_groups(rows)
     ordered = rows.repartition("grp").sortWithinPartitions("grp", "phase", "seq")
     return ordered.mapInArrow(_fold(semantics, max_children), VERDICT_SCHEMA)

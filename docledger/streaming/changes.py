@@ -132,7 +132,7 @@ class AdmissionStream:
         arrivals_table = spark.read.parquet(arrived)
         fresh = arrivals_table.where(~F.col("late")).drop("late")
         late_seqs = arrivals_table.where("late").select("seq")
-        verdicts = admission.admit(fresh, parents, children)
+        verdicts = admission.admit(fresh, parents, children, only_touched=True)
         # One table per batch holds the fold's rows and the late ones; the
         # snapshot and totals below read the fold's rows back from it.
         late_rows = late_seqs.select("seq", F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))

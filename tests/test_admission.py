@@ -137,3 +137,13 @@ def test_group_state_survives_arrow_batch_boundaries(spark, data_dir, semantics)
     finally:
         spark.conf.set(key, before)
     assert got == want
+
+
+def test_seeding_only_touched_groups_changes_nothing(spark, data_dir):
+    root = str(data_dir / "odd")
+    cambios = tables.read(spark, root, "cambios").where(F.col("seq") % 7 == 0)  # a partial batch
+    parents = tables.read(spark, root, "casamatriz")
+    children = tables.read(spark, root, "casahija")
+    every = {r.seq: r.reason for r in admission.admit(cambios, parents, children).collect()}
+    touched = {r.seq: r.reason for r in admission.admit(cambios, parents, children, only_touched=True).collect()}
+    assert touched == every
