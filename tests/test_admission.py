@@ -141,7 +141,9 @@ def test_group_state_survives_arrow_batch_boundaries(spark, data_dir, semantics)
 
 def test_seeding_only_touched_groups_changes_nothing(spark, data_dir):
     root = str(data_dir / "odd")
-    cambios = tables.read(spark, root, "cambios").where(F.col("seq") % 7 == 0)  # a partial batch
+    log = tables.read(spark, root, "cambios")
+    first_third = log.agg(F.percentile_approx("seq", 0.3)).first()[0]
+    cambios = log.where(F.col("seq") <= first_third)  # an early batch of the log
     parents = tables.read(spark, root, "casamatriz")
     children = tables.read(spark, root, "casahija")
     every = {r.seq: r.reason for r in admission.admit(cambios, parents, children).collect()}
