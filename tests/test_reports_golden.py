@@ -177,3 +177,18 @@ def test_all_types_report_keeps_every_year(spark):
     ):
         want = {(ptype, y, U, t) for y, t in ((2021, 7), (2022, 0), (2023, 45))} | {(ptype, *b) for b in brands}
         assert {r for r in rows if r[0] == ptype} == want
+
+
+def test_text_sink_holds_the_lines_in_order(spark, data_dir, tmp_path):
+    before = spark.conf.get("docledger.output.dir")
+    spark.conf.set("docledger.output.dir", str(tmp_path))
+    try:
+        from docledger import jobs
+
+        lines = jobs.yearly_brand_lines(spark, str(data_dir / "sf0.001"))
+        want = [r.line for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("docledger.output.dir", before)
+    (text_file,) = [p for p in tmp_path.rglob("text/part-*") if p.is_file()]
+    assert text_file.read_text(encoding="utf-8").splitlines() == want
+    assert want[0].startswith("Informe para ")
