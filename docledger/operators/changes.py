@@ -12,7 +12,7 @@ the log in order, so they run fully in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The widest capital or key the tables declare: eight decimal digits.
@@ -75,9 +75,12 @@ def _snapshot_ids(parents: DataFrame, children: DataFrame) -> DataFrame:
 def check_primary_key(changes: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """Inserts whose id exists in its entity's snapshot or is inserted twice in the log."""
     inserts = changes.where(_is(op="insert")).select("seq", "entity", "id")
-    repeated = inserts.withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("entity", "id"))
-    ).where(F.col("_n") > 1)
+    # Counted map-side, then matched back by a semi join: an id proposed very
+    # often costs one row per task in the count, and its rows can be split.
+    proposed_twice = (
+        inserts.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    )
+    repeated = inserts.join(proposed_twice.select("entity", "id"), ["entity", "id"], "left_semi")
     existing = inserts.join(_snapshot_ids(parents, children), ["entity", "id"], "left_semi")
     return (
         repeated.select("seq")
