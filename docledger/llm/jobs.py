@@ -6,8 +6,11 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docledger.llm.decontamination import find_benchmark_text, judge_contamination
 from docledger.llm.packing import pack_documents
+from docledger.llm.quality import MEASURES, judge_quality, ngram_ratios
 from docledger.llm.token_counts import count_tokens
 
 
@@ -28,3 +31,24 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2,048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much benchmark text every document holds, and whether that is 5 % of its words or more."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = judge_contamination(find_benchmark_text(docs, _table(spark, folder, "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("benchmark_items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "benchmark_items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return judge_quality(docs, ngram_ratios(docs, trusted)).select("doc_id", *MEASURES, "base_failed", "ratio", "kept")
