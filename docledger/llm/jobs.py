@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.llm.decontamination import find_benchmark_text, judge_contamination
+from docledger.llm.encoded_secrets import find_secrets
+from docledger.llm.language_model import score_texts
 from docledger.llm.packing import pack_documents
+from docledger.llm.privacy import find_personal_data
 from docledger.llm.quality import MEASURES, judge_quality, ngram_ratios
+from docledger.llm.simhash import near_duplicates
 from docledger.llm.token_counts import count_tokens
 
 
@@ -52,3 +56,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     trusted = _table(spark, folder, "labels").where("quality = 1")
     return judge_quality(docs, ngram_ratios(docs, trusted)).select("doc_id", *MEASURES, "base_failed", "ratio", "kept")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words beside it that give it away."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, in plain sight or in encoded layers."""
+    return find_secrets(_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """The document's fold by the checksum of its id; a missing id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model that holds out fold 1 of 5."""
+    return score_texts(_table(spark, folder, "documents"), _fold(5) != 1)

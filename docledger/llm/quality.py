@@ -9,7 +9,7 @@ about words that were never seen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
@@ -49,12 +49,11 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text:
     marked = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(few), F.col("id") == F.col("known"), "left")
     grams = marked.select(F.col("known").isNotNull().cast("long").alias("good"), F.explode(_ngrams(_words(F.col("text")))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     # The corpus gets one more of each n-gram; the trusted side leans on the corpus by a tenth of that weight.
-    total = counts.agg((F.sum("n") + BUCKETS).alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    lean, share = BUCKETS / 10, (F.coalesce("n", F.lit(0)) + 1) / F.coalesce(total.select("n").scalar(), F.lit(BUCKETS))
-    ratio = F.log((F.coalesce("good", F.lit(0)) + lean * share) / (F.coalesce(total.select("good").scalar(), F.lit(0)) + lean) / share)
-    return every.select("bucket", ratio.alias("ratio"))
+    every = every.withColumns({"n": F.col("n") + 1, "all": F.sum(F.col("n") + 1).over(Window.partitionBy()), "all_good": F.sum("good").over(Window.partitionBy())})
+    lean, share = BUCKETS / 10, F.col("n") / F.col("all")
+    return every.select("bucket", F.log((F.col("good") + lean * share) / (F.col("all_good") + lean) / share).alias("ratio"))
 
 
 def judge_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", least: float = LEAST_RATIO) -> DataFrame:
