@@ -16,6 +16,7 @@ from docledger.llm.privacy import find_personal_data
 from docledger.llm.quality import MEASURES, judge_quality, ngram_ratios
 from docledger.llm.simhash import near_duplicates
 from docledger.llm.token_counts import count_tokens
+from docledger.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,8 @@ def _fold(folds: int) -> Column:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a model that holds out fold 1 of 5."""
     return score_texts(_table(spark, folder, "documents"), _fold(5) != 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a network that never learns from fold 1 of 3."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(3) != 1)
