@@ -149,20 +149,20 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, cu
     in benchmark windows and leaves the others as they are. ``cut="spans"`` keeps
     every document and cuts the hit words out of its text.
     """
-    found = judge_contamination(find_benchmark_text(docs, benchmark, text=text), share)
+    wrapped = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    found = find_benchmark_text(wrapped, benchmark)
     if cut == "documents":
-        return found.where(~F.col("contaminated")).select(docs.columns)
-    schema = docs.schema
+        return judge_contamination(found, share).where(~F.col("contaminated")).select("document.*")
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text).to_pylist()
+            texts = batch.column("text").to_pylist()
             for k, spans in enumerate(batch.column("benchmark_spans").to_pylist()):
                 if spans:
                     raw = texts[k].encode()
                     edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(raw)]
                     texts[k] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
-            new = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([new if n == text else batch.column(n) for n in schema.names], schema.names)
+            yield replaced(batch.select(["document"]), text=pa.array(texts, pa.string()))
 
-    return found.mapInArrow(without, schema)
+    clean = found.select("document", "text", "benchmark_spans").mapInArrow(without, wrapped.schema)
+    return clean.select(*(F.col("text").alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns))

@@ -84,6 +84,8 @@ class BytePairs:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = iter(range(256, 512))
         shown = [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+        byte_of = {c: b for b, c in enumerate(shown)}
+        self.piece = {i: bytes(byte_of.get(c, 0) for c in t) for t, i in vocabulary.items()}
         self.inner = np.array([vocabulary[c] for c in shown], np.int32)
         self.last = np.array([vocabulary[c + end] for c in shown], np.int32)
         self.memory = (np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -94,6 +96,10 @@ class BytePairs:
             np.array([vocabulary[a + b] for a, b in pairs]),
         )
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of some token ids of a vocabulary that keeps spaces."""
+        return b"".join(map(self.piece.__getitem__, ids)).decode("utf-8", "surrogatepass")
+
     def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge pre-tokens given as bytes end to end; returns their symbols end to end and the counts."""
         counts = lengths.astype(np.int64).copy()
