@@ -102,3 +102,10 @@ def judge_quality(docs: DataFrame, ratios: DataFrame, text: str = "text", least:
     df = df.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).withColumnRenamed("n", "n_words")
     df = df.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     return df.select("row.*", *MEASURES, "base_failed", "ratio", (~F.col("base_failed") & (F.col("ratio") >= least)).alias("kept"))
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text", least: float = LEAST_RATIO) -> DataFrame:
+    """The documents that the quality rules keep, with their columns as they are."""
+    wrapped = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    judged = judge_quality(wrapped, ngram_ratios(docs, trusted, id, text), least=least)
+    return judged.where("kept").select("document.*")
