@@ -74,12 +74,12 @@ def tree_links(points: np.ndarray, radius: int) -> np.ndarray:
         subtree, searches = visits.pop()
         node, below = subtree[0], subtree[1:]
         apart = np.bitwise_count(points[searches] ^ points[node]).astype(np.int64)
-        for other in np.unique(group[searches[apart <= radius]]).tolist():
-            mine = int(group[node])
-            if other != mine:  # the smaller group joins the larger
-                small, large = sorted((other, mine), key=lambda g: len(members[g]))
-                group[members[small]] = large
-                members[large] = np.concatenate([members[large], members.pop(small)])
+        linked = {int(group[node]), *group[searches[apart <= radius]].tolist()}
+        if len(linked) > 1:  # the smaller groups join the largest
+            largest = max(linked, key=lambda g: len(members[g]))
+            joining = np.concatenate([members.pop(g) for g in linked if g != largest])
+            group[joining] = largest
+            members[largest] = np.concatenate([members[largest], joining])
         if len(below):
             keys = np.bitwise_count(points[below] ^ points[node]).astype(np.int64)
             for key in np.unique(keys).tolist():
