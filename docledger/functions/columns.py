@@ -45,6 +45,12 @@ def padded(value: Column, width: int) -> Column:
     return F.rpad(plain_text(value), width, " ")
 
 
+def padded_whole(value: Column, width: int) -> Column:
+    """Right-pad with spaces to at least ``width`` characters, never cutting; null prints as spaces."""
+    text = plain_text(value)
+    return F.rpad(text, F.greatest(F.lit(width), F.length(text)), F.lit(" "))
+
+
 def signed_amount(amount: Column) -> Column:
     """Amounts are summed as written; null adds nothing."""
     return F.coalesce(amount, F.lit(0).cast("bigint"))

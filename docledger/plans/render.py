@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docledger.functions.columns import padded, plain_text
+from docledger.functions.columns import padded, padded_whole, plain_text
 
 # Fixed texts of the printed reports: titles, headers, footers and status lines.
 MONTHLY_TITLE = "Informe para {month}-{year}:"
@@ -50,7 +50,7 @@ def monthly_segment_lines(report: DataFrame, month: int, year: int) -> DataFrame
         "totalpesos",
         "estrato",
         "genero",
-        F.concat(padded(F.col("totalpesos"), w1), padded(F.col("estrato"), w2), plain_text(F.col("genero"))).alias("line"),
+        F.concat(padded_whole(F.col("totalpesos"), w1), padded(F.col("estrato"), w2), plain_text(F.col("genero"))).alias("line"),
     )
     return _numbered(
         fixed.unionByName(rows),

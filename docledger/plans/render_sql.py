@@ -22,7 +22,7 @@ FROM (
     'Informe para {REPORT_MONTH}-{REPORT_YEAR}:' AS line
   UNION ALL SELECT 1, NULL, NULL, NULL, 'Totalpesos  Estrato   Genero'
   UNION ALL SELECT 2, totalpesos, estrato, genero,
-    rpad(coalesce(totalpesos::VARCHAR, ''), 12, ' ') || rpad(coalesce(estrato, ''), 10, ' ') || coalesce(genero, '')
+    rpad(coalesce(totalpesos::VARCHAR, ''), greatest(12, length(coalesce(totalpesos::VARCHAR, '')))::INTEGER, ' ') || rpad(coalesce(estrato, ''), 10, ' ') || coalesce(genero, '')
   FROM ({MONTHLY_SEGMENT_REPORT_SQL}) r
 )"""
 

@@ -192,3 +192,10 @@ def test_text_sink_holds_the_lines_in_order(spark, data_dir, tmp_path):
     (text_file,) = [p for p in tmp_path.rglob("text/part-*") if p.is_file()]
     assert text_file.read_text(encoding="utf-8").splitlines() == want
     assert want[0].startswith("Informe para ")
+
+
+def test_a_total_of_sixteen_digits_prints_in_full(spark):
+    from docledger.plans.render import monthly_segment_lines
+
+    report = spark.createDataFrame([(1234567890123456, "3", "f")], "totalpesos long, estrato string, genero string")
+    assert monthly_segment_lines(report, 11, 2023).orderBy("line_no").collect()[-1].line == "1234567890123456" + "3".ljust(10) + "f"
