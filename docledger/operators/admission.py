@@ -182,8 +182,8 @@ def _sized_for_broadcast(groups: DataFrame) -> bool:
     The table holds only parents that share a child id, so it is usually small,
     but it grows with the number of moves; it is counted, not assumed.
     """
-    limit = groups.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    limit_bytes = int(str(limit).lower().rstrip("b") or 0)
+    # Spark's own accessor reads every way of writing a size, such as 10MB.
+    limit_bytes = groups.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit_bytes <= 0:
         return False
     return groups.count() * _GROUP_ROW_BYTES <= limit_bytes

@@ -149,3 +149,15 @@ def test_seeding_only_touched_groups_changes_nothing(spark, data_dir):
     every = {r.seq: r.reason for r in admission.admit(cambios, parents, children).collect()}
     touched = {r.seq: r.reason for r in admission.admit(cambios, parents, children, only_touched=True).collect()}
     assert touched == every
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1", "10485760"])
+def test_any_spelling_of_the_broadcast_threshold(spark, threshold):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, threshold)
+    try:
+        groups = spark.createDataFrame([(1, 1)], "parent_id long, group_id long")
+        assert admission._sized_for_broadcast(groups) == (threshold != "-1")
+    finally:
+        spark.conf.set(key, before)
