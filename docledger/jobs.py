@@ -292,6 +292,12 @@ def _hierarchy(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    """The log as delivered. A repeated delivery is an identical row, so checks of
+    single rows filter first and drop repeats among the few rows they find."""
+    return tables.read(spark, root, "cambios")
+
+
 def _distinct(spark: SparkSession, root: str) -> DataFrame:
     return ch.distinct_changes(tables.read(spark, root, "cambios"))
 
@@ -317,17 +323,17 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Proposed inserts and updates that lack a required value."""
-    return ch.not_null_failures(_distinct(spark, root))
+    return ch.not_null_failures(_log(spark, root)).distinct()
 
 
 def check_predicate(spark: SparkSession, root: str) -> DataFrame:
     """Proposed capitals that are not positive."""
-    return ch.check_predicate(_distinct(spark, root))
+    return ch.check_predicate(_log(spark, root)).distinct()
 
 
 def check_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Proposed keys or capitals wider than eight digits."""
-    return ch.check_bounds(_distinct(spark, root))
+    return ch.check_bounds(_log(spark, root)).distinct()
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
@@ -339,13 +345,13 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     """Proposed deletes of parents that still have children."""
     _, parents, children = _hierarchy(spark, root)
-    return ch.check_delete_restrict(_distinct(spark, root), parents, children)
+    return ch.check_delete_restrict(_log(spark, root), parents, children).distinct()
 
 
 def check_delete_restrict_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """Proposed deletes of any existing parent (its control row refers to it)."""
     _, parents, children = _hierarchy(spark, root)
-    return ch.check_delete_restrict(_distinct(spark, root), parents, children, ch.AS_CODED)
+    return ch.check_delete_restrict(_log(spark, root), parents, children, ch.AS_CODED).distinct()
 
 
 def classify_changes(spark: SparkSession, root: str) -> DataFrame:
