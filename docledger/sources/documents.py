@@ -204,7 +204,7 @@ def sale_headers(venta: DataFrame) -> DataFrame:
             "codcliente",
             "fecha",
             "sale_date",
-            F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("n_items"),
+            F.when(F.col("items").isNull(), 0).otherwise(F.size("items")).cast("int").alias("n_items"),
         )
     )
 
