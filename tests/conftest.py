@@ -4,16 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from docledger.session import build_session
 
-TABLES = ["cliente", "producto", "venta", "casamatriz", "casahija", "cambios"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,23 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def duck(root: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root / (t + '.parquet')}'")
-    return con
-
-
-def _hashable(row) -> tuple:
-    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
-
-
-def rows_of(df) -> Counter:
-    return Counter(_hashable(r) for r in df.collect())
-
-
-def sql_rows(con, sql: str) -> tuple[list[str], Counter]:
-    rel = con.execute(sql)
-    return [d[0] for d in rel.description], Counter(_hashable(r) for r in rel.fetchall())

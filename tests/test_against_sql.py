@@ -10,7 +10,7 @@ from docledger.plans import ingest_sql as isql
 from docledger.plans import render_sql as lsql
 from docledger.plans import reports_sql as rsql
 
-from conftest import duck, rows_of, sql_rows
+from duckdb_views import duck, rows_of, sql_rows
 
 CASES = {
     "sale_items": (jobs.sale_items, rsql.SALE_ITEMS_SQL),
