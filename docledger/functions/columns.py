@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON or XML integer written as plain decimal digits, optionally negative.
+# An integer written as plain decimal digits, optionally negative.
 INTEGER_TEXT = r"^-?[0-9]+$"
 # A sale date written day-first with one or two digit day and month.
 DAY_FIRST_DATE_TEXT = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
@@ -22,6 +22,23 @@ def as_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def json_is(value: Column, kind: str) -> Column:
+    """Whether a variant holds a value of this type, such as ``STRING``; an integer is a ``BIGINT``."""
+    return F.coalesce(F.schema_of_variant(value) == kind, F.lit(False))
+
+
+def json_text(value: Column) -> Column:
+    """A JSON string's text; anything else is null."""
+    return F.when(json_is(value, "STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def json_long(value: Column) -> Column:
+    """A JSON integer, or a string of decimal digits, as ``bigint``; anything else is null."""
+    text = F.try_variant_get(value, "$", "string")
+    quoted = json_is(value, "STRING") & text.rlike("^[0-9]+$")
+    return F.when(json_is(value, "BIGINT") | quoted, text.try_cast("bigint"))
+
+
 def day_first_date(text: Column) -> Column:
     """``d-m-yyyy`` text to a date; other forms and impossible dates to null."""
     return F.when(

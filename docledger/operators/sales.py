@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docledger.functions.columns import as_long, signed_amount
+from docledger.functions.columns import json_long, signed_amount
 from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
 
 
@@ -22,7 +22,7 @@ def sale_total(items: Column) -> Column:
     zero = F.lit(0).cast("bigint")
 
     def add(acc: Column, item: Column) -> Column:
-        amount = as_long(item["totalpesos"])
+        amount = json_long(item["totalpesos"])
         return F.when(amount.isNull(), acc).otherwise(F.coalesce(acc, zero) + amount)
 
     return F.aggregate(items, F.lit(None).cast("bigint"), add)

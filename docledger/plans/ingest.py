@@ -8,11 +8,11 @@ list the documents that break the promised shape, one row per failing field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger import schemas
-from docledger.functions.columns import as_long
+from docledger.functions.columns import json_is, json_long, json_text
 from docledger.sources import documents, tables
 
 
@@ -66,9 +66,9 @@ def ingest_sales(venta: DataFrame, out: str) -> DataFrame:
         "codcliente",
         "sale_date",
         F.col("pos").cast("int").alias("pos"),
-        as_long(F.col("item.codproducto")).alias("codproducto"),
-        as_long(F.col("item.nrounidades")).alias("nrounidades"),
-        as_long(F.col("item.totalpesos")).alias("totalpesos"),
+        json_long(F.col("item.codproducto")).alias("codproducto"),
+        json_long(F.col("item.nrounidades")).alias("nrounidades"),
+        json_long(F.col("item.totalpesos")).alias("totalpesos"),
         F.when(~ok, F.col("jventa")).alias("jventa"),
         _status(ok).alias("status"),
         F.year("sale_date").alias("year"),
@@ -97,15 +97,20 @@ def _failures(rows: DataFrame, parsed: Column, checks: dict[str, Column]) -> Dat
     return cells.where(~F.col("cell.ok")).select("id", F.col("cell.field").alias("field"))
 
 
-def _first_of_code(code: str) -> Column:
-    """Whether no lower-id parsed row carries the same code (a window over the code)."""
-    first = F.min(F.when(F.col("parsed"), F.col("id"))).over(Window.partitionBy(code))
-    return F.col("id") <= first
+def _with_first(shredded: DataFrame, code: str) -> DataFrame:
+    """Add ``_first``: whether no lower-id parsed row carries the same code.
+
+    The least id of each code is found before rows are shuffled, so neither a
+    frequent code nor the rows without one gather in one task.
+    """
+    first = shredded.where("parsed").groupBy(F.col(code).alias("_code")).agg(F.min("id").alias("_least"))
+    joined = shredded.join(first, F.col(code) == F.col("_code"), "left")
+    return joined.withColumn("_first", F.col("id") <= F.col("_least"))
 
 
 def check_client_documents(cliente: DataFrame) -> DataFrame:
     """Unparseable documents, repeated codes, non-numeric strata, genders not one a-z letter."""
-    shredded = documents.shred_clients(cliente).withColumn("_first", _first_of_code("codcliente"))
+    shredded = _with_first(documents.shred_clients(cliente), "codcliente")
     return _failures(
         shredded,
         F.col("parsed"),
@@ -119,7 +124,7 @@ def check_client_documents(cliente: DataFrame) -> DataFrame:
 
 def check_product_documents(producto: DataFrame) -> DataFrame:
     """Unparseable documents, repeated codes, and missing or empty brand or type."""
-    shredded = documents.shred_products(producto).withColumn("_first", _first_of_code("codproducto"))
+    shredded = _with_first(documents.shred_products(producto), "codproducto")
     return _failures(
         shredded,
         F.col("parsed"),
@@ -131,41 +136,31 @@ def check_product_documents(producto: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def _positive_integer(v: Column, path: str) -> Column:
+def _positive_integer(value: Column) -> Column:
     """A JSON integer (not a quoted one) above zero."""
-    return (_json_type(v, path) == "BIGINT") & (F.try_variant_get(v, path, "bigint") > 0)
+    return json_is(value, "BIGINT") & (json_long(value) > 0)
 
 
 def check_sale_documents(venta: DataFrame) -> DataFrame:
     """Sale documents that do not parse or break the promised shape.
 
-    Documents are read as Variant so a field's JSON type is known: a quoted
-    number is a string and fails. Dates must be ``dd-mm-yyyy`` naming a real day.
+    A quoted number is a string and fails. Dates must be ``dd-mm-yyyy`` naming a
+    real day.
     """
-    v = F.col("v")
-    docs = venta.select("id", "jventa", F.try_parse_json("jventa").alias("v"))
-    # Valid JSON whose first non-blank character opens a brace is an object.
-    is_object = v.isNotNull() & F.col("jventa").rlike(r"^[ \t\n\r]*\{")
-    fecha = F.try_variant_get(v, "$.fecha", "string")
-    items = F.try_variant_get(v, "$.items", "array<variant>")
+    head, items = F.col("head"), F.col("items")
+    fecha = json_text(head["fecha"])
     has_items = F.coalesce(F.size(items) > 0, F.lit(False))
 
     def every_item(field: str) -> Column:
-        each = F.forall(items, lambda it: F.coalesce(_positive_integer(it, f"$.{field}"), F.lit(False)))
+        each = F.forall(items, lambda it: F.coalesce(_positive_integer(it[field]), F.lit(False)))
         return F.when(has_items, each).otherwise(True)
 
     return _failures(
-        docs,
-        is_object,
+        documents.read_sales(venta).withColumnRenamed("venta_id", "id"),
+        F.col("parsed"),
         {
-            "fecha": (_json_type(v, "$.fecha") == "STRING")
-            & fecha.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-            & F.try_to_date(fecha, "dd-MM-yyyy").isNotNull(),
-            "codcliente": _positive_integer(v, "$.codcliente"),
+            "fecha": fecha.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$") & F.try_to_date(fecha, "dd-MM-yyyy").isNotNull(),
+            "codcliente": _positive_integer(head["codcliente"]),
             "items": has_items,
             "codproducto": every_item("codproducto"),
             "nrounidades": every_item("nrounidades"),
@@ -179,17 +174,18 @@ def repeated_sale_documents(venta: DataFrame) -> DataFrame:
 
     ``ids`` lists their venta ids ascending; ``identical`` says whether all their
     texts are byte-equal (a re-delivery) rather than conflicting: the smallest
-    and largest text of a code are equal exactly when all of them are. Each task
-    keeps only those two texts per code before the shuffle.
+    and largest SHA-256 of a code's texts are equal exactly when all of them are.
+    So no text is shuffled.
     """
     parsed = documents.parse_sales(venta).where(F.col("parsed") & F.col("codventa").isNotNull())
+    digest = F.unhex(F.sha2("jventa", 256))
     return (
         parsed.groupBy("codventa")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.sort_array(F.collect_list("venta_id")).alias("ids"),
-            F.min("jventa").alias("_tmin"),
-            F.max("jventa").alias("_tmax"),
+            F.min(digest).alias("_tmin"),
+            F.max(digest).alias("_tmax"),
         )
         .where(F.col("copies") > 1)
         .select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docledger.operators import lookups, sales
 from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
-from docledger.functions.columns import as_long
+from docledger.functions.columns import json_long
 from docledger.sources.documents import items_of
 
 
@@ -130,8 +130,8 @@ def year_rows(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFrame:
         "venta_id",
         "year",
         F.col("pos").cast("int").alias("pos"),
-        as_long(F.col("item.codproducto")).alias("codproducto"),
-        as_long(F.col("item.totalpesos")).alias("totalpesos"),
+        json_long(F.col("item.codproducto")).alias("codproducto"),
+        json_long(F.col("item.totalpesos")).alias("totalpesos"),
     )
     return lookups.lookup_products(rows, products_dim)
 

@@ -51,69 +51,51 @@ TABLES = {
     "cambios": CAMBIOS,
 }
 
+
+
+def _documents_xml(root: str, code: str, *fields: str) -> T.StructType:
+    leaves = [T.StructField(name, T.StringType()) for name in (code, *fields)]
+    return T.StructType(
+        [T.StructField(root, T.ArrayType(T.StructType(leaves))), T.StructField("_corrupt_record", T.StringType())]
+    )
+
+
 # Client document: <Cliente clNro="N"><Estrato>s</Estrato><Genero>g</Genero></Cliente>.
-CLIENT_XML = T.StructType(
-    [
-        T.StructField("_clNro", T.StringType()),
-        T.StructField("Estrato", T.StringType()),
-        T.StructField("Genero", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+CLIENT_XML = _documents_xml("Cliente", "_clNro", "Estrato", "Genero")
 # Product document: <Producto plNro="N"><Marca>b</Marca><Tipoprod>t</Tipoprod></Producto>.
-PRODUCT_XML = T.StructType(
-    [
-        T.StructField("_plNro", T.StringType()),
-        T.StructField("Marca", T.StringType()),
-        T.StructField("Tipoprod", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+PRODUCT_XML = _documents_xml("Producto", "_plNro", "Marca", "Tipoprod")
 
-SALE_ITEM_TEXT = T.StructType(
-    [
-        T.StructField("codproducto", T.StringType()),
-        T.StructField("nrounidades", T.StringType()),
-        T.StructField("totalpesos", T.StringType()),
-    ]
-)
-# Sale document with nested items; the common, well-shaped case.
-SALE_JSON = T.StructType(
+# Scalars are read as variants, which keep a quoted number apart from a number.
+SALE_ITEM_JSON = T.StructType(
     [
-        T.StructField("codventa", T.StringType()),
-        T.StructField("fecha", T.StringType()),
-        T.StructField("codcliente", T.StringType()),
-        T.StructField("items", T.ArrayType(SALE_ITEM_TEXT)),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-# The same header with items kept as raw text, for documents whose items have an
-# unexpected shape; an object still parses against it.
-SALE_JSON_LOOSE = T.StructType(
-    [
-        T.StructField("codventa", T.StringType()),
-        T.StructField("fecha", T.StringType()),
-        T.StructField("codcliente", T.StringType()),
-        T.StructField("items", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
+        T.StructField("codproducto", T.VariantType()),
+        T.StructField("nrounidades", T.VariantType()),
+        T.StructField("totalpesos", T.VariantType()),
     ]
 )
 
-# Only the date of a sale document, for narrowing documents before a full read.
-SALE_DATE_JSON = T.StructType(
-    [
-        T.StructField("fecha", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
 
-# Typed results.
-CLIENT_ROWS = "id bigint, codcliente bigint, estrato string, genero string"
-PRODUCT_ROWS = "id bigint, codproducto bigint, marca string, tipo string"
-SALE_ITEM_ROWS = (
-    "venta_id bigint, codventa bigint, codcliente bigint, sale_date date, pos int, "
-    "codproducto bigint, nrounidades bigint, totalpesos bigint"
-)
+def sale_json(items: T.DataType) -> T.ArrayType:
+    """A sale document followed by the closing mark ``{"_last": true}``, as an array."""
+    return T.ArrayType(
+        T.StructType(
+            [
+                T.StructField("codventa", T.VariantType()),
+                T.StructField("fecha", T.VariantType()),
+                T.StructField("codcliente", T.VariantType()),
+                T.StructField("items", items),
+                T.StructField("_last", T.BooleanType()),
+            ]
+        )
+    )
+
+
+# Nested items, the common, well-shaped case; and items of any other shape.
+SALE_JSON = sale_json(T.ArrayType(SALE_ITEM_JSON))
+SALE_JSON_LOOSE = sale_json(T.VariantType())
+
+# Only the date of a sale document, for narrowing documents before a full read.
+SALE_DATE_JSON = T.StructType([T.StructField("fecha", T.StringType())])
 
 # The ingested item table: typed items, the raw text of quarantined rows, and
 # the year/month partition columns.

@@ -1,7 +1,7 @@
 """Shredding the XML client and product documents and the JSON sale documents.
 
-Each document is parsed once, with a declared schema whose leaves are text.
-Typing then happens in column expressions (``as_long``, ``day_first_date``), so
+Each document is parsed once, with a declared schema whose leaves are untyped.
+Typing then happens in column expressions (``json_long``, ``day_first_date``), so
 ``"801"`` and ``801`` are the same client code and a bad field leaves the rest of
 its document readable. Rows that are not documents at all are kept with
 ``parsed = false`` so that ingest jobs can set them aside instead of failing.
@@ -14,25 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docledger import schemas
-from docledger.functions.columns import as_long, blank_to_null, day_first_date
+from docledger.functions.columns import as_long, blank_to_null, day_first_date, json_long, json_text
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     # Element texts are kept exactly as written, surrounding spaces included.
     "ignoreSurroundingSpaces": "false",
+    "rowTag": "_documents",
 }
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Root-element guards: the XML reader checks well-formedness of the record it
-# reads but not the root's name, nor text after the root element closes.
-_XML_PROLOG = r"^\s*(<\?xml[^>]*\?>\s*)?"
+# What may stand beside the root element: white space, comments and processing instructions.
+_XML_ASIDE = r"\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*"
 
 
 def _xml_root_is(text: Column, root: str) -> Column:
-    return text.rlike(_XML_PROLOG + f"<{root}[\\s>/]") & text.rlike(
-        f"(</{root}\\s*>|/>)\\s*$"
-    )
+    """Whether well-formed elements begin and end with a ``root`` element and nothing else."""
+    begins = text.rlike(f"(?s)^{_XML_ASIDE}<{root}[\\s>/]")
+    ends = text.rlike(f"(?s)</{root}\\s*>{_XML_ASIDE}$")
+    return (begins & ends) | text.rlike(f"(?s)^{_XML_ASIDE}<{root}(?:\\s[^<]*)?/>{_XML_ASIDE}$")
 
 
 def _shred_xml(
@@ -45,6 +46,9 @@ def _shred_xml(
     fields: dict[str, str],
 ) -> DataFrame:
     text = F.col(text_col)
+    # The reader ignores what follows an element. So the document is read inside
+    # another element, where it must be well-formed to its end and the only child.
+    inside = F.concat(F.lit("<_documents>"), F.regexp_replace(text, r"^<\?xml\s[^>]*\?>", ""), F.lit("</_documents>"))
     # A generator stands between the parse and its uses, so the optimizer cannot
     # copy the parse into the filters it pushes down: each document parses once.
     parsed = docs.select(
@@ -53,15 +57,15 @@ def _shred_xml(
         F.inline(
             F.array(
                 F.struct(
-                    F.from_xml(text, schema, {**XML_OPTIONS, "rowTag": root}).alias("x"),
+                    F.from_xml(inside, schema, XML_OPTIONS).alias("x"),
                     _xml_root_is(text, root).alias("rooted"),
                 )
             )
         ),
     )
-    x = F.col("x")
+    x = F.get(F.col("x")[root], F.lit(0))
     code = as_long(x[code_attr])
-    ok = F.col("rooted") & x["_corrupt_record"].isNull() & code.isNotNull()
+    ok = F.col("rooted") & F.col("x._corrupt_record").isNull() & (F.size(F.col("x")[root]) == 1) & code.isNotNull()
     return parsed.select(
         "id",
         text_col,
@@ -115,65 +119,70 @@ def parsed_products(producto: DataFrame) -> DataFrame:
     )
 
 
+def _sale_object(text: Column, schema: T.ArrayType) -> Column:
+    # The reader ignores what follows a value. So the document is read in an
+    # array before a closing mark, and must be the only value there.
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_last":true}]')), schema, JSON_OPTIONS)
 
 
-def _loose_items(raw: Column) -> Column:
-    """Items of a document whose items are not a plain array of objects.
-
-    Each element is re-read on its own, so a non-object element becomes an item
-    with null fields; a non-array ``items`` gives no items.
-    """
-    elements = F.from_json(raw, T.ArrayType(T.StringType()))
-    as_objects = F.transform(
-        elements, lambda e: F.from_json(e, schemas.SALE_ITEM_TEXT)
+def _loose_items(items: Column) -> Column:
+    """Items that are not a plain array of objects: null unless an array, its other elements without fields."""
+    fields = schemas.SALE_ITEM_JSON.names
+    return F.transform(
+        F.try_variant_get(items, "$", "array<variant>"),
+        lambda e: F.struct(*(F.try_variant_get(e, f"$.{name}", "variant").alias(name) for name in fields)),
     )
-    return F.when(F.ltrim(raw).startswith("["), as_objects)
 
 
-def parse_sales(venta: DataFrame) -> DataFrame:
-    """Sale documents to one typed row per ``venta`` row.
+def read_sales(venta: DataFrame) -> DataFrame:
+    """Sale documents with their fields as JSON values, before typing.
 
-    Columns: ``venta_id, jventa, parsed, codventa, codcliente, fecha, sale_date,
-    items`` where ``items`` is ``array<struct<codproducto, nrounidades,
-    totalpesos>>`` of the fields' text (null when absent or not an array; items
-    are typed once unnested, by :func:`items_of`) and ``fecha`` is the date text
-    as written. A row parses when ``jventa`` is a JSON object.
+    Columns: ``venta_id, jventa, parsed, head`` (``codventa, fecha, codcliente``)
+    and ``items`` (an array, or null). A row parses when ``jventa`` is one JSON
+    object and nothing else.
     """
-    text = F.col("jventa")
-    strict = F.from_json(text, schemas.SALE_JSON, JSON_OPTIONS)
-    clean = F.col("s._corrupt_record").isNull()
-    # Only documents the strict read refused are read again, loosely: either they
-    # are not objects at all, or their items have an unexpected shape.
-    loose = F.when(~clean, F.from_json(text, schemas.SALE_JSON_LOOSE, JSON_OPTIONS))
+    # Generators keep the optimizer from copying a parse into each of its uses.
     staged = venta.select(
         F.col("id").alias("venta_id"),
         "jventa",
-        F.inline(F.array(F.struct(strict.alias("s")))),
-    ).select("venta_id", "jventa", "s", F.inline(F.array(F.struct(loose.alias("l")))))
-    s, l_ = F.col("s"), F.col("l")
-    header = F.when(clean, s.dropFields("items", "_corrupt_record")).otherwise(
-        l_.dropFields("items", "_corrupt_record")
+        F.inline(F.array(F.struct(_sale_object(F.col("jventa"), schemas.SALE_JSON).alias("s")))),
     )
-    text_items = F.when(clean, s["items"]).otherwise(_loose_items(l_["items"]))
-    is_object = clean | l_["_corrupt_record"].isNull()
-    staged = staged.select(
+    s = F.get("s", F.lit(0))
+    one = (F.size("s") == 2) & F.get("s", F.lit(1))["_last"] & s.isNotNull()
+    parsed = F.coalesce(one, F.lit(False))
+    # Only objects without a plain array of items are read again.
+    loose = F.when(parsed & s["items"].isNull(), _sale_object(F.col("jventa"), schemas.SALE_JSON_LOOSE))
+    staged = staged.select("venta_id", "jventa", "s", F.inline(F.array(F.struct(parsed.alias("parsed"), loose.alias("l")))))
+    other = F.get("l", F.lit(0))
+    head = lambda x: F.struct(*(x[name].alias(name) for name in ("codventa", "fecha", "codcliente")))
+    return staged.select(
         "venta_id",
         "jventa",
-        is_object.alias("parsed"),
-        header.alias("h"),
-        text_items.alias("text_items"),
+        "parsed",
+        F.when(other.isNotNull(), head(other)).otherwise(head(s)).alias("head"),
+        F.when(F.col("parsed"), F.coalesce(s["items"], _loose_items(other["items"]))).alias("items"),
     )
-    h = F.col("h")
-    ok = F.col("parsed")
-    return staged.select(
+
+
+def parse_sales(venta: DataFrame) -> DataFrame:
+    """Sale documents to one typed row per ``venta`` row.
+
+    Columns: ``venta_id, jventa, parsed, codventa, codcliente, fecha, sale_date,
+    items`` where ``items`` is ``array<struct<codproducto, nrounidades,
+    totalpesos>>`` of JSON values (null when absent or not an array; items
+    are typed once unnested, by :func:`items_of`) and ``fecha`` is the date text
+    as written, null if it is not a string.
+    """
+    ok, head = F.col("parsed"), F.col("head")
+    return read_sales(venta).select(
         "venta_id",
         "jventa",
         "parsed",
-        F.when(ok, as_long(h["codventa"])).alias("codventa"),
-        F.when(ok, as_long(h["codcliente"])).alias("codcliente"),
-        F.when(ok, h["fecha"]).alias("fecha"),
-        F.when(ok, day_first_date(h["fecha"])).alias("sale_date"),
-        F.when(ok, F.col("text_items")).alias("items"),
+        F.when(ok, json_long(head["codventa"])).alias("codventa"),
+        F.when(ok, json_long(head["codcliente"])).alias("codcliente"),
+        F.when(ok, json_text(head["fecha"])).alias("fecha"),
+        F.when(ok, day_first_date(json_text(head["fecha"]))).alias("sale_date"),
+        "items",
     )
 
 
@@ -184,13 +193,13 @@ def parse_sales_dated_in(venta: DataFrame, year: int, month: int | None = None)
     items; only the matching documents, a small share for one month, are then
     read in full. The rows are exactly those of ``parse_sales`` filtered by date.
     """
-    head = F.from_json(F.col("jventa"), schemas.SALE_DATE_JSON, JSON_OPTIONS)
+    head = F.from_json("jventa", schemas.SALE_DATE_JSON)
     dated = venta.select("id", "jventa", F.inline(F.array(F.struct(head.alias("d")))))
     sale_date = day_first_date(F.col("d.fecha"))
-    keep = F.col("d._corrupt_record").isNull() & (F.year(sale_date) == F.lit(year))
+    keep = F.year(sale_date) == F.lit(year)
     if month is not None:
         keep = keep & (F.month(sale_date) == F.lit(month))
-    return parse_sales(dated.where(keep).select("id", "jventa"))
+    return parse_sales(dated.where(keep).select("id", "jventa")).where(F.col("sale_date").isNotNull())
 
 
 def sale_headers(venta: DataFrame) -> DataFrame:
@@ -221,9 +230,9 @@ def items_of(sales: DataFrame, *header: str) -> DataFrame:
         "venta_id",
         *header,
         F.col("pos").cast("int").alias("pos"),
-        as_long(F.col("item.codproducto")).alias("codproducto"),
-        as_long(F.col("item.nrounidades")).alias("nrounidades"),
-        as_long(F.col("item.totalpesos")).alias("totalpesos"),
+        json_long(F.col("item.codproducto")).alias("codproducto"),
+        json_long(F.col("item.nrounidades")).alias("nrounidades"),
+        json_long(F.col("item.totalpesos")).alias("totalpesos"),
     )
 
 
@@ -253,12 +262,3 @@ def sale_periods(venta: DataFrame) -> DataFrame:
             F.month("sale_date").alias("month"),
         )
     )
-
-
-def dated_items(sales: DataFrame) -> DataFrame:
-    """Items of dated sales with ``year``, ``month`` and the sale's ``codcliente``."""
-    return (
-        items_of(sales.where(F.col("sale_date").isNotNull()), "codcliente", "sale_date")
-        .withColumn("year", F.year("sale_date"))
-        .withColumn("month", F.month("sale_date"))
-    )
