@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docledger import schemas
 from docledger.operators import admission, groups, lookups, sales
 from docledger.operators import changes as ch
 from docledger.plans import changes as plans
@@ -175,31 +176,31 @@ def sales_years(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_years(sales.dated(_sales(spark, root)))
 
 
-def _year_items(spark: SparkSession, root: str) -> DataFrame:
-    return reports.looked_up_items(_sales(spark, root), _product_dim(spark, root))
+def _product_years(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_years(_sales(spark, root), _product_dim(spark, root))
 
 
 def revenue_by_year_product(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue per registered product with its brand and type."""
-    return sales.revenue_by_year_product(_year_items(spark, root))
+    return sales.revenue_by_year_product(_product_years(spark, root))
 
 
 def revenue_by_year_brand(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue per type and brand."""
-    return sales.revenue_by_year_brand(_year_items(spark, root)).select(
+    return sales.revenue_by_year_brand(_product_years(spark, root)).select(
         "year", "tipo", "marca", "totalpesos"
     )
 
 
 def unregistered_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue of items whose product is unregistered, 0 where none."""
-    rows = reports.year_rows(_sales(spark, root), _product_dim(spark, root))
+    rows = _product_years(spark, root)
     return sales.yearly_sums(rows, ~F.col("registered"))
 
 
 def fill_years(spark: SparkSession, root: str, product_type=REPORT_TYPE) -> DataFrame:
     """Yearly revenue of one type, every sales year present."""
-    rows = reports.year_rows(_sales(spark, root), _product_dim(spark, root))
+    rows = _product_years(spark, root)
     return sales.yearly_sums(rows, F.col("registered") & (F.col("tipo") == F.lit(product_type)))
 
 
@@ -209,12 +210,9 @@ def merge_totals(spark: SparkSession, root: str, split_id=MERGE_SPLIT_ID) -> Dat
     dim = _product_dim(spark, root)
 
     def totals(batch: DataFrame) -> DataFrame:
-        items = reports.looked_up_items(batch, dim)
-        return items.groupBy("year", "codproducto").agg(
-            F.first(F.when(F.col("registered"), F.col("marca")), ignorenulls=True).alias("marca"),
-            F.first(F.when(F.col("registered"), F.col("tipo")), ignorenulls=True).alias("tipo"),
-            F.sum("totalpesos").alias("totalpesos"),
-        )
+        sums = reports.product_years(batch, dim).where("sold")
+        known = lambda name: F.when(F.col("registered"), F.col(name)).alias(name)
+        return sums.select("year", "codproducto", known("marca"), known("tipo"), "totalpesos")
 
     out = tables.output_dir(spark, "merge_totals")
     stored = tables.write_table(totals(parsed.where(F.col("venta_id") < split_id)), f"{out}/stored")
@@ -239,7 +237,7 @@ def sale_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def top_brands_by_year(spark: SparkSession, root: str, k=TOP_K) -> DataFrame:
     """The k best-selling brands per year and product type."""
-    return sales.top_brands(sales.revenue_by_year_brand(_year_items(spark, root)), k)
+    return sales.top_brands(sales.revenue_by_year_brand(_product_years(spark, root)), k)
 
 
 # ---------------------------------------------------------------- reports
@@ -626,58 +624,68 @@ def yearly_brand_lines_as_coded(spark: SparkSession, root: str, product_type=REP
 # ---------------------------------------------------------------- streams
 
 
-def stream_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+# Every job here keeps its progress in ``state``, by default a folder that belongs
+# to the job and its source. So a later call takes up what has arrived since.
+
+
+def _source(spark: SparkSession, root: str, name: str, key: str, job: str, state: str | None) -> tuple[str, str]:
+    """The folder to stream a table from, and the job's state folder."""
+    path = tables.table_path(root, name)
+    state = state or tables.state_dir(spark, job, path)
+    return tables.growing_folder(spark, path, schemas.TABLES[name], key, state), state
+
+
+def _stored_clients(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The client dimension, stored once a call, so micro-batches need not parse the documents again."""
+    return tables.write_table(_client_dim(spark, root), f"{tables.output_dir(spark, job)}/client_dimension")
+
+
+def stream_ingest_sales(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Shred sale documents continuously as they arrive; runs until caught up."""
-    out = tables.output_dir(spark, "stream_ingest_sales")
-    return stream_sales.stream_ingest_sales(spark, tables.table_path(root, "venta"), out)
+    source, state = _source(spark, root, "venta", "id", "stream_ingest_sales", state)
+    return stream_sales.stream_ingest_sales(spark, source, state)
 
 
-def stream_monthly_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_segment_revenue(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Running revenue by month, stratum and gender while sales arrive."""
-    out = tables.output_dir(spark, "stream_monthly_segment_revenue")
-    # The dimension is stored once, so micro-batches read it instead of
-    # re-parsing the client documents each time.
-    dim = tables.write_table(_client_dim(spark, root), f"{out}/client_dimension")
-    return stream_sales.stream_monthly_segment_revenue(spark, tables.table_path(root, "venta"), dim, out)
+    job = "stream_monthly_segment_revenue"
+    source, state = _source(spark, root, "venta", "id", job, state)
+    return stream_sales.stream_monthly_segment_revenue(spark, source, _stored_clients(spark, root, job), state)
 
 
-def stream_check_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_check_changes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Screen the change stream row by row; failing changes go to quarantine."""
-    out = tables.output_dir(spark, "stream_check_changes")
-    return stream_changes.stream_check_changes(spark, tables.table_path(root, "cambios"), out)
+    source, state = _source(spark, root, "cambios", "seq", "stream_check_changes", state)
+    return stream_changes.stream_check_changes(spark, source, state)
 
 
-def _admission_stream(spark: SparkSession, root: str, job: str):
+def _admission_stream(spark: SparkSession, root: str, job: str, state: str | None):
     _, parents, children = _hierarchy(spark, root)
-    out = tables.output_dir(spark, job)
-    return stream_changes.stream_admit_changes(
-        spark, tables.table_path(root, "cambios"), parents, children, out
-    )
+    source, state = _source(spark, root, "cambios", "seq", job, state)
+    return stream_changes.stream_admit_changes(spark, source, parents, children, state)
 
 
-def stream_admit_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_admit_changes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Accept or reject changes as they arrive, flagging late arrivals."""
-    return _admission_stream(spark, root, "stream_admit_changes").verdicts()
+    return _admission_stream(spark, root, "stream_admit_changes", state).verdicts()
 
 
-def stream_control_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_control_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Per-parent child capital and count, kept current from the admitted stream."""
-    return _admission_stream(spark, root, "stream_control_totals").control_totals()
+    return _admission_stream(spark, root, "stream_control_totals", state).control_totals()
 
 
-def incremental_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest_sales(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Shred only the venta rows earlier runs did not; safe to rerun after a stop."""
-    state = tables.output_dir(spark, "incremental_ingest_sales")
-    return incremental.incremental_ingest_sales(spark, tables.table_path(root, "venta"), state)
+    source, state = _source(spark, root, "venta", "id", "incremental_ingest_sales", state)
+    return incremental.incremental_ingest_sales(spark, source, state)
 
 
-def monthly_segment_totals_incremental(spark: SparkSession, root: str) -> DataFrame:
+def monthly_segment_totals_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Merge each new batch of sales into stored monthly segment totals."""
-    state = tables.output_dir(spark, "monthly_segment_totals_incremental")
-    dim = tables.write_table(_client_dim(spark, root), f"{state}/client_dimension")
-    return incremental.monthly_segment_totals_incremental(
-        spark, tables.table_path(root, "venta"), dim, state
-    )
+    job = "monthly_segment_totals_incremental"
+    source, state = _source(spark, root, "venta", "id", job, state)
+    return incremental.monthly_segment_totals_incremental(spark, source, _stored_clients(spark, root, job), state)
 
 
 def snapshot_constraints(spark: SparkSession, root: str) -> DataFrame:

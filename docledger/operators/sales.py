@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.functions.columns import json_long, signed_amount
-from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
 
 
 def sale_total(items: Column) -> Column:
@@ -77,62 +76,28 @@ def sales_years(dated_sales: DataFrame) -> DataFrame:
     return dated_sales.groupBy("year").agg(F.count(F.lit(1)).alias("n_sales"))
 
 
-def revenue_by_year_product(items: DataFrame) -> DataFrame:
+def revenue_by_year_product(product_years: DataFrame) -> DataFrame:
     """Per year and registered product: ``marca, tipo`` and the sum of its items."""
-    return (
-        items.where("registered")
-        .groupBy("year", "codproducto", "marca", "tipo")
-        .agg(F.sum("totalpesos").alias("totalpesos"))
-        .select("year", "codproducto", "marca", "tipo", "totalpesos")
-    )
+    return product_years.where("registered").select("year", "codproducto", "marca", "tipo", "totalpesos")
 
 
-def revenue_by_year_brand(items: DataFrame) -> DataFrame:
+def revenue_by_year_brand(product_years: DataFrame) -> DataFrame:
     """Per year, type and brand of registered products, the sum of their items."""
     return (
-        items.where("registered")
+        product_years.where("registered")
         .groupBy("year", "tipo", "marca")
         .agg(F.sum("totalpesos").alias("totalpesos"))
     )
 
 
-def unregistered_revenue_by_year(items: DataFrame, years: DataFrame) -> DataFrame:
-    """``year, totalpesos`` of unregistered items for every sales year (0 if none)."""
-    sums = (
-        items.where(~F.col("registered"))
-        .groupBy("year")
-        .agg(F.sum(signed_amount(F.col("totalpesos"))).alias("totalpesos"))
-    )
-    return fill_years(years, sums)
-
-
-def fill_years(years: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every year of ``years`` with its total from ``totals``, 0 where it has none."""
-    return (
-        years.select("year")
-        .join(totals, "year", "left")
-        .select("year", F.coalesce("totalpesos", F.lit(0).cast("bigint")).alias("totalpesos"))
-    )
-
-
-def type_revenue_by_year(items: DataFrame, years: DataFrame, product_type: str) -> DataFrame:
-    """Yearly revenue of one registered type, every sales year present (0 if none)."""
-    sums = (
-        items.where(F.col("registered") & (F.col("tipo") == F.lit(product_type)))
-        .groupBy("year")
-        .agg(F.sum(signed_amount(F.col("totalpesos"))).alias("totalpesos"))
-    )
-    return fill_years(years, sums)
-
-
-def yearly_sums(year_rows: DataFrame, include: Column) -> DataFrame:
-    """``year, totalpesos`` summing the item amounts ``include`` selects, 0 if none.
+def yearly_sums(product_years: DataFrame, include: Column) -> DataFrame:
+    """``year, totalpesos`` summing the products ``include`` selects, 0 if none.
 
-    ``year_rows`` carries every dated sale (item-less ones with a null ``pos``),
-    so every sales year appears, from a single pass over the sales.
+    ``product_years`` has a row for every year with a dated sale, so every such
+    year appears.
     """
-    amount = F.when(F.coalesce(include, F.lit(False)) & F.col("pos").isNotNull(), signed_amount(F.col("totalpesos")))
-    return year_rows.groupBy("year").agg(
+    amount = F.when(F.coalesce(include, F.lit(False)) & F.col("sold"), signed_amount(F.col("totalpesos")))
+    return product_years.groupBy("year").agg(
         F.coalesce(F.sum(amount), F.lit(0).cast("bigint")).alias("totalpesos")
     )
 
@@ -230,11 +195,8 @@ def segment_totals(client_totals: DataFrame, keys: list[str]) -> DataFrame:
 
 
 __all__ = [
-    "ABSENT",
-    "UNREGISTERED_BRAND",
     "approx_buyers",
     "dated",
-    "fill_years",
     "filter_month",
     "filter_type_or_unregistered",
     "filter_year",
@@ -247,7 +209,6 @@ __all__ = [
     "sales_years",
     "segment_totals",
     "top_brands",
-    "type_revenue_by_year",
-    "unregistered_revenue_by_year",
     "with_sale_totals",
+    "yearly_sums",
 ]

@@ -8,25 +8,18 @@ products keep their revenue under ``Ausente`` / ``Sin registrar``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.functions.columns import json_long
 from docledger.operators import lookups, sales
 from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
-from docledger.functions.columns import json_long
-from docledger.sources.documents import items_of
+from docledger.sources import tables
 
 
-def _absent_zero(spark, keys: DataFrame | None = None) -> DataFrame:
-    """The ``0 Ausente Ausente`` row, once, or once per row of ``keys``."""
-    cols = [
-        F.lit(0).cast("bigint").alias("totalpesos"),
-        F.lit(ABSENT).alias("estrato"),
-        F.lit(ABSENT).alias("genero"),
-    ]
-    if keys is None:
-        return spark.range(1).select(*cols)
-    return keys.select(*keys.columns, *cols)
+def _absent_zero() -> Column:
+    """The row ``0 Ausente Ausente``."""
+    return F.struct(F.lit(0).cast("bigint").alias("totalpesos"), F.lit(ABSENT).alias("estrato"), F.lit(ABSENT).alias("genero"))
 
 
 def segment_revenue(
@@ -44,18 +37,12 @@ def segment_revenue(
     labelled = lookups.lookup_clients(per_client, clients_dim).select(
         *keys, "totalpesos", "estrato", "genero"
     )
-    spark = sales_with_totals.sparkSession
     if keys:
-        # Seeds come from the per-client sums, which every sale reaches, so the
-        # two branches share one shuffle and the sales are read once.
-        seeds = _absent_zero(spark, per_client.select(*keys).distinct())
+        # Every client's row also brings its key a zero, so the sales are read once.
+        rows = labelled.select(*keys, F.inline(F.array(F.struct("totalpesos", "estrato", "genero"), _absent_zero())))
     else:
-        seeds = _absent_zero(spark)
-    return (
-        labelled.unionByName(seeds)
-        .groupBy(*keys, "estrato", "genero")
-        .agg(F.sum("totalpesos").alias("totalpesos"))
-    )
+        rows = labelled.unionByName(labelled.sparkSession.range(1).select(F.inline(F.array(_absent_zero()))))
+    return rows.groupBy(*keys, "estrato", "genero").agg(F.sum("totalpesos").alias("totalpesos"))
 
 
 def monthly_segment_report(
@@ -107,86 +94,23 @@ def monthly_segment_revenue(parsed_sales: DataFrame, clients_dim: DataFrame) ->
     ).select("year", "month", "estrato", "genero", "totalpesos")
 
 
-def looked_up_items(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Items of dated sales with ``year`` and their product's brand and type."""
-    items = items_of(sales.dated(parsed_sales), "year").select(
-        "venta_id", "pos", "year", "codproducto", "totalpesos"
-    )
-    return lookups.lookup_products(items, products_dim)
-
-
-def year_rows(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Every item of a dated sale, and one item-less row per dated sale without items.
+def product_years(parsed_sales: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Revenue per year and product code, with the product's ``registered, marca, tipo``.
 
-    ``venta_id, year, pos, codproducto, totalpesos`` looked up against the
-    products (``registered, marca, tipo``); ``pos`` is null on the item-less
-    rows. One scan carries both the items and the set of sales years, so yearly
-    reports need no second pass over the documents to list the years.
+    Items are summed before the lookup, so the join takes one row per year and
+    code, however often a product sells. ``sold`` is false on the row that a year
+    has for its sales without items; thus every year with a dated sale is there,
+    from a single pass over the documents.
     """
-    exploded = sales.dated(parsed_sales).select(
-        "venta_id", "year", F.posexplode_outer("items").alias("pos", "item")
-    )
+    exploded = sales.dated(parsed_sales).select("year", F.posexplode_outer("items").alias("pos", "item"))
     rows = exploded.select(
-        "venta_id",
         "year",
-        F.col("pos").cast("int").alias("pos"),
+        F.col("pos").isNotNull().alias("sold"),
         json_long(F.col("item.codproducto")).alias("codproducto"),
         json_long(F.col("item.totalpesos")).alias("totalpesos"),
     )
-    return lookups.lookup_products(rows, products_dim)
-
-
-def yearly_brand_rows(
-    items: DataFrame,
-    years: DataFrame,
-    existing: DataFrame,
-    per_product: bool = False,
-    type_key: str | None = None,
-) -> DataFrame:
-    """Brand (or product) rows plus one unregistered row per sales year.
-
-    ``items`` are looked-up dated items already narrowed to the wanted type(s)
-    or unregistered; ``existing`` lists the types that exist (``tipo``), which
-    gates the output so an unknown type gives no rows. With ``type_key`` the
-    report runs for every type of ``existing`` at once, tagged by ``tipo``.
-    """
-    tkeys = ["tipo"] if type_key else []
-    registered = items.where("registered")
-    if per_product:
-        brand_rows = registered.groupBy(*tkeys, "year", "codproducto", "marca").agg(
-            F.sum("totalpesos").alias("totalpesos")
-        )
-    else:
-        brand_rows = (
-            registered.groupBy(*tkeys, "year", "marca")
-            .agg(F.sum("totalpesos").alias("totalpesos"))
-            .withColumn("codproducto", F.lit(None).cast("bigint"))
-        )
-    brand_rows = brand_rows.withColumn("registered", F.lit(True))
-    unregistered = sales.unregistered_revenue_by_year(items, years)
-    if tkeys:
-        brand_rows = brand_rows.join(existing.select("tipo").distinct(), "tipo", "left_semi")
-        # Every existing type reports every sales year. The year side is bounded
-        # by the calendar span of the data (tens of rows) and is broadcast.
-        type_years = (
-            existing.select("tipo")
-            .distinct()
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(unregistered.withColumn("_k", F.lit(1))), "_k")
-            .drop("_k")
-        )
-    else:
-        type_years = unregistered
-    unreg_rows = type_years.select(
-        *tkeys,
-        "year",
-        F.lit(UNREGISTERED_BRAND).alias("marca"),
-        F.lit(None).cast("bigint").alias("codproducto"),
-        "totalpesos",
-        F.lit(False).alias("registered"),
-    )
-    cols = [*tkeys, "year", "marca", "codproducto", "totalpesos", "registered"]
-    return brand_rows.select(*cols).unionByName(unreg_rows.select(*cols))
+    sums = rows.groupBy("year", "sold", "codproducto").agg(F.sum("totalpesos").alias("totalpesos"))
+    return lookups.lookup_products(sums, products_dim)
 
 
 def yearly_brand_report(
@@ -203,13 +127,13 @@ def yearly_brand_report(
     the existing types, never by a check that collects rows.
     """
     per_product = semantics == "as_coded"
-    rows = year_rows(parsed_sales, lookups.product_dimension(products))
+    rows = product_years(parsed_sales, lookups.product_dimension(products))
     # One aggregation gives both kinds of row: items of the type group by brand
     # (or product); everything else of the year lands in the unregistered row,
     # adding its amount when it is an unregistered item and 0 otherwise, so
     # every sales year has that row even when nothing was unregistered.
     wanted = F.coalesce(F.col("registered") & (F.col("tipo") == F.lit(product_type)), F.lit(False))
-    unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
+    unregistered_item = ~F.col("registered") & F.col("sold")
     zero = F.lit(0).cast("bigint")
     brand_part = F.struct(
         F.lit(True).alias("registered"),
@@ -251,9 +175,9 @@ def yearly_brand_report_all_types(parsed_sales: DataFrame, products: DataFrame)
     its ``(year, null, null)`` groups, each year's unregistered total; both
     branches derive from that aggregation.
     """
-    rows = year_rows(parsed_sales, lookups.product_dimension(products))
+    rows = product_years(parsed_sales, lookups.product_dimension(products))
     brand = F.coalesce(F.col("registered") & F.col("tipo").isNotNull(), F.lit(False))
-    unregistered_item = ~F.col("registered") & F.col("pos").isNotNull()
+    unregistered_item = ~F.col("registered") & F.col("sold")
     zero = F.lit(0).cast("bigint")
     brand_part = F.struct(
         F.lit(True).alias("registered"),
@@ -280,6 +204,9 @@ def yearly_brand_report_all_types(parsed_sales: DataFrame, products: DataFrame)
         .groupBy("year", "registered", "tipo", "marca")
         .agg(F.sum("amount").alias("totalpesos"))
     )
+    # The sums are small and used twice; stored, they spare a second read of the sales.
+    tables.shared_dir(totals.sparkSession)
+    totals = totals.checkpoint()
     brand_rows = totals.where("registered").select(
         "tipo", "year", "marca", F.lit(None).cast("bigint").alias("codproducto"), "totalpesos", "registered"
     )

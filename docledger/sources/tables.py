@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docledger import schemas
@@ -72,6 +74,10 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _output_base(spark: SparkSession) -> str:
+    return (spark.conf.get("docledger.output.dir", None) or f"{shared_dir(spark)}/docledger").rstrip("/")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job's outputs.
 
@@ -79,8 +85,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     the shared checkpoint folder. Each run gets its own sub-folder, so no run
     overwrites or removes another's files.
     """
-    base = spark.conf.get("docledger.output.dir", None) or f"{shared_dir(spark)}/docledger"
-    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return f"{_output_base(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a job keeps its progress over one source, the same on every run."""
+    return f"{_output_base(spark)}/{job}/of-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
 def _status(spark: SparkSession, path: str):
@@ -95,19 +105,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def growing_folder(spark: SparkSession, path: str, schema: T.StructType, key: str, state: str) -> str:
+    """A folder to stream the table at ``path`` from, however the table grows.
+
+    A table stored as a folder grows by files and is streamed as it is. A table
+    stored as one file grows by being written anew, which a stream of files does
+    not see. So each call copies the rows whose ``key`` has not come before to
+    ``state/source_rows``, and that folder is streamed. A call that was stopped
+    midway is made good by the next.
+    """
+    status = _status(spark, path)
+    if status is None or not status.isFile():
+        return path
+    rows, arrived = load_table(spark, path, schema), f"{state}/source_rows"
+    if exists(spark, arrived):
+        known = load_table(spark, arrived, schema).select(F.col(key).alias("_known")).distinct()
+        rows = rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+        if rows.isEmpty():
+            return arrived
+    rows.write.mode("append").parquet(arrived)
+    return arrived
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A Parquet table as a stream of appended files, with a declared schema.
+    """A folder of Parquet files as a stream of appended files, with a declared schema.
 
-    A table stored as a folder is watched as such; a table stored as a single
-    file is watched through its folder, filtered to that file's name.
+    A single file is refused, as rows added to it would be missed; see
+    :func:`growing_folder`.
     """
+    status = _status(spark, path)
+    if status is not None and status.isFile():
+        raise ValueError(f"{path} is a single file; stream it through growing_folder()")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    status = _status(spark, path)
-    if status is not None and status.isFile():
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
