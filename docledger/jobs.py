@@ -704,10 +704,15 @@ def unchecked_merge_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingested_segment_report(
-    spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
+    spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR, ingested: str | None = None
 ) -> DataFrame:
-    """Ingest the sales once into the partitioned item table, then report one month from it."""
-    out = tables.output_dir(spark, "ingested_segment_report")
-    ingest.ingest_sales(tables.read(spark, root, "venta"), out)
-    items = ingest.ingested_items(spark, out)
+    """Report one month from the partitioned item table.
+
+    ``ingested`` is a folder that an earlier :func:`docledger.plans.ingest.ingest_sales`
+    wrote; without one, the sales are ingested first.
+    """
+    if ingested is None:
+        ingested = tables.output_dir(spark, "ingested_segment_report")
+        ingest.ingest_sales(tables.read(spark, root, "venta"), ingested)
+    items = ingest.ingested_items(spark, ingested)
     return reports.monthly_segment_report_from_items(items, _client_dim(spark, root), month, year)
