@@ -83,7 +83,7 @@ def _as_structs(rows: list[list[tuple]], names: str) -> pa.Array:
     return pa.array([[dict(zip(names, x, strict=True)) for x in row] for row in rows], pa.list_(kinds))
 
 
-def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
     """``key`` (MD5 of a text) and ``words``, the ranges in it that give away personal data beside them.
 
     A word reveals a value if their mutual information is at least ``share`` of
@@ -120,7 +120,7 @@ def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, sup
     return hidden.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("words"))
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
     """Personal data of every row: counts by kind, a digest of the pattern spans, and all spans.
 
     ``spans`` lists ``kind:start:end``, with revealing words as kind ``word``.
@@ -148,7 +148,7 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     return joined.mapInArrow(finish, f"`{id}` {kind}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
-def sanitise(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
     """Replace personal data by ``<email>``, ``<ip>``, ``<card>`` or ``<phone>``, and revealing words by ``<word>``.
 
     Texts without personal data, null ones and all other columns stay as they are.
