@@ -29,6 +29,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = regex.compile(r"\p{L}{3,}")
 AROUND = 80
+FEW = 1 << 20
 
 
 def passes_luhn(digits: str) -> bool:
@@ -83,16 +84,27 @@ def _as_structs(rows: list[list[tuple]], names: str) -> pa.Array:
     return pa.array([[dict(zip(names, x, strict=True)) for x in row] for row in rows], pa.list_(kinds))
 
 
+def _different(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each text (``key``, ``text``) once, and their number. Only texts with copies are dealt out, if those are few."""
+    keys = texts.groupBy("key").agg(F.count("*").alias("n")).checkpoint()
+    total, n_copied = keys.agg(F.count("*"), F.count_if(F.col("n") > 1)).first()
+    if n_copied > FEW:
+        return texts.dropDuplicates(["key"]), total
+    copied = F.broadcast(keys.where("n > 1").select("key"))
+    once = texts.join(copied, "key", "left_anti")
+    return once.unionByName(texts.join(copied, "key", "left_semi").dropDuplicates(["key"])), total
+
+
 def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
     """``key`` (MD5 of a text) and ``words``, the ranges in it that give away personal data beside them.
 
     A word reveals a value if their mutual information is at least ``share`` of
     the value's information content, and they stand together in at least
-    ``support`` different surroundings; copies of one passage count once. Word
-    frequencies come from all of ``docs``. Texts without such words have no row.
+    ``support`` texts. Words, values and pairs are all counted in different
+    texts, so copies of a text count once. Texts without such words have no row.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.md5(F.col(text)).alias("key"), F.col(text).alias("text")).where("text is not null")
+    texts, total = _different(docs.select(F.md5(F.col(text)).alias("key"), F.col(text).alias("text")).where("text is not null"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,14 +117,14 @@ def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, sup
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), _as_structs(near, "value around word start end")], ["key", "near"])
 
     mentions = texts.mapInArrow(scan, "key string, near array<struct<value:string,around:string,word:string,start:int,end:int>>")
-    mentions = mentions.select("key", F.inline("near")).withColumn("around", F.xxhash64("around")).distinct().checkpoint()
-    values = mentions.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    together = mentions.select("value", "word", "around").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
+    mentions = mentions.select("key", F.inline("near")).drop("around").distinct().checkpoint()
+    values = mentions.select("value", "key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    together = mentions.select("value", "word", "key").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
     together = together.where(F.col("n_both") >= support)
     said = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     # Only words that stand together with a value often enough need their frequency.
     words = said.groupBy("word").agg(F.count("*").alias("n_word"))
-    total = F.lit(max(1, texts.count())).cast("double")
+    total = F.lit(float(max(1, total)))
     content = F.log2(total / F.least("n_value", total))
     mutual = F.log2(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_word", "n_both")))
     reveals = together.join(words, "word").join(values, "value").where((content > 0) & (mutual >= share * content)).select("value", "word")
