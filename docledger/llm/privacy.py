@@ -1,15 +1,16 @@
 """Remove personal data and the words that give it away.
 
-Patterns find emails, addresses, card and phone numbers. Words near them are
-then judged by information theory: how much a word's presence says about a
-particular person's data (pointwise mutual information), as a share of all
-there is to say about it (information content). A word that gives away most of
-it is hidden wherever it stands near that data.
+Patterns find emails, addresses, card and phone numbers. The words of the same
+documents are then judged by information theory: how much a word's presence says
+about a particular person's data (pointwise mutual information), as a share of
+all there is to say about it (information content). A word that gives away most
+of it is hidden at every place in the documents that hold that data.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,8 +29,8 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = regex.compile(r"\p{L}{3,}")
-AROUND = 80
 FEW = 1 << 20
+FREQUENT = 1 << 17
 
 
 def passes_luhn(digits: str) -> bool:
@@ -64,19 +65,21 @@ def personal_spans(text: str) -> list[Span]:
     return found
 
 
-def words_around(text: str, spans: list[Span]) -> list[tuple[str, str, str, int, int]]:
-    """Words close to personal data: that data, the surrounding text, the word and its range."""
-    near = []
-    for kind, start, end in spans:
-        value = f"{kind}:{regex.sub('[^a-z0-9@.]', '', text[start:end].lower())}"
-        a, b = max(0, start - AROUND), min(len(text), end + AROUND)
-        for m in _WORD.finditer(text, a, b):
-            cut = (m.start() == a > 0 and text[a - 1].isalpha()) or (m.end() == b < len(text) and text[b].isalpha())
-            if not cut and not any(s < m.end() and m.start() < e for _, s, e in spans):
-                near.append((value, text[a:start] + text[end:b], m[0].lower(), *m.span()))
-    return near
+def words_beside(text: str, spans: list[Span]) -> Iterator[re.Match[str]]:
+    """All words of a text outside its personal data."""
+    parts, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1:]):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return _WORD.finditer("".join([*parts, text[at:]]))
 
 
+def word_spans(text: str, spans: list[Span], hidden: list[str] | None) -> list[Span]:
+    """Every place of the ``hidden`` words in a text, outside its personal data."""
+    wanted = set(hidden or ())
+    return [("word", *m.span()) for m in words_beside(text, spans) if m[0].lower() in wanted] if wanted else []
+
 
 def _as_structs(rows: list[list[tuple]], names: str) -> pa.Array:
     names = names.split()
@@ -95,41 +98,73 @@ def _different(texts: DataFrame) -> tuple[DataFrame, int]:
     return once.unionByName(texts.join(copied, "key", "left_semi").dropDuplicates(["key"])), total
 
 
-def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
-    """``key`` (MD5 of a text) and ``words``, the ranges in it that give away personal data beside them.
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n_word``, the number of ``texts`` that hold it; every task sums before it sends."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                for text in piece.column("text").to_pylist():
+                    counts.update({m[0].lower() for m in words_beside(text, personal_spans(text))})
+                if len(counts) > FEW:
+                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+                    counts.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    return texts.select("text").mapInArrow(scan, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_word"))
 
-    A word reveals a value if their mutual information is at least ``share`` of
-    the value's information content, and they stand together in at least
-    ``support`` texts. Words, values and pairs are all counted in different
-    texts, so copies of a text count once. Texts without such words have no row.
-    """
-    shared_dir(docs.sparkSession)
-    texts, total = _different(docs.select(F.md5(F.col(text)).alias("key"), F.col(text).alias("text")).where("text is not null"))
+
+def _holders(texts: DataFrame) -> DataFrame:
+    """``key``, ``values`` (personal data) and ``words`` of each text that holds personal data."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                keys, near = [], []
-                for key, value in zip(piece.column("key").to_pylist(), piece.column("text").to_pylist(), strict=True):
-                    if found := words_around(value, personal_spans(value)):
+                keys, values, words = [], [], []
+                for key, text in zip(piece.column("key").to_pylist(), piece.column("text").to_pylist(), strict=True):
+                    if spans := personal_spans(text):
                         keys.append(key)
-                        near.append(found)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), _as_structs(near, "value around word start end")], ["key", "near"])
-
-    mentions = texts.mapInArrow(scan, "key string, near array<struct<value:string,around:string,word:string,start:int,end:int>>")
-    mentions = mentions.select("key", F.inline("near")).drop("around").distinct().checkpoint()
-    values = mentions.select("value", "key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    together = mentions.select("value", "word", "key").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
-    together = together.where(F.col("n_both") >= support)
-    said = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    # Only words that stand together with a value often enough need their frequency.
-    words = said.groupBy("word").agg(F.count("*").alias("n_word"))
+                        values.append(list({f"{k}:{re.sub('[^a-z0-9@.]', '', text[a:b].lower())}" for k, a, b in spans}))
+                        words.append(list({m[0].lower() for m in words_beside(text, spans)}))
+                lists = pa.list_(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(values, lists), pa.array(words, lists)], ["key", "values", "words"])
+
+    return texts.select("key", "text").mapInArrow(scan, "key string, values array<string>, words array<string>")
+
+
+def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
+    """``key`` (MD5 of a text) and ``words``, the lower-cased words in it that give away its personal data.
+
+    A word reveals a value if their mutual information is at least ``share`` of
+    the value's information content, and at least ``support`` texts hold both.
+    Words, values and pairs are all counted in different texts, so copies of a
+    text count once. Texts without such words have no row.
+    """
+    shared_dir(docs.sparkSession)
+    texts, total = _different(docs.select(F.md5(F.col(text)).alias("key"), F.col(text).alias("text")).where("text is not null"))
     total = F.lit(float(max(1, total)))
-    content = F.log2(total / F.least("n_value", total))
-    mutual = F.log2(F.col("n_both") * total / (F.col("n_value") * F.greatest("n_word", "n_both")))
-    reveals = together.join(words, "word").join(values, "value").where((content > 0) & (mutual >= share * content)).select("value", "word")
-    hidden = mentions.join(reveals, ["value", "word"]).groupBy("key")
-    return hidden.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("words"))
+    words = _word_counts(texts).checkpoint()
+    holders = _holders(texts).checkpoint()
+    held = holders.select("key", F.explode("values").alias("value"))
+    values = held.groupBy("value").agg(F.count("*").alias("n_value"))
+    # Values that stand in one text only share all its figures, so the text stands for them.
+    owner = F.when(F.col("n_value") > 1, F.col("value")).otherwise(F.col("key"))
+    owners = held.join(values, "value").select("key", owner.alias("owner"), "n_value").distinct()
+    owners = owners.groupBy("key").agg(F.collect_list(F.struct("owner", "n_value")).alias("owners"))
+
+    content = F.log2(total / F.col("n_value"))
+    mutual = lambda n_both: F.log2(n_both * total / (F.col("n_value") * F.col("n_word")))
+    # A hair below the limit, as equal figures may differ in their last digit.
+    enough = lambda n_both: mutual(n_both) >= share * content - 1e-9
+    # Frequent words pair with nearly every value; most are too frequent to reveal it even if they always stood with it.
+    frequent = F.broadcast(words.orderBy(F.desc("n_word"), "word").limit(FREQUENT))
+    pairs = holders.join(owners, "key").select("key", "words", F.inline("owners")).where(content > 0)
+    pairs = pairs.select("key", "owner", "n_value", F.explode("words").alias("word")).join(frequent, "word", "left")
+    pairs = pairs.where(F.col("n_word").isNull() | enough(F.col("n_value"))).drop("n_word")
+    together = pairs.groupBy("owner", "word", "n_value").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+    reveals = together.join(words, "word").where(enough(F.col("n_both"))).select("owner", "word")
+    return pairs.join(reveals, ["owner", "word"]).groupBy("key").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
@@ -142,21 +177,24 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                spans = [personal_spans(t or "") for t in piece.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("key"), _as_structs(spans, "kind start end")], ["id", "key", "spans"])
+                texts = piece.column("text").to_pylist()
+                spans = [personal_spans(t or "") for t in texts]
+                # Words are looked up later, and only in texts with personal data.
+                kept = pa.array([t if s else None for t, s in zip(texts, spans, strict=True)], pa.string())
+                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("key"), kept, _as_structs(spans, "kind start end")], ["id", "key", "text", "spans"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             base = [[(s["kind"], s["start"], s["end"]) for s in row] for row in batch.column("spans").to_pylist()]
-            words = [[("word", w["start"], w["end"]) for w in row or ()] for row in batch.column("words").to_pylist()]
+            words = [word_spans(*row) for row in zip(batch.column("text").to_pylist(), base, batch.column("words").to_pylist(), strict=True)]
             counts = [pa.array([sum(s[0] == kind for s in row) for row in base], pa.int64()) for kind in KINDS[:4]]
             texts = [pa.array([digest(b, KINDS) for b in base]), pa.array([listed(b + w, KINDS) for b, w in zip(base, words, strict=True)])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *counts, *texts], [id, *(f"n_{k}" for k in KINDS[:4]), "base_sha256", "spans"])
 
     rows = docs.select(F.col(id).alias("id"), F.md5(F.col(text)).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    found = rows.mapInArrow(scan, f"id {kind}, key string, spans array<struct<kind:string,start:int,end:int>>")
-    joined = found.join(revealing_words(docs, text, share, support), "key", "left").select("id", "spans", "words")
+    found = rows.mapInArrow(scan, f"id {kind}, key string, text string, spans array<struct<kind:string,start:int,end:int>>")
+    joined = found.join(revealing_words(docs, text, share, support), "key", "left").select("id", "text", "spans", "words")
     return joined.mapInArrow(finish, f"`{id}` {kind}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
@@ -172,7 +210,8 @@ def sanitise(docs: DataFrame, text: str = "text", share: float = 0.8, support: i
         for batch in batches:
             new = []
             for value, more in zip(batch.column("text").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                spans = personal_spans(value or "") + [("word", w["start"], w["end"]) for w in more or ()]
+                spans = personal_spans(value or "")
+                spans += word_spans(value, spans, more)
                 new.append(replaced_text(value, spans) if spans else value)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(new, pa.string())], ["row", "text"])
 
