@@ -44,7 +44,7 @@ def secret_spans(text: str) -> list[Span]:
 
 
 def _inflated(data: bytes) -> bytes | None:
-    for bits in (47, -15) if data[:1] in (b"\x78", b"\x1f") else ():  # zlib or gzip with a header, else raw
+    for bits in (47, -15):  # zlib or gzip with a header, else raw
         unpack = zlib.decompressobj(bits)
         try:
             out = unpack.decompress(data, LARGEST_LAYER)
@@ -57,6 +57,13 @@ def _inflated(data: bytes) -> bytes | None:
     return None
 
 
+def _is_text(data: bytes) -> bool:
+    try:
+        return not re.search(r"[\x00-\x08\x0E-\x1F]", data.decode())
+    except UnicodeDecodeError:
+        return False
+
+
 def _base64_text(run: str) -> tuple[str, bool] | None:
     """What a base64 run decodes to if that is text, and whether it was compressed."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
@@ -66,7 +73,7 @@ def _base64_text(run: str) -> tuple[str, bool] | None:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except binascii.Error:
         return None
-    unpacked = _inflated(data)
+    unpacked = None if _is_text(data) else _inflated(data)
     try:
         text = (data if unpacked is None else unpacked).decode()
     except UnicodeDecodeError:
