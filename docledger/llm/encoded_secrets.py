@@ -9,9 +9,9 @@ remembers its range in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +30,10 @@ _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 # The shortest secret has 16 characters, which take 22 in base64.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}+={0,2}")
+SHORTEST = 22
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+_JOINT = re.compile(r"[/_-]")
+_CONTROL = re.compile(rb"[\x00-\x08\x0E-\x1F]")
 LARGEST_LAYER = 64_000_000
 
 Layer = tuple[str, np.ndarray, np.ndarray]
@@ -43,46 +46,69 @@ def secret_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _inflated(data: bytes) -> bytes | None:
-    for bits in (47, -15):  # zlib or gzip with a header, else raw
-        unpack = zlib.decompressobj(bits)
-        try:
-            out = unpack.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            continue
-        if unpack.eof:
-            return out
-        if len(out) >= LARGEST_LAYER:
-            raise OverflowError
-    return None
-
-
-def _is_text(data: bytes) -> bool:
+def _inflated(data: bytes, bits: int) -> tuple[bytes, int] | bool:
+    """What a compressed stream unpacks to and its length; else whether it could go on after ``data``."""
+    unpack = zlib.decompressobj(bits)
     try:
-        return not re.search(r"[\x00-\x08\x0E-\x1F]", data.decode())
-    except UnicodeDecodeError:
+        out = unpack.decompress(data, LARGEST_LAYER)
+    except zlib.error:
         return False
+    if unpack.eof:
+        return out, len(data) - len(unpack.unused_data)
+    if len(out) >= LARGEST_LAYER:
+        raise OverflowError
+    return True
 
 
-def _base64_text(run: str) -> tuple[str, bool] | None:
-    """What a base64 run decodes to if that is text, and whether it was compressed."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
+def _text_length(data: bytes) -> int:
+    """How many bytes from the start on are text."""
+    control = _CONTROL.search(data)
+    data = data[: control.start()] if control else data
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None
-    unpacked = None if _is_text(data) else _inflated(data)
-    try:
-        text = (data if unpacked is None else unpacked).decode()
-    except UnicodeDecodeError:
+        data.decode()
+    except UnicodeDecodeError as error:
+        return error.start
+    return len(data)
+
+
+def _base64_text(body: str, start: int, ends: list[int]) -> tuple[bytes, int, bool] | None:
+    """The text encoded in ``body`` from ``start`` on, where its base64 ends, and whether it was compressed.
+
+    Text and headerless streams end at one of ``ends``. A long run is decoded
+    in growing parts, so that a wrong start costs little.
+    """
+    size = 1 << 10
+    while True:
+        part, last = body[start : start + size], start + size >= len(body)
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        size *= 4
+        headed = _inflated(data, 47) if data[:1] in (b"\x78", b"\x1f") else False
+        if headed is True and not last:
+            continue
+        if isinstance(headed, tuple) and headed[0] and _text_length(headed[0]) == len(headed[0]):
+            return headed[0], min(len(body), start + (headed[1] * 4 + 2) // 3), True
+        length = _text_length(data)
+        if length > len(data) - 4 and not last:
+            continue
+        end = len(body) if length == len(data) else ends[bisect_right(ends, start + (length * 4 + 2) // 3) - 1]
+        if end - start >= SHORTEST:
+            return data[: (end - start) * 3 // 4], end, False
+        raw = _inflated(data, -15)
+        if raw is True and not last:
+            continue
+        if isinstance(raw, tuple) and raw[0] and _text_length(raw[0]) == len(raw[0]):
+            end = start + (raw[1] * 4 + 2) // 3
+            if end - start >= SHORTEST and ends[bisect_left(ends, end)] == end:
+                return raw[0], end, True
         return None
-    return (text, unpacked is not None) if text and not re.search(r"[\x00-\x08\x0E-\x1F]", text) else None
 
 
 def _stitched(layer: Layer, pattern: re.Pattern[str], decode, found: set[Span]) -> Layer | None:
-    """The layer with every match decoded in place; ``decode`` gives characters with their ranges in the match.
+    """The layer with every match decoded in place.
+
+    ``decode`` gives the stretches of a match that decode: their characters with
+    ranges in the match, and the stretch's own range.
 
     A stretch too large to unpack goes into ``found`` as ``opaque``.
     """
@@ -90,18 +116,16 @@ def _stitched(layer: Layer, pattern: re.Pattern[str], decode, found: set[Span])
     parts, lows, highs, at = [], [], [], 0
     for m in pattern.finditer(text):
         try:
-            new = decode(m[0])
+            new = list(decode(m[0]))
         except OverflowError:
             found.add(("opaque", int(starts[m.start()]), int(ends[m.end() - 1])))
             continue
-        if new is None:
-            continue
-        decoded, low, high = new
         a = m.start()
-        parts += [text[at:a], decoded]
-        lows += [starts[at:a], starts[a + low]]
-        highs += [ends[at:a], ends[a + high - 1]]
-        at = m.end()
+        for decoded, low, high, begin, end in new:
+            parts += [text[at : a + begin], decoded]
+            lows += [starts[at : a + begin], starts[a + low]]
+            highs += [ends[at : a + begin], ends[a + high - 1]]
+            at = a + end
     if not parts:
         return None
     return "".join([*parts, text[at:]]), np.concatenate([*lows, starts[at:]]), np.concatenate([*highs, ends[at:]])
@@ -119,7 +143,8 @@ def _characters(data: bytes, low: np.ndarray, high: np.ndarray) -> tuple[str, np
 
 def _from_url(run: str):
     at = 3 * np.arange(len(run) // 3)
-    return _characters(bytes.fromhex(run.replace("%", "")), at, at + 3)
+    if found := _characters(bytes.fromhex(run.replace("%", "")), at, at + 3):
+        yield *found, 0, len(run)
 
 
 def _from_unicode(run: str):
@@ -132,20 +157,36 @@ def _from_unicode(run: str):
     try:
         text = raw.tobytes().decode("utf-16-le")
     except UnicodeDecodeError:
-        return None
+        return
     first = np.flatnonzero((raw & 0xFC00) != 0xDC00)  # the second half of a pair belongs to the first
-    return text, np.array(low)[first], np.array(high)[np.append(first[1:], len(raw)) - 1]
+    yield text, np.array(low)[first], np.array(high)[np.append(first[1:], len(raw)) - 1], 0, len(run)
 
 
 def _from_base64(run: str):
-    found = _base64_text(run)
-    if not found:
-        return None
-    text, compressed = found
-    if compressed:
-        return text, np.zeros(len(text), np.int64), np.full(len(text), len(run))
-    at = np.arange(len(text.encode()))
-    return _characters(text.encode(), at * 4 // 3, np.minimum((at * 8 + 7) // 6 + 1, len(run)))
+    """Base64 may be wrapped over lines, and joined to other words by ``/``, ``-`` or ``_``."""
+    lines = run.rstrip("=").split()
+    body = "".join(lines)
+    where = np.flatnonzero(~np.isin(np.frombuffer(run.encode(), np.uint8), list(b" \t\r\n")))
+    breaks = np.cumsum([len(x) for x in lines]).tolist()
+    joints = [m.start() for m in _JOINT.finditer(body)]
+    ends = sorted({0, *breaks, *joints})
+    body, at = body.replace("-", "+").replace("_", "/"), 0
+    for start in sorted({0, *breaks, *(j + 1 for j in joints)}):
+        if start < at or len(body) - start < SHORTEST or not (found := _base64_text(body, start, ends)):
+            continue
+        data, at, compressed = found
+        begin, end = int(where[start]), len(run) if at == len(body) else int(where[at - 1]) + 1
+        if compressed:
+            text = data.decode()
+            yield text, np.full(len(text), begin), np.full(len(text), end), begin, end
+        elif found := _characters(data, *_places(len(data), where[start:at])):
+            yield *found, begin, end
+
+
+def _places(size: int, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Range of the base64 characters, which stand at ``where``, that hold each of ``size`` bytes."""
+    at = np.arange(size)
+    return where[at * 4 // 3], where[np.minimum((at * 8 + 7) // 6, len(where) - 1)] + 1
 
 
 def all_spans(text: str) -> list[Span]:
