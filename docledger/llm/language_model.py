@@ -1,10 +1,9 @@
 """A hidden Markov language model over the words of a corpus.
 
-Every word falls into one of a fixed number of buckets by its hash. Latent
-states emit buckets; their parameters are learned by Baum-Welch, with expected
-counts summed over all partitions in every round. Within its bucket a word has
-the share of its corpus count. So the model's size is fixed, while the counts
-it rests on cover every word of the corpus.
+Latent states emit words, each with a probability of its own in every state.
+They are learned by Baum-Welch, with expected counts summed over all partitions
+in every round. The most frequent words' figures are broadcast and all others
+are joined to the texts that hold them, so the vocabulary has no bound.
 """
 
 from __future__ import annotations
@@ -13,24 +12,26 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm.text_arrays import distinct, pieces, word_hashes, words
 from docledger.sources.tables import shared_dir
 
-BUCKETS = 1 << 14
 STATES = 4
 ROUNDS = 6
 FREQUENT = 1 << 18
 SEGMENT = 256
+SCORES = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 END = np.uint64(0x5BD1E995C0FFEE11)
 
 
 class Markov(NamedTuple):
-    """Probabilities of the first state, of each next state, and of each bucket (rows) in each state."""
+    """Probabilities of the first state, of each next state, and of each word (rows) in each state."""
 
     first: np.ndarray
     after: np.ndarray
@@ -52,13 +53,13 @@ def _by_length(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, first[:-1][order], running
 
 
-def log_likelihoods(model: Markov, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Log10 probability of each bucket sequence, by the scaled forward recursion over its full length."""
+def log_likelihoods(model: Markov, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word sequence, by the scaled forward recursion over its full length."""
     order, starts, running = _by_length(first)
     total = np.zeros(len(starts))
     state = np.tile(model.first, (len(starts), 1))
     for t, n in enumerate(running.tolist()):
-        state = (state[:n] @ model.after if t else state[:n]) * model.emits[buckets[starts[:n] + t]]
+        state = (state[:n] @ model.after if t else state[:n]) * model.emits[words[starts[:n] + t]]
         scale = state.sum(axis=1)
         state /= scale[:, None]
         total[:n] += np.log10(scale)
@@ -67,69 +68,31 @@ def log_likelihoods(model: Markov, buckets: np.ndarray, first: np.ndarray) -> np
     return out
 
 
-def expected_counts(model: Markov, buckets: np.ndarray, first: np.ndarray) -> Markov:
+def expected_counts(model: Markov, words: np.ndarray, first: np.ndarray) -> Markov:
     """Expected uses of every parameter in the sequences, by the forward-backward recursion."""
     _, starts, running = _by_length(first)
     ahead, scales = [], []
     for t, n in enumerate(running.tolist()):
-        state = (ahead[-1][:n] @ model.after if t else np.tile(model.first, (n, 1))) * model.emits[buckets[starts[:n] + t]]
+        state = (ahead[-1][:n] @ model.after if t else np.tile(model.first, (n, 1))) * model.emits[words[starts[:n] + t]]
         scales.append(state.sum(axis=1))
         ahead.append(state / scales[-1][:, None])
-    weights = np.zeros((len(buckets), len(model.first)))
+    weights = np.zeros((len(words), len(model.first)))
     moves = np.zeros_like(model.after)
     back = np.ones((0, len(model.first)))
     for t in range(len(running) - 1, -1, -1):
         n, later = running[t], len(back)
         behind = np.ones((n, len(model.first)))
         if later:
-            come = back * model.emits[buckets[starts[:later] + t + 1]] / scales[t + 1][:, None]
+            come = back * model.emits[words[starts[:later] + t + 1]] / scales[t + 1][:, None]
             moves += ahead[t][:later].T @ come
             behind[:later] = come @ model.after.T
         back = behind
         weights[starts[:n] + t] = ahead[t] * back
     begin = weights[starts[: running[0]]].sum(axis=0) if len(running) else np.zeros(len(model.first))
-    emits = np.stack([np.bincount(buckets, w, len(model.emits)) for w in weights.T], axis=1)
+    emits = np.stack([np.bincount(words, w, len(model.emits)) for w in weights.T], axis=1)
     return Markov(begin, moves * model.after, emits)
 
 
-def _updated(counts: Markov, shares: np.ndarray) -> Markov:
-    """New probabilities from expected counts; every state leans a little on the corpus."""
-    normal = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
-    return Markov(normal(counts.first + 1, 0), normal(counts.after + 1, 1), normal(counts.emits + 100 * shares[:, None], 0))
-
-
-def train(texts: DataFrame, shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Markov:
-    """Baum-Welch over all ``texts`` (column ``text``), cut into segments of at most 256 words.
-
-    ``shares`` is each bucket's part of the corpus. Every partition sums its
-    expected counts, and Spark adds up one number per parameter.
-    """
-    random = np.random.default_rng(11)
-    after = np.full((states, states), 0.05 / max(1, states - 1)) + np.eye(states) * 0.95
-    model = _updated(Markov(np.ones(states), after * 1e6, shares[:, None] * random.uniform(0.2, 1.8, (len(shares), states)) * 1e6), shares)
-    sizes = np.cumsum([0, states, states * states, len(shares) * states])
-    for _ in range(rounds):
-        sent = texts.sparkSession.sparkContext.broadcast(model)
-
-        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sizes[-1])
-            for batch in batches:
-                for piece in pieces(batch, "text"):
-                    hashes, first = tokens(piece.column("text"))
-                    cuts = np.unique(np.concatenate([first, np.arange(0, len(hashes), SEGMENT)]))
-                    found = expected_counts(sent.value, (hashes % np.uint64(len(shares))).astype(np.int64), cuts)
-                    total += np.concatenate([x.ravel() for x in found])
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
-
-        rows = texts.select("text").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-        total = np.zeros(sizes[-1])
-        total[rows["at"]] = rows["n"]
-        first, moves, emits = (total[a:b] for a, b in zip(sizes[:-1], sizes[1:], strict=True))
-        model = _updated(Markov(first, moves.reshape(states, states), emits.reshape(-1, states)), shares)
-    return model
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (a hash) and its count ``c`` over all ``texts``, each text's end included."""
 
@@ -142,6 +105,34 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def _looked_up(words: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The figures of each word, from tables of sorted words and their figures; zeros for words in none."""
+    out = np.zeros((len(words), tables[0][1].shape[1]))
+    for known, figures in tables:
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            hit = known[at] == words
+            out[hit] = figures[at[hit]]
+    return out
+
+
+def _attached(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words and figures that came along with a piece's texts, by word."""
+    rows = column.flatten()
+    words, first = np.unique(rows.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+    return words, np.stack([rows.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(width)], axis=1).astype(float)
+
+
+def _emissions(figures: np.ndarray, in_state: np.ndarray, n: float, v: float) -> np.ndarray:
+    """Probability of words in each state, from their count and expected count by state.
+
+    Every state leans a little on the corpus, and has half a count more for
+    every word and for the unseen.
+    """
+    of_state = (figures[:, 1:] + 100 * figures[:, :1] / max(1.0, n)) * (n / (in_state + 100))
+    return (of_state + 0.5) / (n + 0.5 * (v + 1))
+
+
 def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str = "text", states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Score every text by a model learned from the rows where ``learns`` is true.
 
@@ -153,65 +144,108 @@ def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str =
     ones and those without an id included. With nothing to learn from, every
     word is unseen.
 
-    The most frequent 262,144 words' counts are broadcast; all other words are
-    joined with their counts, so any vocabulary is exact.
+    The figures of the 262,144 most frequent words are broadcast. Those of all
+    other words stay in a table, which is joined to the texts in every round.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    learned = rows.where("learns")
-    counts = word_counts(learned).checkpoint()
-    # Hashes are unsigned where buckets are taken, so their low bits do it here.
-    per_bucket = counts.groupBy(F.col("word").bitwiseAND(BUCKETS - 1).alias("bucket")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).toPandas()
-    in_bucket, kinds = np.zeros((2, BUCKETS))
-    in_bucket[per_bucket["bucket"]], kinds[per_bucket["bucket"]] = per_bucket["c"], per_bucket["v"]
-    n, v = in_bucket.sum(), kinds.sum()
-    sizes = in_bucket + 0.5 * (kinds + 1)
-    model = train(learned, sizes / sizes.sum(), states, rounds)
-    common = counts.orderBy(F.desc("c"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    known = common["word"].to_numpy(np.int64), common["c"].to_numpy(np.int64)
-    sent = docs.sparkSession.sparkContext.broadcast((model, sizes, known))
+    counts = word_counts(rows.where("learns")).checkpoint()
+    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    frequent = np.sort(counts.orderBy(F.desc("c"), "word").limit(FREQUENT).select("word").toPandas()["word"].to_numpy(np.int64))
+    sent_words = docs.sparkSession.sparkContext.broadcast(frequent)
+    # The texts stay dealt out by row, so that a round only moves the figures of rarer words.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    texts = rows.withColumn("row", F.monotonically_increasing_id()).repartition(parts, "row").sortWithinPartitions("row").persist(StorageLevel.DISK_ONLY)
+
+    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                hashes, first = tokens(piece.column("text"))
+                signed = hashes.view(np.int64)
+                rare = np.flatnonzero(~np.isin(signed, sent_words.value))
+                at = np.searchsorted(first, rare, "right") - 1
+                yield pa.RecordBatch.from_arrays([piece.column("row").take(pa.array(at)), piece.column("learns").take(pa.array(at)), pa.array(signed[rare])], ["row", "learns", "word"])
+
+    places = texts.select("row", "learns", "text").mapInArrow(rarer, "row long, learns boolean, word long").distinct().checkpoint()
+    names = ["c", *(f"s{k}" for k in range(states))]
+
+    def with_figures(some: DataFrame, table: DataFrame, places: DataFrame) -> DataFrame:
+        more = places.join(table.select("word", *names), "word").groupBy("row").agg(F.collect_list(F.struct("word", *names)).alias("figures"))
+        return some.join(more, "row", "left")
+
+    def split(table: DataFrame) -> tuple[np.ndarray, DataFrame]:
+        """Figures of the frequent words, and the table of all others."""
+        common = table.where("often").toPandas().sort_values("word")
+        return common[names].to_numpy(float), table.where("not often")
+
+    often = docs.sparkSession.createDataFrame(pd.DataFrame({"word": frequent}), "word long").withColumn("often", F.lit(True))
+    spread = lambda k: 0.2 + 1.6 * F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000
+    table = counts.join(F.broadcast(often), "word", "left").select(
+        "word", F.coalesce("often", F.lit(False)).alias("often"), F.col("c").cast("double").alias("c"), *((F.col("c") * spread(k) / states).alias(f"s{k}") for k in range(states))
+    ).checkpoint()
+    in_state = np.array(table.agg(*(F.coalesce(F.sum(x), F.lit(0.0)) for x in names[1:])).first(), float)
+    begin, after = np.full(states, 1 / states), np.full((states, states), 0.05 / max(1, states - 1))
+    np.fill_diagonal(after, 0.95 if states > 1 else 1.0)
+    common, others = split(table)
+    for _ in range(rounds):
+        sent = docs.sparkSession.sparkContext.broadcast((begin, after, common, in_state))
+
+        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            begin, after, common, in_state = sent.value
+            known = sent_words.value
+            total, shared = np.zeros((len(known), 1 + states)), np.zeros((1 + states, 1 + states))
+            schema = ["kind", "word", *names]
+            as_batch = lambda kind, words, x: pa.RecordBatch.from_arrays([pa.array(np.full(len(words), kind, np.int32)), pa.array(words), pa.array(x[:, 0].copy()), *(pa.array(y) for y in x[:, 1:].T.astype(np.float32))], schema)
+            for batch in batches:
+                for piece in pieces(batch, "text"):
+                    hashes, first = tokens(piece.column("text"))
+                    cuts = np.unique(np.concatenate([first, np.arange(0, len(hashes), SEGMENT)]))
+                    different, _, which = distinct(hashes.view(np.int64))
+                    figures = _looked_up(different, (known, common), _attached(piece.column("figures"), 1 + states))
+                    found = expected_counts(Markov(begin, after, _emissions(figures, in_state, n, v)), which, cuts)
+                    new = np.column_stack([np.bincount(which, minlength=len(different)), found.emits])
+                    at = np.minimum(np.searchsorted(known, different), len(known) - 1)
+                    hit = known[at] == different
+                    total[at[hit]] += new[hit]
+                    shared[:, 1:] += np.vstack([found.first, found.after])
+                    yield as_batch(0, different[~hit], new[~hit])
+            used = np.flatnonzero(total[:, 0])
+            yield as_batch(1, known[used], total[used])
+            yield as_batch(2, np.arange(1 + states), shared)
+
+        learned = with_figures(texts.where("learns"), others, places.where("learns")).select("text", "figures")
+        # Single precision halves what is sent; Spark adds up in double precision.
+        schema = f"kind int, word long, c double, {', '.join(f'{x} float' for x in names[1:])}"
+        found = learned.mapInArrow(count, schema).groupBy("kind", "word").agg(*(F.sum(x).alias(x) for x in names)).checkpoint()
+        moves = found.where("kind = 2").toPandas().sort_values("word")[names[1:]].to_numpy(float)
+        if not len(moves):
+            break
+        table = found.where("kind < 2").withColumn("often", F.col("kind") == 1)
+        in_state = np.array(table.agg(*(F.sum(x) for x in names[1:])).first() if n else in_state, float)
+        moves += 1
+        begin, after = moves[0] / moves[0].sum(), moves[1:] / moves[1:].sum(axis=1, keepdims=True)
+        common, others = split(table)
+        # Spark deletes a finished round's shuffle files once the JVM has collected their owners.
+        del found, learned
+        docs.sparkSession.sparkContext._jvm.System.gc()
+    sent = docs.sparkSession.sparkContext.broadcast((begin, after, common, in_state))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sizes, (frequent, often) = sent.value
-        row = TaskContext.get().partitionId() << 33
+        begin, after, common, in_state = sent.value
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, first = tokens(piece.column("text"))
-                buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
-                signed = hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
-                hit = frequent[at] == signed if len(frequent) else np.zeros(len(signed), bool)
-                c = np.where(hit, often[at], 0) if len(frequent) else np.zeros(len(signed))
-                log_c = np.where(hit, np.log10(c + 0.5), 0)
-                per_text = lambda x, first=first: np.add.reduceat(x, first[:-1])
-                rest = np.append(0, np.cumsum(~hit))[first]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row + np.arange(len(first) - 1)),
-                        piece.column("id"),
-                        piece.column("learns"),
-                        pa.array(np.diff(first)),
-                        pa.array(per_text(hit.astype(np.int64))),
-                        pa.array(per_text(log_c)),
-                        pa.array(log_likelihoods(model, buckets, first) - per_text(np.log10(sizes[buckets]))),
-                        pa.ListArray.from_arrays(pa.array(rest.astype(np.int32)), pa.array(signed[~hit])),
-                    ],
-                    ["row", "id", "learns", "n_tokens", "hits", "log_c", "states", "rest"],
-                )
-                row += len(first) - 1
+                different, _, which = distinct(hashes.view(np.int64))
+                figures = _looked_up(different, (sent_words.value, common), _attached(piece.column("figures"), 1 + states))
+                per_text = lambda x, first=first, which=which: np.add.reduceat(x[which], first[:-1])
+                base = np.log10((figures[:, 0] + 0.5) / (n + 0.5 * (v + 1)))
+                score = log_likelihoods(Markov(begin, after, _emissions(figures, in_state, n, v)), which, first)
+                numbers = [np.diff(first), per_text((figures[:, 0] > 0).astype(np.int64)), np.full(len(piece), n, np.int64), per_text(base), score]
+                held_out = pc.invert(piece.column("learns"))
+                yield pa.RecordBatch.from_arrays([piece.column("id"), held_out, *map(pa.array, numbers)], [id, *SCORES])
 
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"row long, id {kind}, learns boolean, n_tokens long, hits long, log_c double, states double, rest array<long>"
-    scored = rows.mapInArrow(scan, schema).checkpoint()
-    rare = scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("more_log_c"))
-    both = scored.join(rare, "row", "left").withColumn("log_c", F.col("log_c") + F.coalesce("more_log_c", F.lit(0.0)))
-    return both.select(
-        F.col("id").alias(id),
-        (~F.col("learns")).alias("held_out"),
-        "n_tokens",
-        (F.col("hits") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(int(n)).cast("long").alias("train_tokens"),
-        (F.col("log_c") - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))).alias("base_score"),
-        (F.col("log_c") + F.col("states")).alias("score"),
-    )
+    schema = f"`{id}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scored = with_figures(texts, others, places).select("id", "learns", "text", "figures").mapInArrow(scan, schema).checkpoint()
+    texts.unpersist()
+    return scored
