@@ -1,8 +1,7 @@
 """Reports rendered as numbered text lines for a text sink.
 
-Lines are built from the aggregated report rows, so the one global numbering
-window only ever sees a report's worth of rows (segments, or brands × years),
-never the sales themselves.
+Lines are built from the aggregated report rows (segments, or brands × years),
+never from the sales themselves, and are numbered in many partitions at once.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.functions.columns import padded, padded_whole, plain_text
+from docledger.sources.tables import shared_dir
 
 # Fixed texts of the printed reports: titles, headers, footers and status lines.
 MONTHLY_TITLE = "Informe para {month}-{year}:"
@@ -24,8 +24,15 @@ TYPE_EXISTS = "El tipo de producto existe"
 
 
 def _numbered(lines: DataFrame, keys: list[Column]) -> DataFrame:
-    w = Window.orderBy(*keys)
-    return lines.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    """Number the lines over many sorted partitions: each adds the lines of those before it."""
+    shared_dir(lines.sparkSession)
+    at = F.monotonically_increasing_id()  # partition << 33, plus the place in it
+    placed = lines.orderBy(*keys).select("line", at.alias("at")).checkpoint()
+    placed = placed.select("line", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("place"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.count("*").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(parts), "part").select((F.col("before") + F.col("place") + 1).cast("int").alias("line_no"), "line")
 
 
 def monthly_segment_lines(report: DataFrame, month: int, year: int) -> DataFrame:

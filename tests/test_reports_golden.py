@@ -199,3 +199,16 @@ def test_a_total_of_sixteen_digits_prints_in_full(spark):
 
     report = spark.createDataFrame([(1234567890123456, "3", "f")], "totalpesos long, estrato string, genero string")
     assert monthly_segment_lines(report, 11, 2023).orderBy("line_no").collect()[-1].line == "1234567890123456" + "3".ljust(10) + "f"
+
+
+def test_lines_are_numbered_in_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    lines = spark.range(5000).select((F.col("id") * 7 % 5000).alias("k")).withColumn("line", F.col("k").cast("string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = render._numbered(lines, [F.col("k")]).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.line_no, r.line) for r in got) == [(k + 1, str(k)) for k in range(5000)]
+    assert len({r.part for r in got}) > 1
