@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from docledger.llm.decontamination import find_benchmark_text, judge_contamination
 from docledger.llm.encoded_secrets import find_secrets
 from docledger.llm.language_model import score_texts
+from docledger.llm.licenses import find_licenses
 from docledger.llm.packing import pack_documents
 from docledger.llm.privacy import find_personal_data
 from docledger.llm.quality import MEASURES, judge_quality, ngram_ratios
+from docledger.llm.resampling import draw_documents
 from docledger.llm.simhash import near_duplicates
 from docledger.llm.token_counts import count_tokens
 from docledger.llm.toxicity import score_toxicity
+from docledger.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +90,41 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a network that never learns from fold 1 of 3."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(3) != 1)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document names or quotes, and where it names them."""
+    found = find_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    named = F.filter("licenses", lambda x: x["named"])
+    labels = lambda held: F.array_join(F.array_sort(F.array_distinct(F.transform(held, lambda x: x["label"]))), ",")
+    starts = F.transform(named, lambda x: x["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["containment"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components, one row for each component."""
+    done = whiten(_table(spark, folder, "embeddings"))
+    each = done.select("*", F.posexplode("whitened").alias("place", "value"))
+    return each.select(
+        "row.vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much they read like the benchmark."""
+    return draw_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
