@@ -2,8 +2,9 @@
 
 Latent states emit words, each with a probability of its own in every state.
 They are learned by Baum-Welch, with expected counts summed over all partitions
-in every round. The most frequent words' figures are broadcast and all others
-are joined to the texts that hold them, so the vocabulary has no bound.
+in every round. At first the rarer words count as one. The last round then gives
+each of them probabilities of its own, which are joined to the texts that hold it,
+so the vocabulary has no bound.
 """
 
 from __future__ import annotations
@@ -12,20 +13,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.llm.text_arrays import distinct, pieces, word_hashes, words
-from docledger.sources.tables import shared_dir
+from docledger.llm.text_arrays import distinct, mixed, pieces, word_hashes, words
+from docledger.sources.tables import output_dir, shared_dir, write_table
 
 STATES = 4
 ROUNDS = 6
+# Words with probabilities of their own from the first round on, and words whose final ones are broadcast.
+LEARNED_FIRST = 1 << 16
 FREQUENT = 1 << 18
-SEGMENT = 256
+STRETCH = 256
 SCORES = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 END = np.uint64(0x5BD1E995C0FFEE11)
 
@@ -45,52 +46,88 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(found), found.first[1:], END), first
 
 
-def _by_length(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.diff(first)
-    order = np.argsort(-lengths, kind="stable")
-    # How many sequences still run at each step.
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-    return order, first[:-1][order], running
+class Stretches:
+    """Sequences cut into stretches of up to 256 words, longest first.
+
+    One array operation then handles the same step of all stretches. What a stretch
+    needs to know of the words before and after it is passed on exactly, so the cuts
+    change no result.
+    """
+
+    def __init__(self, first: np.ndarray):
+        self.count = -(-np.diff(first) // STRETCH)
+        self.text = np.repeat(np.arange(len(self.count)), self.count)
+        self.head = np.cumsum(self.count) - self.count
+        starts = first[self.text] + (np.arange(len(self.text)) - self.head[self.text]) * STRETCH
+        lengths = np.minimum(STRETCH, first[self.text + 1] - starts)
+        self.order = np.argsort(-lengths, kind="stable")
+        self.starts = starts[self.order]
+        self.running = np.searchsorted(-lengths[self.order], -np.arange(lengths.max(initial=0)), "left").tolist()
+
+
+def _passed_on(model: Markov, words: np.ndarray, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State probabilities ahead of each stretch, weights of the states after it, and log10 probability of each text."""
+    k, m = len(model.first), len(cut.starts)
+    steps, size = np.tile(np.eye(k), (m, 1, 1)), np.zeros(m)
+    for t, n in enumerate(cut.running):
+        step = (steps[:n] * model.emits[words[cut.starts[:n] + t]][:, None, :]) @ model.after
+        total = step.sum(axis=(1, 2))
+        steps[:n] = step / total[:, None, None]
+        size[:n] += np.log10(total)
+    through, sizes = np.empty_like(steps), np.empty_like(size)
+    through[cut.order], sizes[cut.order] = steps, size
+    ahead, later, score = np.tile(model.first, (m, 1)), np.ones((m, k)), np.zeros(len(cut.count))
+    most = int(cut.count.max(initial=0))
+    for j in range(most):
+        texts = np.flatnonzero(cut.count > j)
+        at = cut.head[texts] + j
+        come = np.einsum("ni,nij->nj", ahead[at], through[at])
+        total = come.sum(axis=1)
+        score[texts] += sizes[at] + np.log10(total)
+        more = cut.count[texts] > j + 1
+        ahead[at[more] + 1] = (come / total[:, None])[more]
+    for j in range(most - 1, 0, -1):
+        at = cut.head[cut.count > j] + j
+        back = np.einsum("nij,nj->ni", through[at], later[at])
+        later[at - 1] = back / back.sum(axis=1, keepdims=True)
+    return ahead, later, score
 
 
 def log_likelihoods(model: Markov, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log10 probability of each word sequence, by the scaled forward recursion over its full length."""
-    order, starts, running = _by_length(first)
-    total = np.zeros(len(starts))
-    state = np.tile(model.first, (len(starts), 1))
-    for t, n in enumerate(running.tolist()):
-        state = (state[:n] @ model.after if t else state[:n]) * model.emits[words[starts[:n] + t]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
-        total[:n] += np.log10(scale)
-    out = np.empty(len(starts))
-    out[order] = total
-    return out
+    return _passed_on(model, words, Stretches(first))[2]
 
 
 def expected_counts(model: Markov, words: np.ndarray, first: np.ndarray) -> Markov:
     """Expected uses of every parameter in the sequences, by the forward-backward recursion."""
-    _, starts, running = _by_length(first)
+    cut = Stretches(first)
+    before, later, _ = _passed_on(model, words, cut)
+    before, later = before[cut.order], later[cut.order]
+    goes_on = (cut.order + 1 < (cut.head + cut.count)[cut.text[cut.order]])[:, None]
     ahead, scales = [], []
-    for t, n in enumerate(running.tolist()):
-        state = (ahead[-1][:n] @ model.after if t else np.tile(model.first, (n, 1))) * model.emits[words[starts[:n] + t]]
-        scales.append(state.sum(axis=1))
-        ahead.append(state / scales[-1][:, None])
+    for t, n in enumerate(cut.running):
+        state = (ahead[-1][:n] @ model.after if t else before) * model.emits[words[cut.starts[:n] + t]]
+        scales.append(state.sum(axis=1, keepdims=True))
+        ahead.append(state / scales[-1])
     weights = np.zeros((len(words), len(model.first)))
     moves = np.zeros_like(model.after)
     back = np.ones((0, len(model.first)))
-    for t in range(len(running) - 1, -1, -1):
-        n, later = running[t], len(back)
-        behind = np.ones((n, len(model.first)))
-        if later:
-            come = back * model.emits[words[starts[:later] + t + 1]] / scales[t + 1][:, None]
-            moves += ahead[t][:later].T @ come
-            behind[:later] = come @ model.after.T
+    for t in range(len(cut.running) - 1, -1, -1):
+        n, still = cut.running[t], len(back)
+        behind = np.empty((n, len(model.first)))
+        # Stretches that end here look on to the next one of their text.
+        ends = later[still:n] @ model.after.T
+        total = (ahead[t][still:] * ends).sum(axis=1, keepdims=True)
+        behind[still:] = ends / total
+        moves += (ahead[t][still:] / total * goes_on[still:n]).T @ later[still:n]
+        if still:
+            come = back * model.emits[words[cut.starts[:still] + t + 1]] / scales[t + 1]
+            moves += ahead[t][:still].T @ come
+            behind[:still] = come @ model.after.T
         back = behind
-        weights[starts[:n] + t] = ahead[t] * back
-    begin = weights[starts[: running[0]]].sum(axis=0) if len(running) else np.zeros(len(model.first))
+        weights[cut.starts[:n] + t] = ahead[t] * back
     emits = np.stack([np.bincount(words, w, len(model.emits)) for w in weights.T], axis=1)
-    return Markov(begin, moves * model.after, emits)
+    return Markov(weights[first[:-1]].sum(axis=0), moves * model.after, emits)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -105,22 +142,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def _looked_up(words: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The figures of each word, from tables of sorted words and their figures; zeros for words in none."""
-    out = np.zeros((len(words), tables[0][1].shape[1]))
-    for known, figures in tables:
-        if len(known):
-            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-            hit = known[at] == words
-            out[hit] = figures[at[hit]]
-    return out
-
-
-def _attached(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words and figures that came along with a piece's texts, by word."""
-    rows = column.flatten()
-    words, first = np.unique(rows.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
-    return words, np.stack([rows.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(width)], axis=1).astype(float)
+def _place(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word stands among the sorted ``known`` ones; their number if it is none of them."""
+    at = np.searchsorted(known, words)
+    return np.where(np.append(known, 0)[at] == words, at, len(known)) if len(known) else at
 
 
 def _emissions(figures: np.ndarray, in_state: np.ndarray, n: float, v: float) -> np.ndarray:
@@ -133,6 +158,61 @@ def _emissions(figures: np.ndarray, in_state: np.ndarray, n: float, v: float) ->
     return (of_state + 0.5) / (n + 0.5 * (v + 1))
 
 
+def _by_word(rows: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a small table in order, and their figures."""
+    found = rows.select("word", *names).toPandas().sort_values("word")
+    return found["word"].to_numpy(np.int64), found[names].to_numpy(float)
+
+
+def _learn(texts: DataFrame, counts: DataFrame, n: int, states: int, rounds: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """First states, moves, and a table of every word's count ``c`` and expected count by state (``s0``, ...)."""
+    names = [f"s{k}" for k in range(states)]
+    known, c = _by_word(counts.orderBy(F.desc("c"), "word").limit(LEARNED_FIRST), ["c"])
+    # The last line stands for all rarer words together.
+    c = np.append(c[:, 0], n - c.sum())
+    spread = mixed(np.append(known, 0).view(np.uint64)[:, None] + np.arange(1, states + 1, dtype=np.uint64)) % np.uint64(1000)
+    emits = c[:, None] * (0.2 + 1.6 * spread / 1000) / states
+    begin, after = np.full(states, 1 / states), np.full((states, states), 0.05 / max(1, states - 1))
+    np.fill_diagonal(after, 0.95 if states > 1 else 1.0)
+    for turn in range(rounds):
+        last = turn == rounds - 1
+        model = Markov(begin, after, _emissions(np.column_stack([c, emits]), emits.sum(axis=0), n, len(c)))
+        sent = texts.sparkSession.sparkContext.broadcast((known, model))
+
+        def count(batches: Iterator[pa.RecordBatch], sent=sent, last=last) -> Iterator[pa.RecordBatch]:
+            known, model = sent.value
+            uses, shared = np.zeros((len(known) + 1, 1 + states)), np.zeros((1 + states, 1 + states))
+            schema = ["kind", "word", "c", *names]
+            # Single precision halves what is sent; Spark adds up in double precision.
+            as_batch = lambda kind, words, x: pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), kind, np.int32)), pa.array(words), pa.array(x[:, 0].astype(np.int64)), *map(pa.array, x[:, 1:].T.astype(np.float32))], schema)
+            for batch in batches:
+                for piece in pieces(batch, "text"):
+                    hashes, first = tokens(piece.column("text"))
+                    different, _, which = distinct(hashes.view(np.int64))
+                    place = _place(known, different)
+                    found = expected_counts(model._replace(emits=model.emits[place]), which, first)
+                    new = np.column_stack([np.bincount(which, minlength=len(different)), found.emits])
+                    rare = place == len(known)
+                    np.add.at(uses, place, new)
+                    shared[:, 1:] += np.vstack([found.first, found.after])
+                    if last:
+                        yield as_batch(0, different[rare], new[rare])
+            yield as_batch(0, known, uses[:-1])
+            yield as_batch(1, np.arange(2 + states), np.vstack([shared, uses[-1:]]))
+
+        schema = f"kind int, word long, c long, {', '.join(f'{x} float' for x in names)}"
+        found = texts.select("text").mapInArrow(count, schema).groupBy("kind", "word").agg(*(F.sum(x).alias(x) for x in ("c", *names)))
+        found = write_table(found, f"{output_dir(texts.sparkSession, 'language_model')}/round_{turn}")
+        moves = _by_word(found.where("kind = 1"), names)[1]
+        if n:
+            if not last:
+                emits = np.vstack([_by_word(found.where("kind = 0"), names)[1], moves[-1:]])
+            moves = moves[:-1] + 1
+            begin, after = moves[0] / moves[0].sum(), moves[1:] / moves[1:].sum(axis=1, keepdims=True)
+    return begin, after, found.where("kind = 0 and c > 0").drop("kind")
+
+
 def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str = "text", states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Score every text by a model learned from the rows where ``learns`` is true.
 
@@ -145,107 +225,53 @@ def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str =
     word is unseen.
 
     The figures of the 262,144 most frequent words are broadcast. Those of all
-    other words stay in a table, which is joined to the texts in every round.
+    other words stay in a table, which is joined once to the texts that hold them.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    counts = word_counts(rows.where("learns")).checkpoint()
+    learned = rows.where("learns")
+    counts = word_counts(learned).checkpoint()
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = np.sort(counts.orderBy(F.desc("c"), "word").limit(FREQUENT).select("word").toPandas()["word"].to_numpy(np.int64))
-    sent_words = docs.sparkSession.sparkContext.broadcast(frequent)
-    # The texts stay dealt out by row, so that a round only moves the figures of rarer words.
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    texts = rows.withColumn("row", F.monotonically_increasing_id()).repartition(parts, "row").sortWithinPartitions("row").persist(StorageLevel.DISK_ONLY)
+    begin, after, table = _learn(learned, counts, n, states, max(1, rounds))
+    names = ["c", *(f"s{k}" for k in range(states))]
+    in_state = np.array(table.agg(*(F.coalesce(F.sum(x), F.lit(0.0)) for x in names[1:])).first(), float)
+    frequent, figures = _by_word(table.orderBy(F.desc("c"), "word").limit(FREQUENT), names)
+    sent = docs.sparkSession.sparkContext.broadcast((begin, after, frequent, figures))
 
     def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value[2]
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, first = tokens(piece.column("text"))
-                signed = hashes.view(np.int64)
-                rare = np.flatnonzero(~np.isin(signed, sent_words.value))
+                hashes = hashes.view(np.int64)
+                rare = np.flatnonzero(_place(known, hashes) == len(known))
                 at = np.searchsorted(first, rare, "right") - 1
-                yield pa.RecordBatch.from_arrays([piece.column("row").take(pa.array(at)), piece.column("learns").take(pa.array(at)), pa.array(signed[rare])], ["row", "learns", "word"])
-
-    places = texts.select("row", "learns", "text").mapInArrow(rarer, "row long, learns boolean, word long").distinct().checkpoint()
-    names = ["c", *(f"s{k}" for k in range(states))]
-
-    def with_figures(some: DataFrame, table: DataFrame, places: DataFrame) -> DataFrame:
-        more = places.join(table.select("word", *names), "word").groupBy("row").agg(F.collect_list(F.struct("word", *names)).alias("figures"))
-        return some.join(more, "row", "left")
-
-    def split(table: DataFrame) -> tuple[np.ndarray, DataFrame]:
-        """Figures of the frequent words, and the table of all others."""
-        common = table.where("often").toPandas().sort_values("word")
-        return common[names].to_numpy(float), table.where("not often")
-
-    often = docs.sparkSession.createDataFrame(pd.DataFrame({"word": frequent}), "word long").withColumn("often", F.lit(True))
-    spread = lambda k: 0.2 + 1.6 * F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000
-    table = counts.join(F.broadcast(often), "word", "left").select(
-        "word", F.coalesce("often", F.lit(False)).alias("often"), F.col("c").cast("double").alias("c"), *((F.col("c") * spread(k) / states).alias(f"s{k}") for k in range(states))
-    ).checkpoint()
-    in_state = np.array(table.agg(*(F.coalesce(F.sum(x), F.lit(0.0)) for x in names[1:])).first(), float)
-    begin, after = np.full(states, 1 / states), np.full((states, states), 0.05 / max(1, states - 1))
-    np.fill_diagonal(after, 0.95 if states > 1 else 1.0)
-    common, others = split(table)
-    for _ in range(rounds):
-        sent = docs.sparkSession.sparkContext.broadcast((begin, after, common, in_state))
-
-        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            begin, after, common, in_state = sent.value
-            known = sent_words.value
-            total, shared = np.zeros((len(known), 1 + states)), np.zeros((1 + states, 1 + states))
-            schema = ["kind", "word", *names]
-            as_batch = lambda kind, words, x: pa.RecordBatch.from_arrays([pa.array(np.full(len(words), kind, np.int32)), pa.array(words), pa.array(x[:, 0].copy()), *(pa.array(y) for y in x[:, 1:].T.astype(np.float32))], schema)
-            for batch in batches:
-                for piece in pieces(batch, "text"):
-                    hashes, first = tokens(piece.column("text"))
-                    cuts = np.unique(np.concatenate([first, np.arange(0, len(hashes), SEGMENT)]))
-                    different, _, which = distinct(hashes.view(np.int64))
-                    figures = _looked_up(different, (known, common), _attached(piece.column("figures"), 1 + states))
-                    found = expected_counts(Markov(begin, after, _emissions(figures, in_state, n, v)), which, cuts)
-                    new = np.column_stack([np.bincount(which, minlength=len(different)), found.emits])
-                    at = np.minimum(np.searchsorted(known, different), len(known) - 1)
-                    hit = known[at] == different
-                    total[at[hit]] += new[hit]
-                    shared[:, 1:] += np.vstack([found.first, found.after])
-                    yield as_batch(0, different[~hit], new[~hit])
-            used = np.flatnonzero(total[:, 0])
-            yield as_batch(1, known[used], total[used])
-            yield as_batch(2, np.arange(1 + states), shared)
-
-        learned = with_figures(texts.where("learns"), others, places.where("learns")).select("text", "figures")
-        # Single precision halves what is sent; Spark adds up in double precision.
-        schema = f"kind int, word long, c double, {', '.join(f'{x} float' for x in names[1:])}"
-        found = learned.mapInArrow(count, schema).groupBy("kind", "word").agg(*(F.sum(x).alias(x) for x in names)).checkpoint()
-        moves = found.where("kind = 2").toPandas().sort_values("word")[names[1:]].to_numpy(float)
-        if not len(moves):
-            break
-        table = found.where("kind < 2").withColumn("often", F.col("kind") == 1)
-        in_state = np.array(table.agg(*(F.sum(x) for x in names[1:])).first() if n else in_state, float)
-        moves += 1
-        begin, after = moves[0] / moves[0].sum(), moves[1:] / moves[1:].sum(axis=1, keepdims=True)
-        common, others = split(table)
-        # Spark deletes a finished round's shuffle files once the JVM has collected their owners.
-        del found, learned
-        docs.sparkSession.sparkContext._jvm.System.gc()
-    sent = docs.sparkSession.sparkContext.broadcast((begin, after, common, in_state))
+                yield pa.RecordBatch.from_arrays([piece.column("key").take(pa.array(at)), pa.array(hashes[rare])], ["key", "word"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begin, after, common, in_state = sent.value
+        begin, after, known, figures = sent.value
+        unseen = np.zeros((1, 1 + states))
         for batch in batches:
             for piece in pieces(batch, "text"):
                 hashes, first = tokens(piece.column("text"))
                 different, _, which = distinct(hashes.view(np.int64))
-                figures = _looked_up(different, (sent_words.value, common), _attached(piece.column("figures"), 1 + states))
+                # The figures that came along with the texts hold each rarer word once or more.
+                came = piece.column("figures").flatten()
+                rare, at = np.unique(came.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+                more = np.stack([came.field(k + 1).to_numpy(zero_copy_only=False)[at] for k in range(1 + states)], axis=1)
+                of_word = np.vstack([figures, unseen])[_place(known, different)] + np.vstack([more, unseen])[_place(rare, different)]
                 per_text = lambda x, first=first, which=which: np.add.reduceat(x[which], first[:-1])
-                base = np.log10((figures[:, 0] + 0.5) / (n + 0.5 * (v + 1)))
-                score = log_likelihoods(Markov(begin, after, _emissions(figures, in_state, n, v)), which, first)
-                numbers = [np.diff(first), per_text((figures[:, 0] > 0).astype(np.int64)), np.full(len(piece), n, np.int64), per_text(base), score]
+                base = np.log10((of_word[:, 0] + 0.5) / (n + 0.5 * (v + 1)))
+                score = log_likelihoods(Markov(begin, after, _emissions(of_word, in_state, n, v)), which, first)
+                numbers = [np.diff(first), per_text((of_word[:, 0] > 0).astype(np.int64)), np.full(len(piece), n, np.int64), per_text(base), score]
                 held_out = pc.invert(piece.column("learns"))
                 yield pa.RecordBatch.from_arrays([piece.column("id"), held_out, *map(pa.array, numbers)], [id, *SCORES])
 
+    # Repeated rows share a key, and with it their rarer words.
+    keyed = rows.withColumn("key", F.xxhash64("id", "text"))
+    places = keyed.select("key", "text").mapInArrow(rarer, "key long, word long").distinct()
+    single = [F.col("c"), *(F.col(x).cast("float").alias(x) for x in names[1:])]
+    attached = places.join(table.select("word", *single), "word").groupBy("key").agg(F.collect_list(F.struct("word", *names)).alias("figures"))
     kind = docs.schema[id].dataType.simpleString()
     schema = f"`{id}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = with_figures(texts, others, places).select("id", "learns", "text", "figures").mapInArrow(scan, schema).checkpoint()
-    texts.unpersist()
-    return scored
+    return keyed.join(attached, "key", "left").select("id", "learns", "text", "figures").mapInArrow(scan, schema).checkpoint()
