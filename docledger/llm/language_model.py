@@ -24,7 +24,7 @@ from docledger.sources.tables import output_dir, shared_dir, write_table
 STATES = 4
 ROUNDS = 6
 # Words with probabilities of their own from the first round on, and words whose final ones are broadcast.
-LEARNED_FIRST = 1 << 16
+LEARNED_FIRST = (1 << 16) - 1
 FREQUENT = 1 << 18
 STRETCH = 256
 SCORES = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -61,21 +61,34 @@ class Stretches:
         starts = first[self.text] + (np.arange(len(self.text)) - self.head[self.text]) * STRETCH
         lengths = np.minimum(STRETCH, first[self.text + 1] - starts)
         self.order = np.argsort(-lengths, kind="stable")
-        self.starts = starts[self.order]
-        self.running = np.searchsorted(-lengths[self.order], -np.arange(lengths.max(initial=0)), "left").tolist()
+        running = np.searchsorted(-lengths[self.order], -np.arange(lengths.max(initial=0)), "left")
+        # Each step's words lie side by side: where they come from, and where the steps begin and end.
+        ends = np.cumsum(running)
+        self.places = starts[self.order][np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - running, running)] + np.repeat(np.arange(len(running)), running)
+        self.steps = list(zip((ends - running).tolist(), ends.tolist(), strict=True))
 
 
-def _passed_on(model: Markov, words: np.ndarray, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _by_step(model: Markov, words: np.ndarray, cut: Stretches) -> np.ndarray:
+    """The chance of each word in every state (rows), in the order of the steps."""
+    return np.ascontiguousarray(model.emits.T)[:, words[cut.places]]
+
+
+def _passed_on(model: Markov, chance: np.ndarray, cut: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """State probabilities ahead of each stretch, weights of the states after it, and log10 probability of each text."""
-    k, m = len(model.first), len(cut.starts)
-    steps, size = np.tile(np.eye(k), (m, 1, 1)), np.zeros(m)
-    for t, n in enumerate(cut.running):
-        step = (steps[:n] * model.emits[words[cut.starts[:n] + t]][:, None, :]) @ model.after
-        total = step.sum(axis=(1, 2))
-        steps[:n] = step / total[:, None, None]
-        size[:n] += np.log10(total)
-    through, sizes = np.empty_like(steps), np.empty_like(size)
-    through[cut.order], sizes[cut.order] = steps, size
+    k, m = len(model.first), len(cut.order)
+    # From each state (first axis) to each state (second) through a whole stretch.
+    steps, size = np.repeat(np.eye(k, dtype=chance.dtype)[:, :, None], m, axis=2), np.zeros(m)
+    for t, (a, b) in enumerate([*cut.steps, (0, m)]):
+        n = b - a
+        if t < len(cut.steps):
+            steps[:, :, :n] = model.after.T @ (steps[:, :, :n] * chance[:, a:b])
+        # Sixteen chances multiplied are still far above the smallest number.
+        if t % 16 == 15 or t == len(cut.steps):
+            total = steps[:, :, :n].sum(axis=(0, 1))
+            steps[:, :, :n] /= total
+            size[:n] += np.log10(total)
+    through, sizes = np.empty((m, k, k)), np.empty_like(size)
+    through[cut.order], sizes[cut.order] = steps.transpose(2, 0, 1), size
     ahead, later, score = np.tile(model.first, (m, 1)), np.ones((m, k)), np.zeros(len(cut.count))
     most = int(cut.count.max(initial=0))
     for j in range(most):
@@ -95,39 +108,43 @@ def _passed_on(model: Markov, words: np.ndarray, cut: Stretches) -> tuple[np.nda
 
 def log_likelihoods(model: Markov, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log10 probability of each word sequence, by the scaled forward recursion over its full length."""
-    return _passed_on(model, words, Stretches(first))[2]
+    cut = Stretches(first)
+    return _passed_on(model, _by_step(model, words, cut), cut)[2]
 
 
 def expected_counts(model: Markov, words: np.ndarray, first: np.ndarray) -> Markov:
     """Expected uses of every parameter in the sequences, by the forward-backward recursion."""
     cut = Stretches(first)
-    before, later, _ = _passed_on(model, words, cut)
-    before, later = before[cut.order], later[cut.order]
-    goes_on = (cut.order + 1 < (cut.head + cut.count)[cut.text[cut.order]])[:, None]
-    ahead, scales = [], []
-    for t, n in enumerate(cut.running):
-        state = (ahead[-1][:n] @ model.after if t else before) * model.emits[words[cut.starts[:n] + t]]
-        scales.append(state.sum(axis=1, keepdims=True))
-        ahead.append(state / scales[-1])
-    weights = np.zeros((len(words), len(model.first)))
-    moves = np.zeros_like(model.after)
-    back = np.ones((0, len(model.first)))
-    for t in range(len(cut.running) - 1, -1, -1):
-        n, still = cut.running[t], len(back)
-        behind = np.empty((n, len(model.first)))
+    chance = _by_step(model, words, cut)
+    before, later, _ = _passed_on(model, chance, cut)
+    before, later = before[cut.order].T.astype(chance.dtype), later[cut.order].T.astype(chance.dtype)
+    goes_on = cut.order + 1 < (cut.head + cut.count)[cut.text[cut.order]]
+    ahead, scales = np.empty_like(chance), np.empty_like(chance[0])
+    state = before
+    for a, b in cut.steps:
+        state = (model.after.T @ state[:, : b - a] if a else before) * chance[:, a:b]
+        scales[a:b] = state.sum(axis=0)
+        state /= scales[a:b]
+        ahead[:, a:b] = state
+    weights, moves = np.empty_like(chance), np.zeros_like(model.after)
+    come = chance[:, :0]
+    for a, b in reversed(cut.steps):
+        n, still = b - a, come.shape[1]
+        back = np.empty((len(model.first), n), chance.dtype)
         # Stretches that end here look on to the next one of their text.
-        ends = later[still:n] @ model.after.T
-        total = (ahead[t][still:] * ends).sum(axis=1, keepdims=True)
-        behind[still:] = ends / total
-        moves += (ahead[t][still:] / total * goes_on[still:n]).T @ later[still:n]
-        if still:
-            come = back * model.emits[words[cut.starts[:still] + t + 1]] / scales[t + 1]
-            moves += ahead[t][:still].T @ come
-            behind[:still] = come @ model.after.T
-        back = behind
-        weights[cut.starts[:n] + t] = ahead[t] * back
-    emits = np.stack([np.bincount(words, w, len(model.emits)) for w in weights.T], axis=1)
-    return Markov(weights[first[:-1]].sum(axis=0), moves * model.after, emits)
+        ends = model.after @ later[:, still:n]
+        total = (ahead[:, a + still : b] * ends).sum(axis=0)
+        back[:, still:] = ends / total
+        moves += (ahead[:, a + still : b] / total * goes_on[still:n]) @ later[:, still:n].T
+        moves += ahead[:, a : a + still] @ come.T
+        back[:, :still] = model.after @ come
+        weights[:, a:b] = ahead[:, a:b] * back
+        come = back * chance[:, a:b] / scales[a:b]
+    begin = np.zeros(len(model.first))
+    if cut.steps:
+        begin = weights[:, : cut.steps[0][1]] @ (cut.order == cut.head[cut.text[cut.order]])
+    emits = np.stack([np.bincount(words[cut.places], w, len(model.emits)) for w in weights], axis=1)
+    return Markov(begin, moves * model.after, emits)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -135,7 +152,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", 16_000_000):
+            for piece in pieces(batch, "text"):
                 different, _, which = distinct(tokens(piece.column("text"))[0])
                 yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(np.bincount(which))], ["word", "c"])
 
@@ -148,6 +165,30 @@ def _place(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, 0)[at] == words, at, len(known)) if len(known) else at
 
 
+def _encoded(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """The texts as places of their words among ``known``, two bytes each, so that no round has to split them again."""
+    sent = texts.sparkSession.sparkContext.broadcast(known)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                hashes, first = tokens(piece.column("text"))
+                different, _, which = distinct(hashes.view(np.int64))
+                data = _place(sent.value, different).astype(np.uint16)[which]
+                binary = pa.Array.from_buffers(pa.large_binary(), len(piece), [None, pa.py_buffer(2 * first), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([binary.cast(pa.binary())], ["words"])
+
+    return write_table(texts.select("text").mapInArrow(encode, "words binary"), f"{output_dir(texts.sparkSession, 'language_model')}/words")
+
+
+def _decoded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all texts' words end to end, and where each text begins."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    first = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 2
+    return np.frombuffer(data, np.uint16)[first[0] : first[-1]], first - first[0]
+
+
 def _emissions(figures: np.ndarray, in_state: np.ndarray, n: float, v: float) -> np.ndarray:
     """Probability of words in each state, from their count and expected count by state.
 
@@ -174,42 +215,47 @@ def _learn(texts: DataFrame, counts: DataFrame, n: int, states: int, rounds: int
     emits = c[:, None] * (0.2 + 1.6 * spread / 1000) / states
     begin, after = np.full(states, 1 / states), np.full((states, states), 0.05 / max(1, states - 1))
     np.fill_diagonal(after, 0.95 if states > 1 else 1.0)
+    names, schema = ["c", *names], f"kind int, word long, c long, {', '.join(f'{x} float' for x in names)}"
+    # Single precision halves what is sent; Spark adds up in double precision.
+    as_batch = lambda kind, words, x: pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(words), kind, np.int32)), pa.array(words), pa.array(x[:, 0].astype(np.int64)), *map(pa.array, x[:, 1:].T.astype(np.float32))], ["kind", "word", *names])
+    encoded = _encoded(texts, known)
     for turn in range(rounds):
         last = turn == rounds - 1
-        model = Markov(begin, after, _emissions(np.column_stack([c, emits]), emits.sum(axis=0), n, len(c)))
-        sent = texts.sparkSession.sparkContext.broadcast((known, model))
+        chance = _emissions(np.column_stack([c, emits]), emits.sum(axis=0), n, len(c))
+        # Only the ratio between states matters here, so the greatest chance of each word is set to one.
+        model = Markov(*(x.astype(np.float32) for x in (begin, after, chance / chance.max(axis=1, keepdims=True))))
+        sent = texts.sparkSession.sparkContext.broadcast(model)
 
-        def count(batches: Iterator[pa.RecordBatch], sent=sent, last=last) -> Iterator[pa.RecordBatch]:
-            known, model = sent.value
+        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             uses, shared = np.zeros((len(known) + 1, 1 + states)), np.zeros((1 + states, 1 + states))
-            schema = ["kind", "word", "c", *names]
-            # Single precision halves what is sent; Spark adds up in double precision.
-            as_batch = lambda kind, words, x: pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words), kind, np.int32)), pa.array(words), pa.array(x[:, 0].astype(np.int64)), *map(pa.array, x[:, 1:].T.astype(np.float32))], schema)
+            for batch in batches:
+                for piece in pieces(batch, "words", 1_500_000):
+                    found = expected_counts(sent.value, *_decoded(piece.column("words")))
+                    uses[:, 1:] += found.emits
+                    shared[:, 1:] += np.vstack([found.first, found.after])
+            yield as_batch(0, np.arange(len(uses)), uses)
+            yield as_batch(1, np.arange(1 + states), shared)
+
+        def count_each(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            model, shared = sent.value, np.zeros((1 + states, 1 + states))
             for batch in batches:
                 for piece in pieces(batch, "text"):
                     hashes, first = tokens(piece.column("text"))
                     different, _, which = distinct(hashes.view(np.int64))
-                    place = _place(known, different)
-                    found = expected_counts(model._replace(emits=model.emits[place]), which, first)
-                    new = np.column_stack([np.bincount(which, minlength=len(different)), found.emits])
-                    rare = place == len(known)
-                    np.add.at(uses, place, new)
+                    found = expected_counts(model._replace(emits=model.emits[_place(known, different)]), which, first)
                     shared[:, 1:] += np.vstack([found.first, found.after])
-                    if last:
-                        yield as_batch(0, different[rare], new[rare])
-            yield as_batch(0, known, uses[:-1])
-            yield as_batch(1, np.arange(2 + states), np.vstack([shared, uses[-1:]]))
+                    yield as_batch(0, different, np.column_stack([np.bincount(which, minlength=len(different)), found.emits]))
+            yield as_batch(1, np.arange(1 + states), shared)
 
-        schema = f"kind int, word long, c long, {', '.join(f'{x} float' for x in names)}"
-        found = texts.select("text").mapInArrow(count, schema).groupBy("kind", "word").agg(*(F.sum(x).alias(x) for x in ("c", *names)))
+        found = texts.select("text").mapInArrow(count_each, schema) if last else encoded.mapInArrow(count, schema)
+        found = found.groupBy("kind", "word").agg(*(F.sum(x).alias(x) for x in names))
         found = write_table(found, f"{output_dir(texts.sparkSession, 'language_model')}/round_{turn}")
-        moves = _by_word(found.where("kind = 1"), names)[1]
         if n:
-            if not last:
-                emits = np.vstack([_by_word(found.where("kind = 0"), names)[1], moves[-1:]])
-            moves = moves[:-1] + 1
+            moves = _by_word(found.where("kind = 1"), names[1:])[1] + 1
             begin, after = moves[0] / moves[0].sum(), moves[1:] / moves[1:].sum(axis=1, keepdims=True)
+            if not last:
+                emits = _by_word(found.where("kind = 0"), names[1:])[1]
     return begin, after, found.where("kind = 0 and c > 0").drop("kind")
 
 
