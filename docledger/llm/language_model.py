@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.llm.resampling import lowest_drawn
 from docledger.llm.text_arrays import distinct, mixed, pieces, word_hashes, words
 from docledger.sources.tables import output_dir, shared_dir, write_table
 
@@ -205,10 +206,17 @@ def _by_word(rows: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]
     return found["word"].to_numpy(np.int64), found[names].to_numpy(float)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words that occur most often, at most ``limit`` of them; of equally frequent ones all or none."""
+    if counts.count() <= limit:
+        return counts
+    return counts.where(F.col("c") > lowest_drawn(counts, F.col("c"), limit + 1))
+
+
 def _learn(texts: DataFrame, counts: DataFrame, n: int, states: int, rounds: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """First states, moves, and a table of every word's count ``c`` and expected count by state (``s0``, ...)."""
     names = [f"s{k}" for k in range(states)]
-    known, c = _by_word(counts.orderBy(F.desc("c"), "word").limit(LEARNED_FIRST), ["c"])
+    known, c = _by_word(_most_frequent(counts, LEARNED_FIRST), ["c"])
     # The last line stands for all rarer words together.
     c = np.append(c[:, 0], n - c.sum())
     spread = mixed(np.append(known, 0).view(np.uint64)[:, None] + np.arange(1, states + 1, dtype=np.uint64)) % np.uint64(1000)
@@ -270,7 +278,7 @@ def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str =
     ones and those without an id included. With nothing to learn from, every
     word is unseen.
 
-    The figures of the 262,144 most frequent words are broadcast. Those of all
+    The figures of the most frequent words, 262,144 at most, are broadcast. Those of all
     other words stay in a table, which is joined once to the texts that hold them.
     """
     shared_dir(docs.sparkSession)
@@ -281,7 +289,7 @@ def score_texts(docs: DataFrame, learns: Column, id: str = "doc_id", text: str =
     begin, after, table = _learn(learned, counts, n, states, max(1, rounds))
     names = ["c", *(f"s{k}" for k in range(states))]
     in_state = np.array(table.agg(*(F.coalesce(F.sum(x), F.lit(0.0)) for x in names[1:])).first(), float)
-    frequent, figures = _by_word(table.orderBy(F.desc("c"), "word").limit(FREQUENT), names)
+    frequent, figures = _by_word(_most_frequent(table, FREQUENT), names)
     sent = docs.sparkSession.sparkContext.broadcast((begin, after, frequent, figures))
 
     def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
