@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` ends a pattern, as ``$`` would let a final line feed pass.
 # An integer written as plain decimal digits, optionally negative.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A sale date written day-first with one or two digit day and month.
-DAY_FIRST_DATE_TEXT = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DAY_FIRST_DATE_TEXT = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 # The parse pattern for that form; it accepts padded and unpadded parts.
 DAY_FIRST_DATE_FORMAT = "d-M-yyyy"
 
@@ -35,7 +36,7 @@ def json_text(value: Column) -> Column:
 def json_long(value: Column) -> Column:
     """A JSON integer, or a string of decimal digits, as ``bigint``; anything else is null."""
     text = F.try_variant_get(value, "$", "string")
-    quoted = json_is(value, "STRING") & text.rlike("^[0-9]+$")
+    quoted = json_is(value, "STRING") & text.rlike(r"^[0-9]+\z")
     return F.when(json_is(value, "BIGINT") | quoted, text.try_cast("bigint"))
 
 

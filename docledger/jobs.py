@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from docledger import schemas
 from docledger.operators import admission, groups, lookups, sales
 from docledger.operators import changes as ch
+from docledger.operators.numbering import numbered
 from docledger.plans import changes as plans
-from docledger.plans import incremental, ingest, render, reports
+from docledger.plans import incremental, ingest, ranges, render, reports
 from docledger.sources import documents, tables
+from docledger.sources.versions import Versions
 from docledger.streaming import changes as stream_changes
 from docledger.streaming import sales as stream_sales
 
@@ -492,22 +494,33 @@ def update_control_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish_changes_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Publish new snapshots with accepted changes; rejected ones go to quarantine."""
-    verdicts, parents, children = _verdicts(spark, root)
-    out = tables.output_dir(spark, "publish_changes_quarantine")
+def _publish(
+    spark: SparkSession, published: str, verdicts: DataFrame, parents: DataFrame, children: DataFrame, **more: DataFrame
+) -> DataFrame:
+    """Publish both new snapshots together as the next version under ``published``; return their rows."""
+    done = Versions(spark, published)
     new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
-    p = tables.write_table(new_parents, f"{out}/casamatriz")
-    c = tables.write_table(new_children, f"{out}/casahija")
-    tables.write_table(verdicts.where(~F.col("accepted")).select("seq", "reason"), f"{out}/quarantine")
-    return plans.snapshot_rows(p, c)
+    version = done.publish({"casamatriz": new_parents, "casahija": new_children, **more})
+    return plans.snapshot_rows(*(done.read(version, name, schemas.TABLES[name]) for name in ("casamatriz", "casahija")))
+
+
+def publish_changes_quarantine(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """Publish new snapshots with accepted changes; rejected ones go to quarantine.
+
+    ``published`` is the folder whose last version readers use. All three tables
+    appear there at once, so a stop midway leaves the version before as the last.
+    """
+    verdicts, parents, children = _verdicts(spark, root)
+    rejected = verdicts.where(~F.col("accepted")).select("seq", "reason")
+    published = published or tables.output_dir(spark, "publish_changes_quarantine")
+    return _publish(spark, published, verdicts, parents, children, quarantine=rejected)
 
 
 class RejectedChanges(RuntimeError):
     """Raised by the all-or-nothing publish when any change is rejected."""
 
 
-def publish_changes_fail(spark: SparkSession, root: str) -> DataFrame:
+def publish_changes_fail(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
     """All-or-nothing publish: fail and write nothing if any change is rejected.
 
     An update or delete of a missing row (``NO_SUCH_ROW``) matches nothing and is
@@ -520,11 +533,7 @@ def publish_changes_fail(spark: SparkSession, root: str) -> DataFrame:
     bad = verdicts.where(~F.col("accepted") & (F.col("reason") != "NO_SUCH_ROW")).count()
     if bad:
         raise RejectedChanges(f"{bad} changes were rejected; nothing was published")
-    out = tables.output_dir(spark, "publish_changes_fail")
-    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
-    p = tables.write_table(new_parents, f"{out}/casamatriz")
-    c = tables.write_table(new_children, f"{out}/casahija")
-    return plans.snapshot_rows(p, c)
+    return _publish(spark, published or tables.output_dir(spark, "publish_changes_fail"), verdicts, parents, children)
 
 
 def snapshot_as_of(spark: SparkSession, root: str, upto=SNAPSHOT_SEQ) -> DataFrame:
@@ -537,6 +546,74 @@ def snapshot_as_of(spark: SparkSession, root: str, upto=SNAPSHOT_SEQ) -> DataFra
     return plans.snapshot_rows(p, c)
 
 
+def admission_by_seq_range(spark: SparkSession, root: str, state: str | None = None, n: int | None = None) -> DataFrame:
+    """Admit the log range by range; each call goes on from the last finished range.
+
+    Verdicts and snapshots of every range are kept in ``state``, by default a folder
+    that belongs to the job and its log.
+    """
+    cambios, parents, children = _hierarchy(spark, root)
+    state = state or tables.state_dir(spark, "admission_by_seq_range", tables.table_path(root, "cambios"))
+    verdicts = ranges.admit_in_ranges(cambios, parents, children, Versions(spark, state), n)
+    return verdicts.select("seq", "accepted", "reason")
+
+
+def admit_changes_partitioned(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """Admit a log that is mostly about one parent in ``n`` consecutive ranges of ``seq``."""
+    _, parents, children = _hierarchy(spark, root)
+    done = Versions(spark, tables.output_dir(spark, "admit_changes_partitioned"))
+    verdicts = ranges.admit_in_ranges(tables.read(spark, root, "cambios_concentrados"), parents, children, done, n)
+    return verdicts.select("seq", "accepted", "reason")
+
+
+def readmit_rejected_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge child inserts that found no room once more, after the whole log; write what comes of it."""
+    verdicts, parents, children = _verdicts(spark, root)
+    out = tables.output_dir(spark, "readmit_rejected_inserts")
+    parents, children = plans.new_snapshot(verdicts, parents, children)
+    parents, children = tables.write_table(parents, f"{out}/before/casamatriz"), tables.write_table(children, f"{out}/before/casahija")
+    retried = plans.rejected_inserts(verdicts)
+    again = tables.write_table(admission.admit(retried.drop("first_reason"), parents, children, only_touched=True), f"{out}/verdicts")
+    new_parents, new_children = plans.new_snapshot(again, parents, children)
+    tables.write_table(new_parents, f"{out}/casamatriz")
+    tables.write_table(new_children, f"{out}/casahija")
+    judged = retried.select("seq", "first_reason").join(again.select("seq", "accepted", "reason"), "seq")
+    tables.write_table(judged.where("not accepted").select("seq", "reason"), f"{out}/rejected")
+    return judged
+
+
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every capital that each parent and child has held, and the changes that began and ended it; written."""
+    verdicts, parents, children = _verdicts(spark, root)
+    out = tables.output_dir(spark, "company_history")
+    return tables.write_table(plans.company_history(verdicts, parents, children), f"{out}/history")
+
+
+def company_deltas(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """What each of ``n`` equal stretches of the log did to parents and children, published stretch by stretch.
+
+    A call that was stopped leaves its last whole version readable; the next call
+    over the same log goes on from there.
+    """
+    log, parents, children = _hierarchy(spark, root)
+    seqs = log.select("seq").distinct()
+    total, last = seqs.agg(F.count("*"), F.max("seq")).first()
+    place = tables.state_dir(spark, "company_deltas", f"{tables.table_path(root, 'cambios')} to {last}, {total} changes in {n}")
+    done, schema = Versions(spark, place), "version int, entity string, id bigint, op string, capital bigint, casapadre bigint"
+    finished = len(done.listed())
+    if finished < n:
+        places = [v * total // n for v in range(1, n + 1)]
+        at = {r.place: r.seq for r in numbered(seqs, [F.col("seq")], "place").where(F.col("place").isin(places)).collect()}
+        # A stretch without changes ends before the first of them.
+        ends = [at.get(i, -(2**63)) for i in places]
+        verdicts, _, _ = _verdicts(spark, root)
+        deltas = plans.company_deltas(plans.company_history(verdicts, parents, children), ends)
+        deltas = tables.write_table(deltas, f"{tables.output_dir(spark, 'company_deltas')}/deltas")
+        for version in range(finished + 1, n + 1):
+            done.publish({"deltas": deltas.where(F.col("version") == version)}, ends[version - 1])
+    return done.read_all("deltas", schema)
+
+
 # ---------------------------------------------------------------- ingest, audits, text
 
 
@@ -580,6 +657,18 @@ def repeated_sale_documents(spark: SparkSession, root: str) -> DataFrame:
     return ingest.repeated_sale_documents(tables.read(spark, root, "venta"))
 
 
+def sales_without_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The sale documents that stay once exact re-deliveries are set aside; all three tables are written."""
+    out = tables.output_dir(spark, "sales_without_redeliveries")
+    return ingest.sales_without_redeliveries(tables.read(spark, root, "venta"), out)
+
+
+def sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Items, units and revenue by month, client segment, product type and brand; written."""
+    mart = reports.sales_mart(_sales(spark, root), _client_dim(spark, root), _product_dim(spark, root))
+    return tables.write_table(mart, f"{tables.output_dir(spark, 'sales_mart')}/mart")
+
+
 def monthly_segment_lines(
     spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
 ) -> DataFrame:

@@ -267,10 +267,11 @@ def guard_child_increase(
 
     ``spec``: rejected when ``new > old`` and ``S - old + new > P``.
     ``as_coded``: landing exactly on the budget (``>= P``) is rejected too.
+    A child whose parent is not stored has no budget to exceed, so it passes.
     """
     updates = changes.where(_is("child", "update") & F.col("new_capital").isNotNull())
     kids = children.select("id", F.col("capitalh").alias("old"), F.col("casapadre").alias("_parent"))
-    j = updates.join(kids, "id").join(_parent_budget(parents, children, "_parent"), "_parent")
+    j = updates.join(kids, "id").join(_parent_budget(parents, children, "_parent"), "_parent", "left")
     after = F.col("S") - F.col("old") + F.col("new_capital")
     over = after >= F.col("P") if semantics == AS_CODED else after > F.col("P")
     return _verdict(j, (F.col("new_capital") > F.col("old")) & over, "UPDATE_OVER_BUDGET")

@@ -7,7 +7,7 @@ so nothing here joins back to the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.operators import changes as ch
@@ -17,19 +17,22 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("accepted")
 
 
-def new_snapshot(verdicts: DataFrame, parents: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parents and children with every accepted change applied in ``seq`` order.
+def new_snapshot(
+    verdicts: DataFrame, parents: DataFrame, children: DataFrame, order: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parents and children with every accepted change applied in ``order``, by default that of ``seq``.
 
     Only the last accepted change per key matters (the fold already judged the
     order), so this is one aggregation per table plus an anti join.
     """
     ok = accepted(verdicts)
+    order = F.col("seq") if order is None else order
 
     def last_of(entity: str) -> DataFrame:
         return (
             ok.where(F.col("entity") == entity)
             .groupBy("id")
-            .agg(F.max_by(F.struct("op", "new_capital", "parent"), F.col("seq")).alias("last"))
+            .agg(F.max_by(F.struct("op", "new_capital", "parent"), order).alias("last"))
             .select("id", "last.*")
         )
 
@@ -57,18 +60,13 @@ def snapshot_rows(parents: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
-def update_control_totals(
-    verdicts: DataFrame,
-    parents: DataFrame,
-    children: DataFrame,
-    base: DataFrame | None = None,
-) -> DataFrame:
+def update_control_totals(verdicts: DataFrame, parents: DataFrame, children: DataFrame, order: Column | None = None) -> DataFrame:
     """Control totals kept incrementally: snapshot totals plus signed deltas.
 
     Child insert ``(+new, +1)``, delete ``(-old, -1)``, update ``(new - old, 0)``,
-    summed per parent (map-side combined) and added to the snapshot totals; an
-    accepted parent insert starts a ``(0, 0)`` row and a parent delete drops it.
-    ``base`` replaces the snapshot totals when they are already stored.
+    summed per parent (map-side combined) and added to the snapshot totals. An
+    accepted parent insert starts from the stored children that already name the
+    parent, if any, and a parent delete drops the row.
     """
     ok = accepted(verdicts)
     kid = ok.where(F.col("entity") == "child")
@@ -84,14 +82,13 @@ def update_control_totals(
     last_parent = (
         ok.where(F.col("entity") == "parent")
         .groupBy(F.col("id").alias("id_casamatriz"))
-        .agg(F.max_by("op", "seq").alias("last_op"))
+        .agg(F.max_by("op", F.col("seq") if order is None else order).alias("last_op"))
     )
-    if base is None:
-        base = ch.control_totals(parents, children)
     zero = F.lit(0).cast("bigint")
-    keys = base.select("id_casamatriz").unionByName(
+    keys = parents.select(F.col("id").alias("id_casamatriz")).unionByName(
         last_parent.where(F.col("last_op") != "delete").select("id_casamatriz")
     ).distinct()
+    base = ch.control_totals(keys.select(F.col("id_casamatriz").alias("id")), children)
     return (
         keys.join(last_parent, "id_casamatriz", "left")
         .where(F.col("last_op").isNull() | (F.col("last_op") != "delete"))
@@ -105,6 +102,62 @@ def update_control_totals(
     )
 
 
+# Refusals that later deletes and capital changes may have made void.
+MAY_FIT_LATER = ("PARENT_NOT_FOUND", "INSERT_OVER_BUDGET", "TOO_MANY_CHILDREN")
+
+
+def rejected_inserts(verdicts: DataFrame) -> DataFrame:
+    """Child inserts refused for want of a parent, of budget or of a free place, as changes to judge again.
+
+    ``first_reason`` keeps why they were refused.
+    """
+    refused = verdicts.where((F.col("entity") == "child") & (F.col("op") == "insert") & F.col("reason").isin(*MAY_FIT_LATER))
+    return refused.select(
+        "seq", "entity", "op", "id", F.col("parent").alias("parent_id"), "new_capital",
+        F.col("parent").alias("new_parent_id"), F.col("reason").alias("first_reason"),
+    )
+
+
+def company_history(verdicts: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
+    """One row for every capital that a parent or child has held: ``entity, id, valid_from, valid_to, capital, casapadre``.
+
+    ``valid_from`` and ``valid_to`` are the changes that began and ended it, null
+    for rows of the snapshot and for current ones. Each accepted change of an id
+    ends what came before it, and all but deletes begin something new.
+    """
+    changed = accepted(verdicts).select(
+        "entity", "id", F.col("seq").alias("valid_from"), "op", F.col("new_capital").alias("capital"),
+        F.when(F.col("entity") == "child", F.col("parent")).alias("casapadre"),
+    )
+    stored = snapshot_rows(parents, children).withColumns({"valid_from": F.lit(None).cast("bigint"), "op": F.lit("insert")})
+    of_id = Window.partitionBy("entity", "id").orderBy(F.col("valid_from").asc_nulls_first())
+    return (
+        changed.unionByName(stored)
+        .withColumn("valid_to", F.lead("valid_from").over(of_id))
+        .where(F.col("op") != "delete")
+        .select("entity", "id", "valid_from", "valid_to", "capital", "casapadre")
+    )
+
+
+def company_deltas(history: DataFrame, ends: list[int]) -> DataFrame:
+    """What differs between consecutive versions: ``version, entity, id, op, capital, casapadre``.
+
+    ``ends`` lists the last ``seq`` of each version, from the first on. A row that
+    ends a version as it began gives none.
+    """
+    version = lambda seq: F.when(F.col(seq).isNotNull(), F.size(F.filter(F.lit(ends), lambda e: e < F.col(seq))) + 1)
+    periods = history.withColumns({"began": version("valid_from"), "ended": version("valid_to")})
+    row, keys = F.struct("capital", "casapadre"), ["version", "entity", "id"]
+    # What a version changed stood before it and ended in it, or began in it and still stands after it.
+    was = periods.where(F.col("ended").isNotNull() & (F.coalesce("began", F.lit(0)) < F.col("ended")))
+    now = periods.where(F.col("began").isNotNull() & (F.col("ended").isNull() | (F.col("ended") > F.col("began"))))
+    both = was.select(F.col("ended").alias("version"), "entity", "id", row.alias("was")).join(
+        now.select(F.col("began").alias("version"), "entity", "id", row.alias("now")), keys, "full"
+    )
+    op = F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("was").eqNullSafe(F.col("now"))).select(*keys, op.alias("op"), "now.capital", "now.casapadre")
+
+
 def rejection_summary(verdicts: DataFrame) -> DataFrame:
     """Distinct changes and their capital per ``entity, op, reason`` (null = accepted)."""
     return verdicts.groupBy("entity", "op", "reason").agg(

@@ -116,8 +116,8 @@ def check_client_documents(cliente: DataFrame) -> DataFrame:
         F.col("parsed"),
         {
             "clNro": F.col("_first"),
-            "Estrato": F.col("estrato").rlike(r"^0*[1-9][0-9]*$"),
-            "Genero": F.col("genero").rlike(r"^[a-z]$"),
+            "Estrato": F.col("estrato").rlike(r"^0*[1-9][0-9]*\z"),
+            "Genero": F.col("genero").rlike(r"^[a-z]\z"),
         },
     )
 
@@ -159,7 +159,7 @@ def check_sale_documents(venta: DataFrame) -> DataFrame:
         documents.read_sales(venta).withColumnRenamed("venta_id", "id"),
         F.col("parsed"),
         {
-            "fecha": fecha.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$") & F.try_to_date(fecha, "dd-MM-yyyy").isNotNull(),
+            "fecha": fecha.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z") & F.try_to_date(fecha, "dd-MM-yyyy").isNotNull(),
             "codcliente": _positive_integer(head["codcliente"]),
             "items": has_items,
             "codproducto": every_item("codproducto"),
@@ -193,3 +193,35 @@ def repeated_sale_documents(venta: DataFrame) -> DataFrame:
             (F.col("_tmin") == F.col("_tmax")).alias("identical"),
         )
     )
+
+
+def sales_without_redeliveries(venta: DataFrame, out: str) -> DataFrame:
+    """Set aside sale documents that were loaded before, so that their revenue counts once.
+
+    A document is a re-delivery if it has a sale code and equals, byte for byte, a
+    parsing document with a lower id. Returns one row per document that stays:
+    ``venta_id, codventa, copies`` (how often its text came) and ``conflict``
+    (another one that stays has the same code).
+
+    Writes ``out/documents`` (what stays, with the columns of ``venta``),
+    ``out/removed`` (``id`` and the ``kept_id`` it repeats) and ``out/quarantine``
+    (rows that don't parse).
+    """
+    # Texts are compared by their SHA-256. Documents without a code are never copies, so each stands for itself.
+    text = F.when(F.col("codventa").isNotNull(), F.unhex(F.sha2("jventa", 256))).otherwise(F.encode(F.col("venta_id").cast("string"), "UTF-8"))
+    read = documents.parse_sales(venta).select("venta_id", "parsed", "codventa", F.when(F.col("parsed"), text).alias("text"))
+    read = tables.write_table(read, f"{out}/read")
+    parsed = read.where("parsed")
+    groups = parsed.groupBy("text").agg(
+        F.min("venta_id").alias("kept_id"), F.min("codventa").alias("codventa"), F.count(F.lit(1)).alias("copies")
+    )
+    repeated = groups.where("copies > 1").select("text", "kept_id")
+    removed = parsed.join(repeated, "text").where("venta_id > kept_id").select(F.col("venta_id").alias("id"), "kept_id")
+    removed = tables.write_table(removed, f"{out}/removed")
+    bad = read.where("not parsed").select(F.col("venta_id").alias("id"))
+    tables.write_table(venta.join(bad, "id", "left_semi"), f"{out}/quarantine")
+    tables.write_table(venta.join(removed.select("id").unionByName(bad), "id", "left_anti"), f"{out}/documents")
+    disputed = groups.where("codventa is not null").groupBy("codventa").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    return groups.join(disputed, "codventa", "left").select(
+        F.col("kept_id").alias("venta_id"), "codventa", "copies", F.col("texts").isNotNull().alias("conflict")
+    )

@@ -93,3 +93,15 @@ SELECT codventa, count(*)::BIGINT AS copies, list(venta_id ORDER BY venta_id) AS
   count(DISTINCT jventa) = 1 AS identical
 FROM sale_rows WHERE parsed AND codventa IS NOT NULL GROUP BY codventa HAVING count(*) > 1"""
 )
+
+SALES_WITHOUT_REDELIVERIES_SQL = (
+    with_documents("sale_rows")
+    + """
+, kept AS (
+  SELECT min(venta_id) AS venta_id, codventa, count(*)::BIGINT AS copies
+  FROM sale_rows WHERE parsed GROUP BY codventa, jventa, CASE WHEN codventa IS NULL THEN venta_id END
+)
+SELECT venta_id, codventa, copies,
+  codventa IS NOT NULL AND count(*) OVER (PARTITION BY codventa) > 1 AS conflict
+FROM kept"""
+)

@@ -6,11 +6,11 @@ never from the sales themselves, and are numbered in many partitions at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.columns import padded, padded_whole, plain_text
-from docledger.sources.tables import shared_dir
+from docledger.operators.numbering import numbered
 
 # Fixed texts of the printed reports: titles, headers, footers and status lines.
 MONTHLY_TITLE = "Informe para {month}-{year}:"
@@ -24,15 +24,8 @@ TYPE_EXISTS = "El tipo de producto existe"
 
 
 def _numbered(lines: DataFrame, keys: list[Column]) -> DataFrame:
-    """Number the lines over many sorted partitions: each adds the lines of those before it."""
-    shared_dir(lines.sparkSession)
-    at = F.monotonically_increasing_id()  # partition << 33, plus the place in it
-    placed = lines.orderBy(*keys).select("line", at.alias("at")).checkpoint()
-    placed = placed.select("line", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("place"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("part").agg(F.count("*").alias("n"))
-    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return placed.join(F.broadcast(parts), "part").select((F.col("before") + F.col("place") + 1).cast("int").alias("line_no"), "line")
+    placed = numbered(lines, keys, "line_no")
+    return placed.select(F.col("line_no").cast("int"), "line")
 
 
 def monthly_segment_lines(report: DataFrame, month: int, year: int) -> DataFrame:
@@ -148,8 +141,5 @@ def yearly_brand_lines(
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the lines, in order, as one text file under ``path``.
-
-    Reports are small by construction, so a single ordered output file is cheap.
-    """
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)
+    """Write the lines as text files under ``path``, in order from the first file to the last."""
+    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)

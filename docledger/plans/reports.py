@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docledger.functions.columns import json_long
 from docledger.operators import lookups, sales
 from docledger.operators.lookups import ABSENT, UNREGISTERED_BRAND
-from docledger.sources import tables
+from docledger.sources import documents, tables
 
 
 def _absent_zero() -> Column:
@@ -244,3 +244,24 @@ def monthly_segment_report_from_items(
         .select("totalpesos", "estrato", "genero")
         .orderBy(F.desc("totalpesos"), "estrato", "genero")
     )
+
+
+MART_KEYS = ["year", "month", "client_registered", "estrato", "genero", "product_registered", "tipo", "marca"]
+
+
+def sales_mart(parsed_sales: DataFrame, clients_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Items sold by month, client segment, product type and brand: their number, units and revenue.
+
+    Undated sales are left out. Items are summed before each lookup: by client and
+    product first, then by client and brand, so neither join sees single items.
+    """
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("n_items", "nrounidades", "totalpesos")))
+
+    items = documents.items_of(sales.dated(parsed_sales), "year", "month", "codcliente").withColumn("n_items", F.lit(1).cast("bigint"))
+    bought = lookups.lookup_products(summed(items, "year", "month", "codcliente", "codproducto"), products_dim)
+    product = ["product_registered", "tipo", "marca"]
+    bought = summed(bought.withColumnRenamed("registered", "product_registered"), "year", "month", "codcliente", *product)
+    buyers = lookups.lookup_clients(bought, clients_dim).withColumnRenamed("registered", "client_registered")
+    return summed(buyers, *MART_KEYS)

@@ -281,3 +281,19 @@ SELECT sum(totalpesos)::BIGINT AS totalpesos, estrato, genero FROM (
   UNION ALL SELECT 0, 'Ausente', 'Ausente'
 ) GROUP BY estrato, genero"""
 )
+
+SALES_MART_SQL = (
+    with_documents("item_rows", "client_dim", "product_dim")
+    + """
+SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month,
+  c.codcliente IS NOT NULL AS client_registered,
+  CASE WHEN c.codcliente IS NULL THEN 'Ausente' ELSE c.estrato END AS estrato,
+  CASE WHEN c.codcliente IS NULL THEN 'Ausente' ELSE c.genero END AS genero,
+  p.codproducto IS NOT NULL AS product_registered,
+  CASE WHEN p.codproducto IS NULL THEN 'Sin tipo' ELSE p.tipo END AS tipo,
+  CASE WHEN p.codproducto IS NULL THEN 'Sin registrar' ELSE p.marca END AS marca,
+  count(*)::BIGINT AS n_items, sum(nrounidades)::BIGINT AS nrounidades, sum(totalpesos)::BIGINT AS totalpesos
+FROM item_rows i LEFT JOIN client_dim c ON c.codcliente = i.codcliente
+LEFT JOIN product_dim p ON p.codproducto = i.codproducto
+WHERE sale_date IS NOT NULL GROUP BY ALL"""
+)

@@ -49,6 +49,7 @@ TABLES = {
     "casamatriz": CASAMATRIZ,
     "casahija": CASAHIJA,
     "cambios": CAMBIOS,
+    "cambios_concentrados": CAMBIOS,
 }
 
 

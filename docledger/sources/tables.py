@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from docledger import schemas
 
 
-def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def load_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Scan a Parquet table with a declared schema (no inference, no surprises)."""
     return spark.read.schema(schema).parquet(path)
 
@@ -42,17 +42,18 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # A partitioned table without rows has no file that a schema could be read from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A written table, or an empty one with ``schema`` when a run wrote no file there.
 
     A partition folder exists only when some row landed in it, so an ingest run
     without a single bad document has no quarantine folder.
     """
     if exists(spark, path):
-        return spark.read.parquet(path)
+        return load_table(spark, path, schema)
     return spark.createDataFrame([], schema)
 
 

@@ -6,15 +6,16 @@ arrives). Balances never expire, so no watermark drops anything.
 
 Admission runs each micro-batch through the same ordered fold as the batch job
 (:func:`docledger.operators.admission.admit`), starting from the snapshot the
-previous micro-batch left. Snapshots, control totals and verdicts are stored
-per batch id under the output folder and a batch is committed last, so a batch
-replayed after a stop recomputes from the same starting version and overwrites
-its own outputs: nothing is applied twice or lost.
+previous micro-batch left. That snapshot is a stored base plus the verdicts since:
+a batch writes its own changes, not the tables they change, and every so many
+batches a new base is written. A batch is committed last. So one that is replayed
+after a stop starts from the same state and overwrites its own outputs: nothing is
+applied twice or lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docledger import schemas
@@ -24,6 +25,8 @@ from docledger.plans import changes as plans
 from docledger.sources import tables
 
 LATE = "LATE"
+# Batches between two stored bases.
+MERGE_EVERY = 20
 _VERDICTS = "seq bigint, accepted boolean, reason string"
 
 
@@ -58,53 +61,74 @@ def stream_check_changes(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/quarantine").select("seq", "reason")
+    return tables.read_parquet(spark, f"{out}/quarantine", "seq bigint, reason string").select("seq", "reason")
 
 
 class AdmissionStream:
     """Ordered admission of an arriving change log, with its state under ``out``.
 
-    ``out/state/v=<batch>`` holds the parent and child snapshot, the control
-    totals and the arrival clock after that batch; ``v=-1`` is the starting
-    snapshot. ``out/verdicts/batch_id=<batch>`` holds each batch's verdicts.
+    ``out/verdicts/batch_id=<batch>`` holds each batch's verdicts, which are also
+    what it changed. ``out/bases/v=<batch>`` holds the parents and children after
+    some of the batches; ``v=-1`` is the starting snapshot. ``out/clock`` holds the
+    last arrivals after each batch.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.out = out.rstrip("/")
+        self.merge_every = merge_every
 
-    def _state(self, version: int, name: str) -> str:
-        return f"{self.out}/state/v={version}/{name}"
-
-    def _commit(self, version: int) -> None:
-        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
+    def _commit(self, version: int, base: int) -> None:
+        self.spark.range(1).select(F.lit(version).alias("version"), F.lit(base).alias("base")).write.mode("overwrite").parquet(
             f"{self.out}/commits/version={version}"
         )
 
-    def _previous(self, batch_id: int) -> int:
+    def _last(self, before: int | None = None) -> Row:
+        """The last committed batch (of those before one), and the base that it builds on."""
         done = self.spark.read.parquet(f"{self.out}/commits")
-        row = done.where(F.col("version") < batch_id).agg(F.max("version")).first()
-        return row[0]
+        if before is not None:
+            done = done.where(F.col("version") < before)
+        return done.orderBy(F.desc("version")).select("version", "base").first()
+
+    def _base(self, version: int) -> tuple[DataFrame, DataFrame]:
+        return tuple(
+            tables.load_table(self.spark, f"{self.out}/bases/v={version}/{name}", schemas.TABLES[name]) for name in ("casamatriz", "casahija")
+        )
+
+    def _write_base(self, version: int, parents: DataFrame, children: DataFrame) -> None:
+        for name, df in (("casamatriz", parents), ("casahija", children)):
+            df.write.mode("overwrite").parquet(f"{self.out}/bases/v={version}/{name}")
+
+    def _since(self, base: int, upto: int) -> DataFrame:
+        """Verdicts of the batches after ``base``, up to and with ``upto``, without late changes."""
+        if upto == base:
+            return self.spark.createDataFrame([], f"{admission.VERDICT_SCHEMA}, batch_id int")
+        stored = self.spark.read.schema(f"{admission.VERDICT_SCHEMA}, batch_id int").parquet(f"{self.out}/verdicts")
+        return stored.where((F.col("batch_id") > base) & (F.col("batch_id") <= upto) & (F.col("reason").isNull() | (F.col("reason") != LATE)))
+
+    def snapshot(self, last: Row | None = None) -> tuple[DataFrame, DataFrame]:
+        """Parents and children as they are after the last committed batch."""
+        last = last or self._last()
+        parents, children = self._base(last.base)
+        if last.version == last.base:
+            return parents, children
+        return plans.new_snapshot(self._since(last.base, last.version), parents, children, F.struct("batch_id", "seq"))
 
     def seed(self, parents: DataFrame, children: DataFrame) -> None:
         """Store the starting snapshot once; a resumed stream keeps its own state."""
         if tables.exists(self.spark, f"{self.out}/commits"):
             return
-        parents.write.mode("overwrite").parquet(self._state(-1, "casamatriz"))
-        children.write.mode("overwrite").parquet(self._state(-1, "casahija"))
-        ch.control_totals(parents, children).write.mode("overwrite").parquet(self._state(-1, "control"))
+        self._write_base(-1, parents, children)
         self.spark.createDataFrame([], "t_last timestamp_ntz, m_strict bigint, m_last bigint").write.mode(
             "overwrite"
-        ).parquet(self._state(-1, "clock"))
-        self._commit(-1)
+        ).parquet(f"{self.out}/clock/v=-1")
+        self._commit(-1, -1)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        prev = self._previous(batch_id)
-        parents = spark.read.parquet(self._state(prev, "casamatriz"))
-        children = spark.read.parquet(self._state(prev, "casahija"))
-        control = spark.read.parquet(self._state(prev, "control"))
-        clock = spark.read.parquet(self._state(prev, "clock"))
+        last = self._last(before=batch_id)
+        parents, children = self.snapshot(last)
+        clock = spark.read.parquet(f"{self.out}/clock/v={last.version}")
         rows = batch.select(*schemas.CAMBIOS.fieldNames()).persist()
 
         # Earlier batches are summed up by their clock: the greatest seq logged
@@ -133,19 +157,9 @@ class AdmissionStream:
         fresh = arrivals_table.where(~F.col("late")).drop("late")
         late_seqs = arrivals_table.where("late").select("seq")
         verdicts = admission.admit(fresh, parents, children, only_touched=True)
-        # One table per batch holds the fold's rows and the late ones; the
-        # snapshot and totals below read the fold's rows back from it.
         late_rows = late_seqs.select("seq", F.lit(False).alias("accepted"), F.lit(LATE).alias("reason"))
-        batch_verdicts = f"{self.out}/verdicts/batch_id={batch_id}"
-        verdicts.unionByName(late_rows, allowMissingColumns=True).write.mode("overwrite").parquet(batch_verdicts)
-        folded = spark.read.parquet(batch_verdicts).where(
-            F.col("reason").isNull() | (F.col("reason") != F.lit(LATE))
-        )
-        new_parents, new_children = plans.new_snapshot(folded, parents, children)
-        new_parents.write.mode("overwrite").parquet(self._state(batch_id, "casamatriz"))
-        new_children.write.mode("overwrite").parquet(self._state(batch_id, "casahija"))
-        plans.update_control_totals(folded, parents, children, base=control).write.mode("overwrite").parquet(
-            self._state(batch_id, "control")
+        verdicts.unionByName(late_rows, allowMissingColumns=True).write.mode("overwrite").parquet(
+            f"{self.out}/verdicts/batch_id={batch_id}"
         )
         # The new clock: last arrival time, the greatest seq logged strictly
         # before it (that time's overtaken_by) and the greatest seq at it.
@@ -159,10 +173,14 @@ class AdmissionStream:
                 F.col("c.m").alias("m_last"),
             )
         )
-        new_clock.write.mode("overwrite").parquet(self._state(batch_id, "clock"))
+        new_clock.write.mode("overwrite").parquet(f"{self.out}/clock/v={batch_id}")
         rows.unpersist()
         flagged.unpersist()
-        self._commit(batch_id)
+        base = last.base
+        if batch_id - base >= self.merge_every:
+            self._write_base(batch_id, *self.snapshot(Row(version=batch_id, base=base)))
+            base = batch_id
+        self._commit(batch_id, base)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         query = (
@@ -180,10 +198,9 @@ class AdmissionStream:
         return self.spark.read.parquet(f"{self.out}/verdicts").select("seq", "accepted", "reason")
 
     def control_totals(self) -> DataFrame:
-        last = self.spark.read.parquet(f"{self.out}/commits").agg(F.max("version")).first()[0]
-        return self.spark.read.parquet(self._state(last, "control")).select(
-            "id_casamatriz", "suma_capitalh", "num_hijas"
-        )
+        """Each parent's child capital and count: the base's totals and what was admitted since."""
+        last = self._last()
+        return plans.update_control_totals(self._since(last.base, last.version), *self._base(last.base), F.struct("batch_id", "seq"))
 
 
 def stream_admit_changes(
@@ -193,9 +210,10 @@ def stream_admit_changes(
     children: DataFrame,
     out: str,
     max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> AdmissionStream:
     """Run (or resume) ordered admission over the arriving log; returns its state handle."""
-    stream = AdmissionStream(spark, out)
+    stream = AdmissionStream(spark, out, merge_every)
     stream.seed(parents, children)
     stream.run(source, max_files_per_trigger)
     return stream

@@ -55,7 +55,7 @@ def stream_ingest_sales(
     )
     q_items.awaitTermination()
     q_bad.awaitTermination()
-    return spark.read.parquet(f"{out}/items").select(*ITEM_COLUMNS)
+    return tables.read_parquet(spark, f"{out}/items", items.schema).select(*ITEM_COLUMNS)
 
 
 def stream_monthly_segment_revenue(
@@ -88,4 +88,4 @@ def stream_monthly_segment_revenue(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/totals").select("year", "month", "totalpesos", "estrato", "genero")
+    return tables.read_parquet(spark, f"{out}/totals", totals.schema).select("year", "month", "totalpesos", "estrato", "genero")

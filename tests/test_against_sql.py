@@ -73,6 +73,8 @@ CASES = {
     "check_product_documents": (jobs.check_product_documents, isql.CHECK_PRODUCT_DOCUMENTS_SQL),
     "check_sale_documents": (jobs.check_sale_documents, isql.CHECK_SALE_DOCUMENTS_SQL),
     "repeated_sale_documents": (jobs.repeated_sale_documents, isql.REPEATED_SALE_DOCUMENTS_SQL),
+    "sales_without_redeliveries": (jobs.sales_without_redeliveries, isql.SALES_WITHOUT_REDELIVERIES_SQL),
+    "sales_mart": (jobs.sales_mart, rsql.SALES_MART_SQL),
     "monthly_segment_lines": (jobs.monthly_segment_lines, lsql.MONTHLY_SEGMENT_LINES_SQL),
     "yearly_brand_lines": (jobs.yearly_brand_lines, lsql.YEARLY_BRAND_LINES_SQL),
     "yearly_brand_lines_as_coded": (jobs.yearly_brand_lines_as_coded, lsql.YEARLY_BRAND_LINES_AS_CODED_SQL),

@@ -58,12 +58,19 @@ def test_a_date_is_kept_only_as_a_string(spark, written, fecha):
 
 
 def test_numbers_may_be_quoted_digits(spark):
-    written = {"7": 7, '"007"': 7, "-5": -5, '"-5"': None, "1.5": None, '" 7"': None, "true": None, "99999999999999999999": None}
+    written = {"7": 7, '"007"': 7, "-5": -5, '"-5"': None, "1.5": None, '" 7"': None, "true": None, '"15\\n"': None, "99999999999999999999": None}
     items = ",".join(f'{{"totalpesos":{x}}}' for x in written)
     rows = documents.sale_items(_sales(spark, [f'{{"items":[{items}]}}'])).orderBy("pos").collect()
     assert [r.totalpesos for r in rows] == list(written.values())
 
 
+def test_a_line_feed_is_no_part_of_a_field(spark):
+    cliente = spark.createDataFrame([(1, '<Cliente clNro="7"><Estrato>2\n</Estrato><Genero>f\n</Genero></Cliente>')], "id long, c string")
+    assert {r.field for r in ingest.check_client_documents(cliente).collect()} == {"Estrato", "Genero"}
+    (sale,) = documents.sale_headers(_sales(spark, ['{"codventa":"15\\n","fecha":"5-1-2022\\n"}'])).collect()
+    assert (sale.codventa, sale.sale_date) == (None, None)
+
+
 def test_items_of_other_shapes(spark):
     venta = _sales(spark, ['{"items":{"a":1},"codcliente":4}', '{"items":[5,{"codproducto":2},null],"codcliente":4}', '{"items":null}'])
     rows = documents.sale_items(venta).orderBy("venta_id", "pos").collect()

@@ -52,9 +52,11 @@ def test_admission_stream_equals_batch_across_restart(spark, data_dir):
     out = f"{staging}/admission"
     # Two files now, then a stop; the other two arrive before the restart.
     _deliver(f"{staging}/all", (1, 2), source)
-    stream_changes.stream_admit_changes(spark, source, parents, children, out, max_files_per_trigger=1)
+    stream_changes.stream_admit_changes(spark, source, parents, children, out, max_files_per_trigger=1, merge_every=3)
     _deliver(f"{staging}/all", (3, 4), source)
-    state = stream_changes.stream_admit_changes(spark, source, parents, children, out, max_files_per_trigger=1)
+    state = stream_changes.stream_admit_changes(spark, source, parents, children, out, max_files_per_trigger=1, merge_every=3)
+    # Only the start and every third batch store whole tables.
+    assert sorted(os.listdir(f"{out}/bases")) == ["v=-1", "v=2"]
     got = {r.seq: r.reason for r in state.verdicts().collect()}
 
     late = {r.seq for r in plans.late_changes(cambios).collect()}
@@ -66,6 +68,7 @@ def test_admission_stream_equals_batch_across_restart(spark, data_dir):
 
     new_parents, new_children = plans.new_snapshot(batch, parents, children)
     assert _counter(state.control_totals()) == _counter(ch.control_totals(new_parents, new_children))
+    assert _counter(plans.snapshot_rows(*state.snapshot())) == _counter(plans.snapshot_rows(new_parents, new_children))
 
 
 def test_sale_streams_equal_batch(spark, data_dir):
