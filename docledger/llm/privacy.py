@@ -75,6 +75,27 @@ def words_beside(text: str, spans: list[Span]) -> Iterator[re.Match[str]]:
     return _WORD.finditer("".join([*parts, text[at:]]))
 
 
+def name_words(text: str, spans: list[Span]) -> set[str]:
+    """Words of a text that look like a name of whoever its personal data belongs to, lower-cased.
+
+    Those are words that share letters with an email address, and words written
+    with a capital inside a sentence. The latter tell nothing in a text that writes
+    more than a fifth of its words so, as German does.
+    """
+    parts = {p for kind, a, b in spans if kind == "email" for p in re.findall("[a-z]{3,}", text[a:b].split("@")[0].lower())}
+    named, inside, capital = set(), 0, set()
+    for m in words_beside(text, spans):
+        word = m[0].lower()
+        if any(p in word or word in p for p in parts):
+            named.add(word)
+        before = text[max(0, m.start() - 3) : m.start()].rstrip(" ")[-1:]
+        if before.isalnum() or before in tuple(",;()\"'"):
+            inside += 1
+            if m[0].istitle():
+                capital.add(word)
+    return named | capital if 5 * len(capital) <= inside else named
+
+
 def word_spans(text: str, spans: list[Span], hidden: list[str] | None) -> list[Span]:
     """Every place of the ``hidden`` words in a text, outside its personal data."""
     wanted = set(hidden or ())
@@ -116,7 +137,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """``key``, ``values`` (personal data) and ``words`` of each text that holds personal data."""
+    """``key``, ``values`` (personal data) and ``words`` (and which are ``named``) of each text that holds personal data."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,18 +147,21 @@ def _holders(texts: DataFrame) -> DataFrame:
                     if spans := personal_spans(text):
                         keys.append(key)
                         values.append(list({f"{k}:{re.sub('[^a-z0-9@.]', '', text[a:b].lower())}" for k, a, b in spans}))
-                        words.append(list({m[0].lower() for m in words_beside(text, spans)}))
-                lists = pa.list_(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(values, lists), pa.array(words, lists)], ["key", "values", "words"])
+                        names = name_words(text, spans)
+                        words.append([{"word": w, "named": w in names} for w in {m[0].lower() for m in words_beside(text, spans)}])
+                lists = (pa.list_(pa.string()), pa.list_(pa.struct([("word", pa.string()), ("named", pa.bool_())])))
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *map(pa.array, (values, words), lists)], ["key", "values", "words"])
 
-    return texts.select("key", "text").mapInArrow(scan, "key string, values array<string>, words array<string>")
+    return texts.select("key", "text").mapInArrow(scan, "key string, values array<string>, words array<struct<word:string,named:boolean>>")
 
 
 def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, support: int = 1) -> DataFrame:
     """``key`` (MD5 of a text) and ``words``, the lower-cased words in it that give away its personal data.
 
     A word reveals a value if their mutual information is at least ``share`` of
-    the value's information content, and at least ``support`` texts hold both.
+    the value's information content, and at least ``support`` texts hold both. A
+    single text that holds both says little, as any rare word would pass. There only
+    words that look like a name count (:func:`name_words`).
     Words, values and pairs are all counted in different texts, so copies of a
     text count once. Texts without such words have no row.
     """
@@ -160,9 +184,10 @@ def revealing_words(docs: DataFrame, text: str = "text", share: float = 0.8, sup
     # Frequent words pair with nearly every value; most are too frequent to reveal it even if they always stood with it.
     frequent = F.broadcast(words.orderBy(F.desc("n_word"), "word").limit(FREQUENT))
     pairs = holders.join(owners, "key").select("key", "words", F.inline("owners")).where(content > 0)
-    pairs = pairs.select("key", "owner", "n_value", F.explode("words").alias("word")).join(frequent, "word", "left")
+    pairs = pairs.select("key", "owner", "n_value", F.inline("words")).join(frequent, "word", "left")
     pairs = pairs.where(F.col("n_word").isNull() | enough(F.col("n_value"))).drop("n_word")
-    together = pairs.groupBy("owner", "word", "n_value").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+    together = pairs.groupBy("owner", "word", "n_value").agg(F.count("*").alias("n_both"), F.max("named").alias("named"))
+    together = together.where((F.col("n_both") >= support) & ((F.col("n_both") > 1) | F.col("named")))
     reveals = together.join(words, "word").where(enough(F.col("n_both"))).select("owner", "word")
     return pairs.join(reveals, ["owner", "word"]).groupBy("key").agg(F.collect_set("word").alias("words"))
 
