@@ -3,7 +3,8 @@
 A worklist holds the layers still to be scanned. Every encoded stretch of a
 layer is decoded into a new layer until nothing decodes any more; a layer that
 was seen before is not scanned again, so cycles end. Each decoded character
-remembers its range in the original text.
+remembers its range in the original text. What is not text within a stretch
+stands as U+FFFD, so that one bad byte does not hide the rest.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import functions as F
 from docledger.llm.spans import Span, digest, listed, replaced_text
 from docledger.llm.text_arrays import pieces
 
-KINDS = ("assign", "access", "hex", "opaque")
+KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+_UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\u\{0*([0-9A-Fa-f]{1,5}|10[0-9A-Fa-f]{4})\}")
+_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\u\{0*(?:[0-9A-Fa-f]{1,5}|10[0-9A-Fa-f]{4})\})+")
 # The shortest secret has 16 characters, which take 22 in base64.
 SHORTEST = 22
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
 _JOINT = re.compile(r"[/_-]")
 _CONTROL = re.compile(rb"[\x00-\x08\x0E-\x1F]")
-LARGEST_LAYER = 64_000_000
+_BROKEN = re.compile("[\ud800-\udfff]")
+# Unpacked streams beyond this size are scanned in parts, which overlap by more than a secret's length.
+PART, OVERLAP = 4_000_000, 100_000
 
 Layer = tuple[str, np.ndarray, np.ndarray]
 
@@ -46,18 +49,44 @@ def secret_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _inflated(data: bytes, bits: int) -> tuple[bytes, int] | bool:
-    """What a compressed stream unpacks to and its length; else whether it could go on after ``data``."""
-    unpack = zlib.decompressobj(bits)
+def _inflated(data: bytes, bits: int) -> tuple[str, int] | bool:
+    """What a compressed stream unpacks to and its length; else whether it could go on after ``data``.
+
+    Of a large stream only the stretches that hold secrets are kept, a line for each.
+    Streams without a header have no checksum either, so they must hold text only.
+    """
+    unpack, rest, held, found = zlib.decompressobj(bits), data, b"", {}
     try:
-        out = unpack.decompress(data, LARGEST_LAYER)
+        while not unpack.eof:
+            new = unpack.decompress(rest, PART)
+            rest, held = unpack.unconsumed_tail, held + new
+            if bits < 0 and _text_length(held) < len(held) - 3:
+                return False
+            if len(held) > PART:
+                found |= _with_secrets(held)
+                held = held[-OVERLAP:]
+            if unpack.eof and unpack.unused_data[:2] == b"\x1f\x8b":  # gzip files may follow one another
+                unpack, rest = zlib.decompressobj(bits), unpack.unused_data
+            elif not unpack.eof and not rest and not new:
+                return True
     except zlib.error:
         return False
-    if unpack.eof:
-        return out, len(data) - len(unpack.unused_data)
-    if len(out) >= LARGEST_LAYER:
-        raise OverflowError
-    return True
+    text = "\n".join({**found, **_with_secrets(held)}) if found or len(held) == OVERLAP else held.decode(errors="replace")
+    return text, len(data) - len(unpack.unused_data)
+
+
+def _with_secrets(data: bytes) -> dict[str, None]:
+    text = data.decode(errors="replace")
+    return dict.fromkeys(text[a:b] for _, a, b in sorted(all_spans(text), key=lambda s: s[1:]))
+
+
+def _wide_text(data: bytes) -> str | None:
+    """Text in two bytes a character, as some shells take their commands."""
+    data = data[: len(data) // 2 * 2]
+    for zeros, code in ((1, "utf-16-le"), (0, "utf-16-be")):
+        if data and 10 * data[zeros::2].count(0) >= 9 * (len(data) // 2) and 10 * data[1 - zeros :: 2].count(0) < len(data) // 2:
+            return data.decode(code, "replace")
+    return None
 
 
 def _text_length(data: bytes) -> int:
@@ -71,8 +100,8 @@ def _text_length(data: bytes) -> int:
     return len(data)
 
 
-def _base64_text(body: str, start: int, ends: list[int]) -> tuple[bytes, int, bool] | None:
-    """The text encoded in ``body`` from ``start`` on, where its base64 ends, and whether it was compressed.
+def _base64_text(body: str, start: int, ends: list[int]) -> tuple[bytes | str, int] | None:
+    """The text encoded in ``body`` from ``start`` on, and where its base64 ends; as a string if it was compressed or wide.
 
     Text and headerless streams end at one of ``ends``. A long run is decoded
     in growing parts, so that a wrong start costs little.
@@ -86,42 +115,38 @@ def _base64_text(body: str, start: int, ends: list[int]) -> tuple[bytes, int, bo
         headed = _inflated(data, 47) if data[:1] in (b"\x78", b"\x1f") else False
         if headed is True and not last:
             continue
-        if isinstance(headed, tuple) and headed[0] and _text_length(headed[0]) == len(headed[0]):
-            return headed[0], min(len(body), start + (headed[1] * 4 + 2) // 3), True
+        if isinstance(headed, tuple):
+            return headed[0], min(len(body), start + (headed[1] * 4 + 2) // 3)
+        if _wide_text(data[:64]):
+            whole = body[start : len(body) - ((len(body) - start) % 4 == 1)]
+            return _wide_text(base64.b64decode(whole + "=" * (-len(whole) % 4))) or "", len(body)
         length = _text_length(data)
         if length > len(data) - 4 and not last:
             continue
         end = len(body) if length == len(data) else ends[bisect_right(ends, start + (length * 4 + 2) // 3) - 1]
         if end - start >= SHORTEST:
-            return data[: (end - start) * 3 // 4], end, False
+            return data[: (end - start) * 3 // 4], end
         raw = _inflated(data, -15)
         if raw is True and not last:
             continue
-        if isinstance(raw, tuple) and raw[0] and _text_length(raw[0]) == len(raw[0]):
+        if isinstance(raw, tuple) and raw[0]:
             end = start + (raw[1] * 4 + 2) // 3
             if end - start >= SHORTEST and ends[bisect_left(ends, end)] == end:
-                return raw[0], end, True
+                return raw[0], end
         return None
 
 
-def _stitched(layer: Layer, pattern: re.Pattern[str], decode, found: set[Span]) -> Layer | None:
+def _stitched(layer: Layer, pattern: re.Pattern[str], decode) -> Layer | None:
     """The layer with every match decoded in place.
 
     ``decode`` gives the stretches of a match that decode: their characters with
     ranges in the match, and the stretch's own range.
-
-    A stretch too large to unpack goes into ``found`` as ``opaque``.
     """
     text, starts, ends = layer
     parts, lows, highs, at = [], [], [], 0
     for m in pattern.finditer(text):
-        try:
-            new = list(decode(m[0]))
-        except OverflowError:
-            found.add(("opaque", int(starts[m.start()]), int(ends[m.end() - 1])))
-            continue
         a = m.start()
-        for decoded, low, high, begin, end in new:
+        for decoded, low, high, begin, end in decode(m[0]):
             parts += [text[at : a + begin], decoded]
             lows += [starts[at : a + begin], starts[a + low]]
             highs += [ends[at : a + begin], ends[a + high - 1]]
@@ -131,35 +156,32 @@ def _stitched(layer: Layer, pattern: re.Pattern[str], decode, found: set[Span])
     return "".join([*parts, text[at:]]), np.concatenate([*lows, starts[at:]]), np.concatenate([*highs, ends[at:]])
 
 
-def _characters(data: bytes, low: np.ndarray, high: np.ndarray) -> tuple[str, np.ndarray, np.ndarray] | None:
-    """Bytes with ranges as characters with ranges."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    return text, low[first], high[np.append(first[1:], len(data)) - 1]
+def _characters(data: bytes, low: np.ndarray, high: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
+    """Bytes with ranges as characters with ranges; each byte that is not UTF-8 is a character of its own."""
+    text = data.decode(errors="surrogateescape")
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    size = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+    last = np.cumsum(np.where((code >= 0xDC80) & (code <= 0xDCFF), 1, size))
+    return _BROKEN.sub("\ufffd", text), low[np.append(0, last[:-1])], high[last - 1]
 
 
 def _from_url(run: str):
     at = 3 * np.arange(len(run) // 3)
-    if found := _characters(bytes.fromhex(run.replace("%", "")), at, at + 3):
-        yield *found, 0, len(run)
+    yield *_characters(bytes.fromhex(run.replace("%", "")), at, at + 3), 0, len(run)
 
 
 def _from_unicode(run: str):
     units, low, high = [], [], []
     for m in _UNIT.finditer(run):
-        units.append(int(m[1] or m[2], 16))
-        low.append(m.start())
-        high.append(m.end())
-    raw = np.array(units, "<u2")
-    try:
-        text = raw.tobytes().decode("utf-16-le")
-    except UnicodeDecodeError:
-        return
-    first = np.flatnonzero((raw & 0xFC00) != 0xDC00)  # the second half of a pair belongs to the first
-    yield text, np.array(low)[first], np.array(high)[np.append(first[1:], len(raw)) - 1], 0, len(run)
+        pair = chr(int(m[1] or m[2] or m[3], 16)).encode("utf-16-le", "surrogatepass")
+        units.append(pair)
+        low += [m.start()] * (len(pair) // 2)
+        high += [m.end()] * (len(pair) // 2)
+    raw = b"".join(units)
+    text, kind = raw.decode("utf-16-le", "surrogatepass"), np.frombuffer(raw, "<u2") & 0xFC00
+    # The second half of a pair belongs to the first.
+    first = np.flatnonzero((kind != 0xDC00) | (np.append(0, kind[:-1]) != 0xD800))
+    yield _BROKEN.sub("\ufffd", text), np.array(low)[first], np.array(high)[np.append(first[1:], len(kind)) - 1], 0, len(run)
 
 
 def _from_base64(run: str):
@@ -174,13 +196,12 @@ def _from_base64(run: str):
     for start in sorted({0, *breaks, *(j + 1 for j in joints)}):
         if start < at or len(body) - start < SHORTEST or not (found := _base64_text(body, start, ends)):
             continue
-        data, at, compressed = found
+        data, at = found
         begin, end = int(where[start]), len(run) if at == len(body) else int(where[at - 1]) + 1
-        if compressed:
-            text = data.decode()
-            yield text, np.full(len(text), begin), np.full(len(text), end), begin, end
-        elif found := _characters(data, *_places(len(data), where[start:at])):
-            yield *found, begin, end
+        if isinstance(data, str):
+            yield data, np.full(len(data), begin), np.full(len(data), end), begin, end
+        else:
+            yield *_characters(data, *_places(len(data), where[start:at])), begin, end
 
 
 def _places(size: int, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +221,7 @@ def all_spans(text: str) -> list[Span]:
     while work:
         layer = work.pop()
         for pattern, decode in ((_URL, _from_url), (_UNICODE, _from_unicode), (_BASE64, _from_base64)):
-            new = _stitched(layer, pattern, decode, found)
+            new = _stitched(layer, pattern, decode)
             if new and new[0] not in seen:
                 seen.add(new[0])
                 work.append(new)
@@ -213,8 +234,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 
     ``spans`` lists ``kind:start:end`` and also has secrets inside encoded
     layers, at the range that encodes them. Null and empty texts have none. All
-    rows stay, repeated ones included. A stretch that unpacks to over 64 MB is
-    listed as kind ``opaque`` instead of being scanned.
+    rows stay, repeated ones included. Compressed layers of any size are scanned whole.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +242,9 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
             for piece in pieces(batch, "text"):
                 texts = [t or "" for t in piece.column("text").to_pylist()]
                 base = [secret_spans(t) for t in texts]
-                counts = [pa.array([sum(s[0] == kind for s in row) for row in base], pa.int64()) for kind in KINDS[:3]]
+                counts = [pa.array([sum(s[0] == kind for s in row) for row in base], pa.int64()) for kind in KINDS]
                 spans = [pa.array([digest(b, KINDS) for b in base]), pa.array([listed(all_spans(t), KINDS) for t in texts])]
-                yield pa.RecordBatch.from_arrays([piece.column("id"), *counts, *spans], [id, *(f"n_{k}" for k in KINDS[:3]), "base_sha256", "spans"])
+                yield pa.RecordBatch.from_arrays([piece.column("id"), *counts, *spans], [id, *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     kind = docs.schema[id].dataType.simpleString()
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))

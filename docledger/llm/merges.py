@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import regex
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from docledger.llm.text_arrays import distinct, gathered, range_hashes
 
+_WRITTEN_SMALL = Sequence([NFC(), Lowercase()])
 LETTER, DIGIT, WHITE, OTHER = 1, 2, 3, 0
 _NEVER = np.int32(2**31 - 1)
 REMEMBERED = 300_000
@@ -23,15 +28,26 @@ _SHIFT = np.uint64(20)
 _EMPTY = np.uint64(2**64 - 1)
 
 
-@lru_cache(1)
-def character_classes() -> np.ndarray:
-    """Letter, digit, white space or other for every code point."""
+def _runs(pattern: str, text: str, own: bool) -> Iterator[tuple[int, int]]:
+    """Where a pattern matches, by the tokenizer library's own engine or by ``regex``.
+
+    The library splits by two engines, which know different versions of Unicode.
+    """
+    if own:
+        split = Split(Regex(pattern), "removed", invert=True)
+        return (place for _, place in split.pre_tokenize_str(text))
+    return (m.span() for m in regex.finditer(pattern, text))
+
+
+@lru_cache(2)
+def character_classes(own: bool = False) -> np.ndarray:
+    """Letter, digit, white space or other for every code point; ``own`` as in :func:`_runs`."""
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.zeros(0x110000, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (WHITE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, every):
+        for start, end in _runs(pattern, every, own):
             gap = lambda i: i if i < 0xD800 else i + 0x800  # the surrogates hold no characters
-            classes[gap(m.start()) : gap(m.end() - 1) + 1] = kind
+            classes[gap(start) : gap(end - 1) + 1] = kind
     return classes
 
 
@@ -175,7 +191,7 @@ class BytePairs:
     def _pre_tokens(self, points: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every pre-token; ``edges`` are the starts of the non-empty texts."""
         n = len(points)
-        kind = character_classes()[points]
+        kind = character_classes(self.drops_spaces)[points]
         first = np.zeros(n + 1, bool)
         first[edges] = first[n] = True
         cut = first.copy()
@@ -220,9 +236,9 @@ class BytePairs:
                 own.append(k)
             owners = np.array(own)
         if self.drops_spaces:
-            from unicodedata import normalize
 
-            parts = [normalize("NFC", p).replace("Σ", "σ").lower() for p in parts]
+            # The library's own forms, as Python may know another version of Unicode.
+            parts = [p.lower() if p.isascii() else _WRITTEN_SMALL.normalize_str(p) for p in parts]
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
         offsets = np.cumsum(lengths) - lengths
