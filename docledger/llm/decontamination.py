@@ -6,7 +6,6 @@ of every document is looked up there, and each hit is verified word by word.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,42 +16,49 @@ from pyspark.sql import types as T
 
 from docledger.llm.text_arrays import ALPHANUMERIC, Words, pieces, window_hashes, word_hashes, words
 from docledger.llm.token_counts import replaced, with_columns
+from docledger.sources.tables import output_dir, write_table
 
 BLOCK_BYTES = 16_000_000
 SPAN = T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("first", "last", "start", "end")]))
 
 
 class Windows:
-    """The windows of a block of benchmark items, by size and hash."""
+    """The windows of a block of benchmark items, as sorted hashes and places in the items' own words."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int):
-        found = words(pa.array([t for _, t in items], pa.string()), ALPHANUMERIC)
-        hashes = word_hashes(found)
-        self.owners: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        by_size = defaultdict(set)
-        for (item, _), a, b in zip(items, found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
-            if b > a:
-                width = min(size, b - a)
-                for k, h in enumerate(window_hashes(hashes[a:b], width).tolist(), a):
-                    by_size[width].add(h)
-                    self.owners[h][_joined(found, k, width)].add(item or "")
-        self.by_size = {w: np.array(sorted(h), np.uint64) for w, h in by_size.items()}
+        self.ids = [item or "" for item, _ in items]
+        texts = pa.RecordBatch.from_arrays([pa.array([t for _, t in items], pa.string())], ["text"])
+        self.found = words(texts.column("text"), ALPHANUMERIC)
+        # Hashing takes many times a text's size, so it goes by small pieces.
+        parts = (words(p.column("text"), ALPHANUMERIC) for p in pieces(texts, "text", 1_000_000))
+        hashes, first = np.concatenate([np.zeros(0, np.uint64), *map(word_hashes, parts)]), self.found.first
+        widths = np.minimum(size, np.diff(first))
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(widths[widths > 0]).tolist():
+            # All places of the items with this window size where a whole window fits.
+            item_of = np.repeat(np.arange(len(items)), np.diff(first))
+            at = np.flatnonzero(widths[item_of] == width)
+            at = at[at + width <= first[item_of[at] + 1]]
+            known = window_hashes(hashes, width)[at]
+            order = np.argsort(known)
+            self.by_size[width] = known[order], at[order]
 
     def hits(self, found: Words) -> Iterator[tuple[int, int, set[str]]]:
         """Each verified window: its first word, its size and the items that hold it."""
         hashes = word_hashes(found)
         text_end = np.repeat(found.first[1:], np.diff(found.first))
-        for size, known in self.by_size.items():
+        for size, (known, places) in self.by_size.items():
             seen = np.zeros(1 << 20, bool)
             seen[known & np.uint64(0xFFFFF)] = True
             windows = window_hashes(hashes, size)
             at = np.flatnonzero(seen[windows & np.uint64(0xFFFFF)])
             at = at[at + size <= text_end[at]]
-            near = np.minimum(np.searchsorted(known, windows[at]), len(known) - 1)
-            at = at[known[near] == windows[at]]
-            for k, h in zip(at.tolist(), windows[at].tolist(), strict=True):
-                if items := self.owners[h].get(_joined(found, k, size)):
-                    yield k, size, items
+            low, high = np.searchsorted(known, windows[at]), np.searchsorted(known, windows[at], "right")
+            for k, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
+                text = _joined(found, k, size)
+                same = [p for p in places[a:b].tolist() if _joined(self.found, p, size) == text]
+                if same:
+                    yield k, size, {self.ids[i] for i in (np.searchsorted(self.found.first, same, "right") - 1).tolist()}
 
 
 def _joined(found: Words, k: int, size: int) -> bytes:
@@ -75,7 +81,8 @@ def find_benchmark_text(
     items. An item without an id counts under the empty id. A column that has
     one of the added names is replaced. An empty benchmark finds nothing.
 
-    Items are broadcast in blocks of about 16 MB of text, a pass for each block.
+    Items are broadcast in blocks of about 16 MB of text. With more than one block,
+    the documents are written after each, so that only one block is in memory.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size_bytes = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -97,6 +104,9 @@ def find_benchmark_text(
                     yield _marked(piece, windows, text, again)
 
         docs = docs.mapInArrow(scan, schema)
+        if blocks > 1:
+            docs = write_table(docs, f"{output_dir(docs.sparkSession, 'benchmark_text')}/block_{k}")
+            sent.unpersist()
     return docs
 
 
