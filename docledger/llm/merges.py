@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category, normalize
 
 import numpy as np
 import regex
@@ -28,29 +28,48 @@ _SHIFT = np.uint64(20)
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def _runs(pattern: str, text: str, own: bool) -> Iterator[tuple[int, int]]:
-    """Where a pattern matches, by the tokenizer library's own engine or by ``regex``.
-
-    The library splits by two engines, which know different versions of Unicode.
-    """
-    if own:
-        split = Split(Regex(pattern), "removed", invert=True)
-        return (place for _, place in split.pre_tokenize_str(text))
-    return (m.span() for m in regex.finditer(pattern, text))
+_KINDS = ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (WHITE, r"\p{White_Space}+"))
 
 
-@lru_cache(2)
-def character_classes(own: bool = False) -> np.ndarray:
-    """Letter, digit, white space or other for every code point; ``own`` as in :func:`_runs`."""
+@lru_cache(1)
+def character_classes() -> np.ndarray:
+    """Letter, digit, white space or other for every code point."""
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.zeros(0x110000, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (WHITE, r"\p{White_Space}+")):
-        for start, end in _runs(pattern, every, own):
+    for kind, pattern in _KINDS:
+        for m in regex.finditer(pattern, every):
             gap = lambda i: i if i < 0xD800 else i + 0x800  # the surrogates hold no characters
-            classes[gap(start) : gap(end - 1) + 1] = kind
+            classes[gap(m.start()) : gap(m.end() - 1) + 1] = kind
+    return classes
+
+
+@lru_cache(1)
+def newer_characters() -> np.ndarray:
+    """Which code points Unicode has assigned since the version that Python knows."""
+    newer = np.zeros(0x110000, bool)
+    newer[[c for c in np.flatnonzero(character_classes()).tolist() if category(chr(c)) == "Cn"]] = True
+    return newer
+
+
+@lru_cache(1)
+def split_classes() -> np.ndarray:
+    """Character classes as the library's splitting patterns see them, which know an older version of Unicode."""
+    classes, newer = character_classes().copy(), np.flatnonzero(newer_characters())
+    classes[newer] = OTHER
+    for kind, pattern in _KINDS:
+        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str("".join(map(chr, newer))):
+            classes[newer[start:end]] = kind
     return classes
 
 
+def written_small(texts: list[str]) -> list[str]:
+    """Composed and lower-cased texts; by the library, which is slow, if they have characters new to Python."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    if newer_characters()[points].any():
+        return [_WRITTEN_SMALL.normalize_str(t) for t in texts]
+    return [normalize("NFC", t).replace("Σ", "σ").lower() for t in texts]
+
+
 class PairTable:
     """Rank and merged symbol for symbol pairs, found by two hashed arrays."""
 
@@ -191,7 +210,7 @@ class BytePairs:
     def _pre_tokens(self, points: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every pre-token; ``edges`` are the starts of the non-empty texts."""
         n = len(points)
-        kind = character_classes(self.drops_spaces)[points]
+        kind = (split_classes() if self.drops_spaces else character_classes())[points]
         first = np.zeros(n + 1, bool)
         first[edges] = first[n] = True
         cut = first.copy()
@@ -237,8 +256,7 @@ class BytePairs:
             owners = np.array(own)
         if self.drops_spaces:
 
-            # The library's own forms, as Python may know another version of Unicode.
-            parts = [p.lower() if p.isascii() else _WRITTEN_SMALL.normalize_str(p) for p in parts]
+            parts = written_small(parts)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
         offsets = np.cumsum(lengths) - lengths
