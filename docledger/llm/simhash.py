@@ -4,13 +4,14 @@ A text's fingerprint has a bit for each majority among its shingles' hashes.
 Two fingerprints link when few bits differ. If the 64 bits are cut into two
 more blocks than bits may differ, two of the blocks are equal in every such
 pair. So fingerprints are dealt into shards by every choice of two blocks, each
-shard grows a BK-tree, and searches follow only edges within the radius.
+shard grows a BK-tree, and searches follow only edges within the radius. Crowded
+shards are dealt again by more and smaller blocks, so trees stay small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from docledger.llm.text_arrays import pieces
 from docledger.llm.token_counts import replaced, with_columns
 from docledger.sources.tables import shared_dir
 
+# Fingerprints in a shard beyond which its members are dealt into smaller ones.
+LARGE_SHARD = 4096
+ANY_SIZE = 1 << 62
 
 def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
     """64-bit SimHash of a text's word shingles; 0 for a text without words.
@@ -91,44 +95,59 @@ def tree_links(points: np.ndarray, radius: int) -> np.ndarray:
     return first[group]
 
 
-def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
-    """Links ``a``-``b`` that join all fingerprints within ``radius`` bits, directly or through others.
+def _shard_links(prints: DataFrame, radius: int, equal: int, most: int) -> DataFrame:
+    """Links ``a``-``b`` within shards that share ``equal`` blocks of bits.
 
-    ``prints`` has one column, ``fingerprint``, without repeats. A group of n
-    near fingerprints gives n - 1 links in a shard, not all its pairs.
+    Fingerprints of shards that hold over ``most`` are not searched but returned as
+    ``a`` with a null ``b``, some of them repeatedly.
     """
-    edges = np.linspace(0, 64, radius + 3).astype(int)
+    edges = np.linspace(0, 64, radius + equal + 1).astype(int)
     blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    masks = [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(blocks, 2)]
+    masks = [int(np.uint64(sum(chosen)).astype(np.int64)) for chosen in combinations(blocks, equal)]
     shards = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(masks)))
     dealt = prints.select("fingerprint", F.explode(shards).alias("shard")).repartition("shard").sortWithinPartitions("shard", "fingerprint")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in [*_numbers(batches), None]:
-            if batch is not None:
-                held.append(batch)
-                if batch[0][0] == batch[0][-1]:
-                    continue  # one shard may span many batches
-            if not held:
+        left = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for batch in chain(_numbers(batches), [None]):
+            shard, points = left if batch is None else (np.concatenate(x) for x in zip(left, batch, strict=True))
+            if not len(shard):
                 return
-            shard, points = (np.concatenate(x) for x in zip(*held, strict=True))
             starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
             ends = np.append(starts[1:], len(shard))
-            if batch is not None:  # the last shard may go on
-                held = [(shard[starts[-1] :], points[starts[-1] :])]
-                starts, ends = starts[:-1], ends[:-1]
-            found = []
-            several = ends - starts > 1
-            for a, b in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
+            large = ends - starts > most
+            passed = points[np.repeat(large, ends - starts)].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(passed), pa.nulls(len(passed), pa.int64())], ["a", "b"])
+            if batch is not None:
+                # The last shard may go on. Of a large one enough stays to know it by.
+                kept = slice(starts[-1], starts[-1] + most + 1)
+                left = shard[kept], points[kept]
+                starts, ends, large = starts[:-1], ends[:-1], large[:-1]
+            searched = (ends - starts > 1) & ~large
+            for a, b in zip(starts[searched].tolist(), ends[searched].tolist(), strict=True):
                 first = tree_links(points[a:b], radius)
                 linked = np.flatnonzero(first != np.arange(b - a))
-                found.append(np.stack([points[a + linked], points[a + first[linked]]]))
-            if found:
-                a, b = np.concatenate(found, axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                if len(linked):
+                    pair = points[a + linked].view(np.int64), points[a + first[linked]].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pair], ["a", "b"])
+
+    return dealt.mapInArrow(search, "a long, b long")
 
-    return dealt.mapInArrow(search, "a long, b long").distinct()
+
+def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
+    """Links ``a``-``b`` that join all fingerprints within ``radius`` bits, directly or through others.
+
+    ``prints`` has one column, ``fingerprint``, without repeats. A group of n
+    near fingerprints gives n - 1 links in a shard, not all its pairs. Shards of two
+    equal blocks share 21 bits, so they grow with the corpus. Those beyond
+    ``LARGE_SHARD`` are dealt again by four equal blocks, which share 32 bits.
+    """
+    shared_dir(prints.sparkSession)
+    found = _shard_links(prints, radius, 2, LARGE_SHARD).checkpoint()
+    links, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
+    if not crowded.isEmpty():
+        links = links.unionByName(_shard_links(crowded, radius, 4, ANY_SIZE))
+    return links.distinct()
 
 
 def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
