@@ -37,7 +37,7 @@ def test_personal_spans_equal_the_plain_patterns():
     texts = _random_texts([*"a@@..-+_ é٣", "1", "25", "0"], 6000, 30, 1)
     texts += _random_texts([*"0123456789", " ", "-", "  ", "+", "(", ".", "x"], 6000, 50, 2)
     texts += _random_texts([*"0123456789"], 3000, 22, 3)
-    texts += _random_texts(["1", "25", "007", "300", ".", ".", ".", " "], 6000, 24, 8)
+    texts += _random_texts(["1.", "25.", "007.", "300.", "9", " ", "."], 6000, 24, 8)
     texts += _random_texts(["+", "1", "25", "377", "(", ") ", "-", "x"], 6000, 24, 11)
     seen = Counter()
     for text in texts:
