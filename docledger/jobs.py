@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger import schemas
-from docledger.operators import admission, groups, lookups, sales
+from docledger.operators import admission, groups, lookups, names, sales
 from docledger.operators import changes as ch
 from docledger.operators.numbering import numbered
 from docledger.plans import changes as plans
-from docledger.plans import incremental, ingest, ranges, render, reports
+from docledger.plans import buyers, incremental, ingest, ranges, render, reports
 from docledger.sources import documents, tables
 from docledger.sources.versions import Versions
 from docledger.streaming import changes as stream_changes
@@ -32,6 +32,9 @@ REQUESTED_TYPES = ("Electrodoméstico", "electrodoméstico", "Bebida", "Mueble d
 # First venta id of the incoming batch for the additive-merge job.
 MERGE_SPLIT_ID = 2000
 TOP_K = 10
+# Type and years of the brand reports over stored tables.
+STORED_REPORT_TYPE = "Bebida"
+STORED_REPORT_YEARS = (2019, 2022)
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -582,6 +585,25 @@ def readmit_rejected_inserts(spark: SparkSession, root: str) -> DataFrame:
     return judged
 
 
+def child_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Carry out each move of a child to another parent as one step; a refused one leaves the child where it was.
+
+    Writes both snapshots with all accepted changes and moves, and the refused moves.
+    """
+    log, parents, children = _hierarchy(spark, root)
+    out = tables.output_dir(spark, "child_moves")
+    paired = tables.write_table(admission.paired_moves(log), f"{out}/log")
+    verdicts = tables.write_table(
+        admission.admit(paired, parents, children, groups=groups.parent_groups(log, children)), f"{out}/verdicts"
+    )
+    new_parents, new_children = plans.new_snapshot(verdicts, parents, children)
+    tables.write_table(new_parents, f"{out}/casamatriz")
+    tables.write_table(new_children, f"{out}/casahija")
+    moves = tables.write_table(plans.child_moves(verdicts, paired), f"{out}/moves")
+    tables.write_table(moves.where("not moved"), f"{out}/refused")
+    return moves
+
+
 def company_history(spark: SparkSession, root: str) -> DataFrame:
     """Every capital that each parent and child has held, and the changes that began and ended it; written."""
     verdicts, parents, children = _verdicts(spark, root)
@@ -669,6 +691,47 @@ def sales_mart(spark: SparkSession, root: str) -> DataFrame:
     return tables.write_table(mart, f"{tables.output_dir(spark, 'sales_mart')}/mart")
 
 
+def segment_restatements(spark: SparkSession, root: str, known_until: int | None = None) -> DataFrame:
+    """Monthly segment totals that change once clients are known who were registered after publication.
+
+    Clients with an id up to ``known_until``, by default half the greatest one, were
+    known then. The totals are published as they were and then corrected: a second
+    version replaces the rows that differ and keeps all others.
+    """
+    if known_until is None:
+        known_until = (tables.read(spark, root, "cliente").agg(F.max("id")).first()[0] or 0) // 2
+    out = tables.output_dir(spark, "segment_restatements")
+    both = reports.segment_restatements(_sales(spark, root), _client_dim(spark, root), known_until)
+    both = tables.write_table(both, f"{out}/both")
+    keys, differs = ["year", "month", "estrato", "genero"], F.col("published") != F.col("corrected")
+    done = Versions(spark, f"{out}/totals")
+    first = done.publish({"totals": both.select(*keys, F.col("published").alias("totalpesos"))})
+    stored = done.read(first, "totals", "year int, month int, estrato string, genero string, totalpesos bigint")
+    restated = both.where(differs)
+    same = [stored[k].eqNullSafe(restated[k]) for k in keys]
+    kept = stored.join(restated, same, "left_anti")
+    done.publish({"totals": kept.unionByName(restated.select(*keys, F.col("corrected").alias("totalpesos")))})
+    return restated
+
+
+def unified_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension with one spelling for every brand and every type; written."""
+    out = tables.output_dir(spark, "unified_product_names")
+    products = tables.write_table(_product_dim(spark, root).select("codproducto", "marca", "tipo"), f"{out}/products")
+    unified = names.with_usual_spelling(names.with_usual_spelling(products, "marca", "marca_unified"), "tipo", "tipo_unified")
+    return tables.write_table(unified, f"{out}/unified")
+
+
+def products_sold_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that share a sale, how often, and how that compares with chance."""
+    return buyers.products_sold_together(_sales(spark, root))
+
+
+def client_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients won in each year buy again in later years, by segment."""
+    return buyers.client_retention(_sales(spark, root), _client_dim(spark, root))
+
+
 def monthly_segment_lines(
     spark: SparkSession, root: str, month=REPORT_MONTH, year=REPORT_YEAR
 ) -> DataFrame:
@@ -770,6 +833,29 @@ def incremental_ingest_sales(spark: SparkSession, root: str, state: str | None =
     return incremental.incremental_ingest_sales(spark, source, state)
 
 
+def ingested_brand_report(
+    spark: SparkSession, root: str, product_type=STORED_REPORT_TYPE, years: list[int] | None = None, state: str | None = None
+) -> DataFrame:
+    """Yearly revenue per brand of one type, from the stored item and product tables.
+
+    Documents that arrived since the last call are added to both tables first; no
+    other document is parsed.
+    """
+    job = "ingested_brand_report"
+    source, state = _source(spark, root, "venta", "id", job, state)
+    stream_sales.stream_ingest_sales(spark, source, state)
+    products, of_products = _source(spark, root, "producto", "id", job, f"{state}/of_products")
+    dimension = incremental.stored_product_dimension(spark, products, of_products)
+    return reports.brand_report_from_items(stream_sales.stored_items(spark, state), dimension, product_type, years)
+
+
+def ingested_brand_report_by_year(
+    spark: SparkSession, root: str, product_type=STORED_REPORT_TYPE, years=STORED_REPORT_YEARS, state: str | None = None
+) -> DataFrame:
+    """The brand report for chosen years, which reads only those years of the stored item table."""
+    return ingested_brand_report(spark, root, product_type, list(years), state)
+
+
 def monthly_segment_totals_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Merge each new batch of sales into stored monthly segment totals."""
     job = "monthly_segment_totals_incremental"

@@ -19,6 +19,9 @@ Plan
 
 A group's changes are inherently sequential, so a hot parent (a tenth of the
 log) is one task's serial work; every other group runs in parallel beside it.
+A child's delete and its next change, an insert, can also be judged as one step: the
+delete then comes with the op ``move`` and the insert's values (:func:`paired_moves`).
+
 The sort is deterministic, so a lost executor's partition recomputes to the
 same verdicts.
 """
@@ -28,10 +31,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docledger.operators.changes import AS_CODED, MAX_CHILDREN, MAX_EIGHT_DIGITS, SPEC
+from docledger.operators.changes import AS_CODED, MAX_CHILDREN, MAX_EIGHT_DIGITS, SPEC, distinct_changes
 from docledger.operators.groups import parent_groups
 
 VERDICT_SCHEMA = (
@@ -63,12 +66,18 @@ SEED_PARENT, SEED_CHILD, CHANGE = 0, 1, 2
 def _fold(semantics: str, max_children: int):
     coded = semantics == AS_CODED
 
+    def add(out: list[list], row: tuple) -> None:
+        for values, value in zip(out, row):
+            values.append(value)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = None
         parents: dict[int, int] = {}
         kids: dict[int, list] = {}
         sums: dict[int, int] = {}
         counts: dict[int, int] = {}
+        # Moved children whose insert has been judged already, with its reason and balance.
+        moved: dict[int, tuple] = {}
         last_seq = None
         for batch in batches:
             cols = [batch.column(c).to_pylist() for c in _IN_COLS]
@@ -76,7 +85,7 @@ def _fold(semantics: str, max_children: int):
             for grp, phase, seq, ent, op, rid, cap, npid in zip(*cols):
                 if grp != group:
                     group, last_seq = grp, None
-                    parents, kids, sums, counts = {}, {}, {}, {}
+                    parents, kids, sums, counts, moved = {}, {}, {}, {}, {}
                 if phase == SEED_PARENT:
                     parents[rid] = cap
                     continue
@@ -90,6 +99,18 @@ def _fold(semantics: str, max_children: int):
                 last_seq = seq
                 reason = None
                 is_child = ent == "child"
+                if is_child and rid in moved:
+                    reason, state = moved.pop(rid)
+                    add(out, (seq, ent, op, rid, cap, reason is None, reason, npid, *state, None))
+                    continue
+                home = None
+                if op == "move":
+                    # The child leaves its parent before the insert is judged.
+                    home = kids.pop(rid, None)
+                    op = "delete" if home is None else "insert"
+                    if home is not None:
+                        sums[home[1]] -= home[0]
+                        counts[home[1]] -= 1
                 table = kids if is_child else parents
                 writes = op == "insert" or op == "update"
                 affected = rid if not is_child else (npid if op == "insert" else None)
@@ -160,10 +181,18 @@ def _fold(semantics: str, max_children: int):
                     state = (parents.get(affected), sums.get(affected, 0), counts.get(affected, 0))
                 else:
                     state = (None, None, None)
-                for lst, v in zip(
-                    out, (seq, ent, op, rid, cap, reason is None, reason, affected, *state, old)
-                ):
-                    lst.append(v)
+                if home is not None:
+                    moved[rid] = (reason, state)
+                    op, cap, (old, affected) = "delete", None, home
+                    if reason is None:
+                        # As it stood between the two: without the child, wherever it goes.
+                        back = (kids[rid][0], 1) if kids[rid][1] == affected else (0, 0)
+                        state = (parents.get(affected), sums[affected] - back[0], counts[affected] - back[1])
+                    else:
+                        kids[rid] = home
+                        sums[affected] += old
+                        counts[affected] += 1
+                add(out, (seq, ent, op, rid, cap, reason is None, reason, affected, *state, old))
             if out[0]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, type=f.type) for v, f in zip(out, _OUT)], schema=_OUT
@@ -245,6 +274,25 @@ def _seed_touched_groups(rows: DataFrame) -> DataFrame:
     return changes.unionByName(seeds)
 
 
+def paired_moves(changes: DataFrame) -> DataFrame:
+    """The log with each child's delete turned into a ``move`` if the child's next change is an insert.
+
+    A move has the insert's ``new_capital`` and ``new_parent_id``, and its ``seq`` as
+    ``insert_seq``. The insert stays in the log, where it takes over the move's verdict.
+    """
+    distinct = distinct_changes(changes)
+    of_child = Window.partitionBy("entity", "id").orderBy("seq")
+    following = F.lead(F.struct("op", "seq", "new_capital", "new_parent_id")).over(of_child)
+    moves = (F.col("entity") == "child") & (F.col("op") == "delete") & (F.col("following.op") == "insert")
+    rows = distinct.withColumn("following", following).withColumn("moves", F.coalesce(moves, F.lit(False)))
+    either = lambda name: F.when(F.col("moves"), F.col(f"following.{name}")).otherwise(F.col(name))
+    return rows.select(
+        "seq", "entity", F.when(F.col("moves"), "move").otherwise(F.col("op")).alias("op"), "id", "parent_id",
+        either("new_capital").alias("new_capital"), either("new_parent_id").alias("new_parent_id"),
+        F.when(F.col("moves"), F.col("following.seq")).alias("insert_seq"),
+    )
+
+
 def admit(
     changes: DataFrame,
     parents: DataFrame,

@@ -118,6 +118,19 @@ def rejected_inserts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def child_moves(verdicts: DataFrame, paired: DataFrame) -> DataFrame:
+    """What became of every move of a child: where it was, where it should go, and why it could not.
+
+    ``paired`` is the log from :func:`docledger.operators.admission.paired_moves` and
+    ``verdicts`` what came of it. A delete of a child that did not exist is no move.
+    """
+    moves = paired.where(F.col("op") == "move").select("seq", "insert_seq", F.col("new_parent_id").alias("to_parent"))
+    judged = verdicts.where("accepted or reason <> 'NO_SUCH_ROW'").select("seq", "id", F.col("parent").alias("from_parent"), "accepted", "reason")
+    return moves.join(judged, "seq").select(
+        F.col("seq").alias("delete_seq"), "insert_seq", "id", "from_parent", "to_parent", F.col("accepted").alias("moved"), "reason"
+    )
+
+
 def company_history(verdicts: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """One row for every capital that a parent or child has held: ``entity, id, valid_from, valid_to, capital, casapadre``.
 

@@ -1,6 +1,6 @@
-"""Incremental jobs: each run takes only the ``venta`` rows earlier runs did not.
+"""Incremental jobs: each run takes only the rows that earlier runs did not.
 
-Both use Structured Streaming with an ``availableNow`` trigger as an incremental
+All use Structured Streaming with an ``availableNow`` trigger as an incremental
 batch: the checkpoint records which input files are done, and a run processes
 what arrived since, then stops. A run stopped midway is simply started again.
 
@@ -10,6 +10,8 @@ what arrived since, then stops. A run stopped midway is simply started again.
   (``totals/v=<batch>``) from the previous committed one, and the batch is
   committed last; a replayed batch recomputes the same version from the same
   start, so no sale is merged twice.
+* The stored product dimension is published in versions. Merging a batch of
+  products a second time changes nothing.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docledger import schemas
 from docledger.operators import lookups, sales
 from docledger.sources import documents, tables
+from docledger.sources.versions import Versions
 from docledger.streaming import sales as stream_sales
 
 KEYS = ["year", "month", "estrato", "genero"]
@@ -99,3 +103,28 @@ def monthly_segment_totals_incremental(
 ) -> DataFrame:
     """Merge the sales that arrived since the last run into the stored totals."""
     return MonthlyTotals(spark, state, clients_dim).run(source, max_files_per_trigger)
+
+
+PRODUCTS = "codproducto bigint, id bigint, marca string, tipo string"
+
+
+def stored_product_dimension(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """One product per code (lowest id wins), kept in ``state``; only new product documents are parsed."""
+    done = Versions(spark, f"{state}/products")
+
+    def merge(batch: DataFrame, _: int) -> None:
+        rows, last = documents.parsed_products(batch), done.last()
+        if last is not None:
+            rows = rows.unionByName(done.read(last, "dimension", PRODUCTS))
+        done.publish({"dimension": lookups.product_dimension(rows).drop("copies")})
+
+    query = (
+        tables.read_stream(spark, source, schemas.PRODUCTO)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{state}/checkpoints/products")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    last = done.last()
+    return spark.createDataFrame([], PRODUCTS) if last is None else done.read(last, "dimension", PRODUCTS)

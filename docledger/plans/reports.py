@@ -126,8 +126,24 @@ def yearly_brand_report(
     product has gives no rows at all: the whole output is gated by a semi join on
     the existing types, never by a check that collects rows.
     """
-    per_product = semantics == "as_coded"
     rows = product_years(parsed_sales, lookups.product_dimension(products))
+    return _brand_report(rows, products, product_type, per_product=semantics == "as_coded")
+
+
+def brand_report_from_items(items: DataFrame, products_dim: DataFrame, product_type: str, years: list[int] | None = None) -> DataFrame:
+    """The yearly brand report over the stored item table, for all years or those listed.
+
+    ``items`` is partitioned by ``year``, so only the folders of the listed years are
+    read. A year whose sales have no items has no rows here.
+    """
+    dated = items.where(F.col("year").isNotNull() if years is None else F.col("year").isin(sorted(set(years))))
+    sums = dated.groupBy("year", "codproducto").agg(F.sum("totalpesos").alias("totalpesos"))
+    rows = lookups.lookup_products(sums.withColumn("sold", F.lit(True)), products_dim)
+    return _brand_report(rows, products_dim, product_type)
+
+
+def _brand_report(rows: DataFrame, products: DataFrame, product_type: str, per_product: bool = False) -> DataFrame:
+    """The report from revenue per year and product; empty if no row of ``products`` has the type."""
     # One aggregation gives both kinds of row: items of the type group by brand
     # (or product); everything else of the year lands in the unregistered row,
     # adding its amount when it is an unregistered item and 0 otherwise, so
@@ -265,3 +281,29 @@ def sales_mart(parsed_sales: DataFrame, clients_dim: DataFrame, products_dim: Da
     bought = summed(bought.withColumnRenamed("registered", "product_registered"), "year", "month", "codcliente", *product)
     buyers = lookups.lookup_clients(bought, clients_dim).withColumnRenamed("registered", "client_registered")
     return summed(buyers, *MART_KEYS)
+
+
+def segment_restatements(parsed_sales: DataFrame, clients_dim: DataFrame, known_until: int) -> DataFrame:
+    """Monthly segment totals with the clients known then and now: ``published`` and ``corrected``.
+
+    Clients whose row in the dimension has an ``id`` up to ``known_until`` were known
+    when the totals were published; the others counted as unregistered then. A
+    code's lowest row wins, so later rows change no client that was known.
+    """
+    month_sales = sales.with_sale_totals(sales.dated(parsed_sales))
+    per_client = month_sales.groupBy("year", "month", "codcliente").agg(F.sum("totalpesos").alias("totalpesos"))
+    now = lookups.lookup_clients(per_client, clients_dim)
+    known = clients_dim.where(F.col("id") <= known_until).select("codcliente", F.lit(True).alias("known"))
+    amount, none = F.coalesce("totalpesos", F.lit(0).cast("bigint")), F.lit(0).cast("bigint")
+
+    def label(name: str) -> Column:
+        return F.when(F.col("known"), F.col(name)).otherwise(F.lit(ABSENT)).alias(name)
+
+    before = F.struct(label("estrato"), label("genero"), amount.alias("published"), none.alias("corrected"))
+    after = F.struct("estrato", "genero", none.alias("published"), amount.alias("corrected"))
+    return (
+        now.join(known, "codcliente", "left")
+        .select("year", "month", F.inline(F.array(before, after)))
+        .groupBy("year", "month", "estrato", "genero")
+        .agg(F.sum("published").alias("published"), F.sum("corrected").alias("corrected"))
+    )

@@ -7,7 +7,9 @@ Each constant is one query over the raw tables registered as views
 
 from __future__ import annotations
 
-from docledger.jobs import REPORT_MONTH, REPORT_TYPE, REPORT_YEAR, REQUESTED_TYPES, TOP_K
+from docledger.jobs import (
+    REPORT_MONTH, REPORT_TYPE, REPORT_YEAR, REQUESTED_TYPES, STORED_REPORT_TYPE, STORED_REPORT_YEARS, TOP_K,
+)
 from docledger.sources.documents_sql import with_documents
 
 
@@ -297,3 +299,45 @@ FROM item_rows i LEFT JOIN client_dim c ON c.codcliente = i.codcliente
 LEFT JOIN product_dim p ON p.codproducto = i.codproducto
 WHERE sale_date IS NOT NULL GROUP BY ALL"""
 )
+
+INGESTED_BRAND_REPORT_SQL = (
+    with_documents("item_rows", "product_dim")
+    + f""",
+sold AS (
+  SELECT year(sale_date)::INTEGER AS year, d.codproducto IS NOT NULL AS registered, d.marca, d.tipo, totalpesos
+  FROM item_rows i LEFT JOIN product_dim d ON d.codproducto = i.codproducto WHERE sale_date IS NOT NULL
+)
+SELECT year, marca, NULL::BIGINT AS codproducto, totalpesos, registered FROM (
+  SELECT year, marca, sum(totalpesos)::BIGINT AS totalpesos, true AS registered
+  FROM sold WHERE registered AND tipo = {_q(STORED_REPORT_TYPE)} GROUP BY year, marca
+  UNION ALL
+  SELECT year, 'Sin registrar', coalesce(sum(totalpesos) FILTER (NOT registered), 0)::BIGINT, false FROM sold GROUP BY year
+) WHERE EXISTS (SELECT 1 FROM product_dim WHERE tipo = {_q(STORED_REPORT_TYPE)})"""
+)
+
+INGESTED_BRAND_REPORT_BY_YEAR_SQL = INGESTED_BRAND_REPORT_SQL + f" AND year IN ({', '.join(map(str, STORED_REPORT_YEARS))})"
+
+SEGMENT_RESTATEMENTS_SQL = (
+    with_documents("item_rows", "client_dim")
+    + """,
+known AS (
+  SELECT codcliente, estrato, genero FROM client_rows
+  WHERE parsed AND id <= (SELECT max(id) // 2 FROM cliente)
+  QUALIFY row_number() OVER (PARTITION BY codcliente ORDER BY id) = 1
+),
+totals AS (
+  SELECT 'published' AS kind, year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month, totalpesos,
+    CASE WHEN k.codcliente IS NULL THEN 'Ausente' ELSE k.estrato END AS estrato,
+    CASE WHEN k.codcliente IS NULL THEN 'Ausente' ELSE k.genero END AS genero
+  FROM item_rows i LEFT JOIN known k ON k.codcliente = i.codcliente WHERE sale_date IS NOT NULL
+  UNION ALL
+  SELECT 'corrected', year(sale_date), month(sale_date), totalpesos,
+    CASE WHEN d.codcliente IS NULL THEN 'Ausente' ELSE d.estrato END,
+    CASE WHEN d.codcliente IS NULL THEN 'Ausente' ELSE d.genero END
+  FROM item_rows i LEFT JOIN client_dim d ON d.codcliente = i.codcliente WHERE sale_date IS NOT NULL
+)
+SELECT year, month, estrato, genero,
+  coalesce(sum(totalpesos) FILTER (kind = 'published'), 0)::BIGINT AS published,
+  coalesce(sum(totalpesos) FILTER (kind = 'corrected'), 0)::BIGINT AS corrected
+FROM totals GROUP BY year, month, estrato, genero HAVING published <> corrected"""
+)

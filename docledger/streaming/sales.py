@@ -55,7 +55,12 @@ def stream_ingest_sales(
     )
     q_items.awaitTermination()
     q_bad.awaitTermination()
-    return tables.read_parquet(spark, f"{out}/items", items.schema).select(*ITEM_COLUMNS)
+    return stored_items(spark, out).select(*ITEM_COLUMNS)
+
+
+def stored_items(spark: SparkSession, out: str) -> DataFrame:
+    """The item table that :func:`stream_ingest_sales` keeps in ``out``, with its ``year, month`` partitions."""
+    return tables.read_parquet(spark, f"{out}/items", schemas.INGESTED_ITEMS).drop("jventa")
 
 
 def stream_monthly_segment_revenue(

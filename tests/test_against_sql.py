@@ -6,6 +6,7 @@ import pytest
 
 from docledger import jobs
 from docledger.operators import changes_sql as csql
+from docledger.plans import buyers_sql as bsql
 from docledger.plans import ingest_sql as isql
 from docledger.plans import render_sql as lsql
 from docledger.plans import reports_sql as rsql
@@ -75,6 +76,12 @@ CASES = {
     "repeated_sale_documents": (jobs.repeated_sale_documents, isql.REPEATED_SALE_DOCUMENTS_SQL),
     "sales_without_redeliveries": (jobs.sales_without_redeliveries, isql.SALES_WITHOUT_REDELIVERIES_SQL),
     "sales_mart": (jobs.sales_mart, rsql.SALES_MART_SQL),
+    "segment_restatements": (jobs.segment_restatements, rsql.SEGMENT_RESTATEMENTS_SQL),
+    "unified_product_names": (jobs.unified_product_names, bsql.UNIFIED_PRODUCT_NAMES_SQL),
+    "products_sold_together": (jobs.products_sold_together, bsql.PRODUCTS_SOLD_TOGETHER_SQL),
+    "client_retention": (jobs.client_retention, bsql.CLIENT_RETENTION_SQL),
+    "ingested_brand_report": (jobs.ingested_brand_report, rsql.INGESTED_BRAND_REPORT_SQL),
+    "ingested_brand_report_by_year": (jobs.ingested_brand_report_by_year, rsql.INGESTED_BRAND_REPORT_BY_YEAR_SQL),
     "monthly_segment_lines": (jobs.monthly_segment_lines, lsql.MONTHLY_SEGMENT_LINES_SQL),
     "yearly_brand_lines": (jobs.yearly_brand_lines, lsql.YEARLY_BRAND_LINES_SQL),
     "yearly_brand_lines_as_coded": (jobs.yearly_brand_lines_as_coded, lsql.YEARLY_BRAND_LINES_AS_CODED_SQL),

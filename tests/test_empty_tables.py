@@ -11,6 +11,8 @@ WRITERS = [
     jobs.stream_monthly_segment_revenue, jobs.monthly_segment_totals_incremental, jobs.stream_check_changes,
     jobs.stream_admit_changes, jobs.admission_by_seq_range, jobs.admit_changes_partitioned, jobs.company_history,
     jobs.company_deltas, jobs.readmit_rejected_inserts, jobs.publish_changes_quarantine, jobs.sales_without_redeliveries, jobs.sales_mart,
+    jobs.child_moves, jobs.segment_restatements, jobs.unified_product_names, jobs.products_sold_together, jobs.client_retention,
+    jobs.ingested_brand_report, jobs.ingested_brand_report_by_year,
 ]
 
 
