ingested_brand_report_by_year: parse each sale document once for items and quarantine

Symptom: Keeping the stored sale items current parsed every arriving document twice, so each new row of sales cost more CPU than needed.
Evidence: Two streams read the same documents, one for the items and one for the unparseable rows; the second took about a quarter of the task time and gave 317 rows out of 565,600.
Fix: One stream writes both kinds of row to the folder sales, as status=typed (by year and month) and status=quarantine. A state folder from before is filled again once from its source.
Effect: at 1 GB of input CPU 689 -> 586 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.36 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 2526 -> 2035 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.19 GB, longest task 60 -> 70 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 692 -> 592 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.36 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -29,7 +29,7 @@ KEYS = ["year", "month", "estrato", "genero"]
 
 
 def incremental_ingest_sales(spark: SparkSession, source: str, state: str) -> DataFrame:
-    """Shred the new ``venta`` rows into ``state/items``; return the whole item table."""
+    """Shred the new ``venta`` rows into ``state/sales``; return the whole item table."""
     return stream_sales.stream_ingest_sales(spark, source, state)
 
 

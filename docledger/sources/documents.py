@@ -218,14 +218,21 @@ def sale_headers(venta: DataFrame) -> DataFrame:
     )
 
 
-def items_of(sales: DataFrame, *header: str) -> DataFrame:
+def items_of(sales: DataFrame, *header: str, keep_unparsed: bool = False) -> DataFrame:
     """Unnest parsed sales into one row per item with ``pos`` (0-based).
 
     A sale without items yields no row; repeated products stay separate rows.
+    With ``keep_unparsed`` each row that does not parse stays as well, as one row
+    without ``pos``, so that both kinds can be written from one parse.
     """
-    exploded = sales.where("parsed").select(
-        "venta_id", *header, F.posexplode("items").alias("pos", "item")
-    )
+    if keep_unparsed:
+        exploded = sales.select(
+            "venta_id", *header, "parsed", F.posexplode_outer("items").alias("pos", "item")
+        ).where(~F.col("parsed") | F.col("pos").isNotNull())
+    else:
+        exploded = sales.where("parsed").select(
+            "venta_id", *header, F.posexplode("items").alias("pos", "item")
+        )
     return exploded.select(
         "venta_id",
         *header,

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docledger import schemas
 from docledger.operators import lookups, sales
+from docledger.plans import ingest
 from docledger.sources import documents, tables
 
 ITEM_COLUMNS = [
@@ -28,39 +30,44 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 def stream_ingest_sales(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Shred arriving sale documents into ``out/items`` (partitioned by year and month).
+    """Shred arriving sale documents into ``out/sales``, parsing each of them once.
 
-    Unparseable rows go to ``out/quarantine``. Runs until the input present at
-    start is processed (``availableNow``) and returns the item table.
+    ``status=typed`` holds the items, partitioned by year and month, and
+    ``status=quarantine`` the unparseable rows with their text. Runs until the input
+    present at start is processed (``availableNow``) and returns the item table.
     """
     parsed = documents.parse_sales(read_stream(spark, source, max_files_per_trigger))
-    items = documents.items_of(parsed, "codventa", "codcliente", "sale_date").select(
-        *ITEM_COLUMNS, F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-    )
-    bad = parsed.where(~F.col("parsed")).select(F.col("venta_id").alias("id"), "jventa")
-    q_items = (
-        items.writeStream.format("parquet")
-        .partitionBy("year", "month")
-        .option("path", f"{out}/items")
-        .option("checkpointLocation", f"{out}/checkpoints/items")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q_bad = (
-        bad.writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{out}/checkpoints/quarantine")
+    marked = parsed.withColumns({
+        "jventa": F.when(~F.col("parsed"), F.col("jventa")),
+        "status": F.when(F.col("parsed"), F.lit(ingest.TYPED)).otherwise(F.lit(ingest.QUARANTINE)),
+    })
+    rows = documents.items_of(marked, "codventa", "codcliente", "sale_date", "jventa", "status", keep_unparsed=True)
+    query = (
+        rows.select(*ITEM_COLUMNS, "jventa", "status", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .writeStream.format("parquet")
+        .partitionBy("status", "year", "month")
+        .option("path", f"{out}/sales")
+        .option("checkpointLocation", f"{out}/checkpoints/sales")
         .trigger(availableNow=True)
         .start()
     )
-    q_items.awaitTermination()
-    q_bad.awaitTermination()
+    query.awaitTermination()
     return stored_items(spark, out).select(*ITEM_COLUMNS)
 
 
+def _stored_sales(spark: SparkSession, out: str, status: str) -> DataFrame:
+    schema = T.StructType([*schemas.INGESTED_ITEMS, T.StructField("status", T.StringType())])
+    return tables.read_parquet(spark, f"{out}/sales", schema).where(F.col("status") == status)
+
+
 def stored_items(spark: SparkSession, out: str) -> DataFrame:
     """The item table that :func:`stream_ingest_sales` keeps in ``out``, with its ``year, month`` partitions."""
-    return tables.read_parquet(spark, f"{out}/items", schemas.INGESTED_ITEMS).drop("jventa")
+    return _stored_sales(spark, out, ingest.TYPED).drop("jventa", "status")
+
+
+def quarantined_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that :func:`stream_ingest_sales` could not parse, as ``id, jventa``."""
+    return _stored_sales(spark, out, ingest.QUARANTINE).select(F.col("venta_id").alias("id"), "jventa")
 
 
 def stream_monthly_segment_revenue(

@@ -126,3 +126,17 @@ def test_incremental_ingest_takes_each_row_once(spark, data_dir):
     _deliver(f"{staging}/all", (2, 3), source)
     items = incremental.incremental_ingest_sales(spark, source, state)
     assert _counter(items) == _counter(documents.sale_items(venta))
+
+
+def test_ingest_stream_parses_each_document_once(spark):
+    # Made up for the test: broken, empty, undated and repeated documents.
+    good = '{"codventa":"7","fecha":"3-2-2022","codcliente":5,"items":[{"codproducto":1,"totalpesos":9},{"codproducto":null},null]}'
+    texts = [good, good, '{"codventa":1,"items":[]}', '{"codventa":2}', '{"items":[{"codproducto":4}]}', "{}", "no JSON", good + "x", "", None]
+    staging = tempfile.mkdtemp(prefix="run-")
+    venta = spark.createDataFrame(list(enumerate(texts)), "id long, jventa string")
+    venta.write.parquet(f"{staging}/source")
+    items = stream_sales.stream_ingest_sales(spark, f"{staging}/source", f"{staging}/out")
+    assert _counter(items) == _counter(documents.sale_items(venta))
+    assert _counter(stream_sales.quarantined_sales(spark, f"{staging}/out")) == Counter(enumerate(texts[6:], 6))
+    # One stream, and so one pass over the documents, feeds both tables.
+    assert os.listdir(f"{staging}/out/checkpoints") == ["sales"]
